@@ -49,26 +49,36 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def assign_buckets(frames: list[DataFrame], keys: list[str], ts: str,
-                   rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> list[DataFrame]:
+                   rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> tuple[list[DataFrame], bool]:
     """Add a ``_bucket`` column to each frame, using one time grid per key for all frames.
 
-    ``rows_per_bucket=None`` puts every key in a single bucket (no splitting).
+    Returns the frames and whether any key was split into several buckets.
+    The per-key statistics (row count and time span) come from a cheap
+    column-pruned aggregate; when every key fits in one bucket the frames get a
+    constant bucket and no join is added. ``rows_per_bucket=None`` never splits.
     """
     if rows_per_bucket is None:
-        return [f.withColumn(BUCKET, F.lit(0).cast("long")) for f in frames]
+        return [f.withColumn(BUCKET, F.lit(0).cast("long")) for f in frames], False
     secs = [f.select(*keys, epoch_seconds(F.col(ts)).alias("_s")) for f in frames]
     stats = (_union_all(secs).groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_s").alias("_origin"), F.max("_s").alias("_last")))
     n_buckets = F.ceil(F.col("_n") / F.lit(float(rows_per_bucket)))
     width = F.greatest(F.lit(1), F.ceil((F.col("_last") - F.col("_origin") + 1) / n_buckets)).cast("long")
-    stats = bounded_broadcast(stats.select(*keys, "_origin", width.alias("_width")))
+    stats = stats.select(*keys, "_origin", width.alias("_width"), n_buckets.alias("_nb"))
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    summary = stats.agg(F.count(F.lit(1)).alias("rows"), F.max("_nb").alias("nb")).first()
+    if summary is None or (summary["nb"] or 1) <= 1:
+        stats.unpersist()
+        return [f.withColumn(BUCKET, F.lit(0).cast("long")) for f in frames], False
+    lookup = stats.drop("_nb")
+    lookup = F.broadcast(lookup) if summary["rows"] <= MAX_BROADCAST_ROWS else lookup
     out = []
     for f in frames:
-        joined = f.join(stats, on=keys, how="left")
+        joined = f.join(lookup, on=keys, how="left")
         bucket = F.floor((epoch_seconds(F.col(ts)) - F.col("_origin")) / F.col("_width")).cast("long")
         out.append(joined.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("long")))
                    .drop("_origin", "_width"))
-    return out
+    return out, True
 
 
 def nearest_asof(left: DataFrame, right: DataFrame, keys: list[str], ts: str,
@@ -88,8 +98,16 @@ def nearest_asof(left: DataFrame, right: DataFrame, keys: list[str], ts: str,
     ``right_cols`` maps output column name to right column name. The result
     keeps the left columns and is hash-partitioned by ``(keys, _bucket)``.
     """
-    left_cols = left.columns
-    left_b, right_b = assign_buckets([left, right], keys, ts, rows_per_bucket)
+    (left_b, right_b), split = assign_buckets([left, right], keys, ts, rows_per_bucket)
+    return nearest_asof_bucketed(left_b, right_b, keys, ts, right_order, right_cols, split,
+                                 keep_bucket, [c for c in left.columns])
+
+
+def nearest_asof_bucketed(left_b: DataFrame, right_b: DataFrame, keys: list[str], ts: str,
+                          right_order: list[str], right_cols: dict[str, str], split: bool,
+                          keep_bucket: bool = False, left_cols: list[str] | None = None) -> DataFrame:
+    """``nearest_asof`` over frames already carrying ``_bucket`` (see ``assign_buckets``)."""
+    left_cols = left_cols or [c for c in left_b.columns if c != BUCKET]
 
     order_names = [f"_o{i}" for i in range(len(right_order))]
     payload = F.struct(
@@ -104,34 +122,8 @@ def nearest_asof(left: DataFrame, right: DataFrame, keys: list[str], ts: str,
     )
     payload_type = right_rows.schema["_r"].dataType
 
-    # Per bucket: the last and first right row; then, per left bucket, the last
-    # right row of any earlier bucket and the first of any later one.
-    order_key = F.struct(F.col("_r._ts"), *[F.col(f"_r.{o}") for o in order_names])
-    right_edges = (right_rows.groupBy(*keys, BUCKET)
-                   .agg(F.max_by("_r", order_key).alias("_last_r"),
-                        F.min_by("_r", order_key).alias("_first_r"),
-                        F.lit(False).alias("_has_left")))
-    left_buckets = (left_b.select(*keys, BUCKET).distinct()
-                    .select(*keys, BUCKET,
-                            F.lit(None).cast(payload_type).alias("_last_r"),
-                            F.lit(None).cast(payload_type).alias("_first_r"),
-                            F.lit(True).alias("_has_left")))
-    edges = (right_edges.unionByName(left_buckets).groupBy(*keys, BUCKET)
-             .agg(F.max("_last_r").alias("_last_r"), F.max("_first_r").alias("_first_r"),
-                  F.max("_has_left").alias("_has_left")))
-    up = Window.partitionBy(*keys).orderBy(F.col(BUCKET).asc()).rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carries = (edges.withColumn("_prev", F.last("_last_r", ignorenulls=True).over(up))
-               .withColumn("_next", F.last("_first_r", ignorenulls=True).over(down))
-               .filter(F.col("_has_left")))
-    carry_rows = [
-        carries.filter(F.col(c).isNotNull()).select(
-            *keys, BUCKET, F.col(f"{c}._ts").alias(ts), F.lit(0).alias("_side"),
-            *[F.col(f"{c}.{o}").alias(o) for o in order_names], F.col(c).alias("_r"))
-        for c in ("_prev", "_next")
-    ]
-
     left_rows = left_b.withColumn("_side", F.lit(1)).withColumn("_r", F.lit(None).cast(payload_type))
+    carry_rows = _carry_rows(left_b, right_rows, keys, ts, order_names, payload_type) if split else []
     union = _union_all([left_rows, right_rows, *carry_rows])
 
     part = [*keys, BUCKET]
@@ -157,6 +149,36 @@ def nearest_asof(left: DataFrame, right: DataFrame, keys: list[str], ts: str,
     return matched.withColumn("_m", chosen).select(*out_cols)
 
 
+def _carry_rows(left_b: DataFrame, right_rows: DataFrame, keys: list[str], ts: str,
+                order_names: list[str], payload_type) -> list[DataFrame]:
+    """Per left bucket, the last right row of any earlier bucket and the first of any later one."""
+    order_key = F.struct(F.col("_r._ts"), *[F.col(f"_r.{o}") for o in order_names])
+    right_edges = (right_rows.groupBy(*keys, BUCKET)
+                   .agg(F.max_by("_r", order_key).alias("_last_r"),
+                        F.min_by("_r", order_key).alias("_first_r"),
+                        F.lit(False).alias("_has_left")))
+    left_buckets = (left_b.select(*keys, BUCKET).distinct()
+                    .select(*keys, BUCKET,
+                            F.lit(None).cast(payload_type).alias("_last_r"),
+                            F.lit(None).cast(payload_type).alias("_first_r"),
+                            F.lit(True).alias("_has_left")))
+    edges = (right_edges.unionByName(left_buckets).groupBy(*keys, BUCKET)
+             .agg(F.max("_last_r").alias("_last_r"), F.max("_first_r").alias("_first_r"),
+                  F.max("_has_left").alias("_has_left")))
+    up = Window.partitionBy(*keys).orderBy(F.col(BUCKET).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carries = (edges.withColumn("_prev", F.last("_last_r", ignorenulls=True).over(up))
+               .withColumn("_next", F.last("_first_r", ignorenulls=True).over(down))
+               .filter(F.col("_has_left")))
+    carry_rows = [
+        carries.filter(F.col(c).isNotNull()).select(
+            *keys, BUCKET, F.col(f"{c}._ts").alias(ts), F.lit(0).alias("_side"),
+            *[F.col(f"{c}.{o}").alias(o) for o in order_names], F.col(c).alias("_r"))
+        for c in ("_prev", "_next")
+    ]
+    return carry_rows
+
+
 def _trend_columns(value: Column, w: Window, spans: tuple[int, ...]) -> dict[str, Column]:
     cols = {"_change": F.coalesce((value - F.lag(value, 1).over(w)).cast("double"), F.lit(0.0))}
     for span in spans:

@@ -14,6 +14,7 @@ from airshed.functions.calendar import calendar_columns
 from airshed.functions.measures import nan_to_null, pm_ratio, temperature_band, truncated, zero_filled
 from airshed.operators.series import (
     BUCKET, DEFAULT_ROWS_PER_BUCKET, add_trailing_trends, assign_buckets, nearest_asof,
+    nearest_asof_bucketed,
 )
 from airshed.schemas import FEATURE_COLUMNS
 from airshed.sources.tables import read_table
@@ -86,12 +87,26 @@ def features_from_pairs(pairs: DataFrame, tiebreak: list[str], keys: list[str] =
     return add_trends(derive_row_features(coerce_measures(pairs)), tiebreak, keys, bucketed)
 
 
+def build_features_keyed(pollution: DataFrame, weather: DataFrame, tiebreak: list[str],
+                         weather_order: list[str], keys: list[str] = KEYS,
+                         rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Feature rows for pollution rows identified by ``tiebreak`` columns.
+
+    The nearest weather row is chosen among weather rows ordered by
+    ``weather_order``; trends follow (timestamp, tiebreak) order per key. The
+    as-of join and the trend windows share one ``(key, _bucket)`` partitioning.
+    """
+    (left_b, right_b), split = assign_buckets([pollution, weather], keys, "timestamp", rows_per_bucket)
+    pairs = nearest_asof_bucketed(left_b, right_b, keys, "timestamp", weather_order,
+                                  {"temperature": "temperature", "humidity": "humidity"}, split,
+                                  keep_bucket=True, left_cols=pollution.columns)
+    return features_from_pairs(pairs, tiebreak, keys, bucketed=split).drop(BUCKET)
+
+
 def build_features(pollution: DataFrame, weather: DataFrame, keys: list[str] = KEYS,
                    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Feature rows (reading_id + the 17 stored columns), one per pollution row."""
-    pairs = with_nearest_weather(pollution, weather, ["reading_id"], keys=keys,
-                                 rows_per_bucket=rows_per_bucket, keep_bucket=True)
-    feats = features_from_pairs(pairs, ["reading_id"], keys, bucketed=rows_per_bucket is not None)
+    feats = build_features_keyed(pollution, weather, ["reading_id"], ["reading_id"], keys, rows_per_bucket)
     return feats.select("reading_id", *FEATURE_COLUMNS)
 
 
@@ -135,8 +150,8 @@ def _pollution_trends(spark: SparkSession, data_dir: str,
     df = pollution_series(spark, data_dir).select(
         "reading_id", "city", "timestamp",
         F.coalesce(F.col("aqi"), F.lit(0).cast("bigint")).alias("aqi"))
-    (bucketed,) = assign_buckets([df], KEYS, "timestamp", rows_per_bucket)
-    return add_trends(bucketed, ["reading_id"], bucketed=rows_per_bucket is not None).drop(BUCKET)
+    (bucketed,), split = assign_buckets([df], KEYS, "timestamp", rows_per_bucket)
+    return add_trends(bucketed, ["reading_id"], bucketed=split).drop(BUCKET)
 
 
 def aqi_change_query(spark: SparkSession, data_dir: str) -> DataFrame:
