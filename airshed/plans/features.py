@@ -89,7 +89,8 @@ def features_from_pairs(pairs: DataFrame, tiebreak: list[str], keys: list[str] =
 
 def build_features_keyed(pollution: DataFrame, weather: DataFrame, tiebreak: list[str],
                          weather_order: list[str], keys: list[str] = KEYS,
-                         rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                         rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+                         weather_cols: dict[str, str] | None = None) -> DataFrame:
     """Feature rows for pollution rows identified by ``tiebreak`` columns.
 
     The nearest weather row is chosen among weather rows ordered by
@@ -98,7 +99,7 @@ def build_features_keyed(pollution: DataFrame, weather: DataFrame, tiebreak: lis
     """
     (left_b, right_b), split = assign_buckets([pollution, weather], keys, "timestamp", rows_per_bucket)
     pairs = nearest_asof_bucketed(left_b, right_b, keys, "timestamp", weather_order,
-                                  {"temperature": "temperature", "humidity": "humidity"}, split,
+                                  weather_cols or {"temperature": "temperature", "humidity": "humidity"}, split,
                                   keep_bucket=True, left_cols=pollution.columns)
     return features_from_pairs(pairs, tiebreak, keys, bucketed=split).drop(BUCKET)
 
