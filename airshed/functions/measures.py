@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,15 @@ def round_half_even(value: Column, digits: int = 2) -> Column:
 def clamp_at_zero(value: Column) -> Column:
     """Floor a prediction at zero, keeping NULL."""
     return F.when(value.isNotNull(), F.greatest(F.lit(0.0), value))
+
+
+def all_present(df: DataFrame, columns: list[str]) -> Column:
+    """True when every listed column is non-NULL and, for floating columns, not NaN."""
+    types = dict(df.dtypes)
+    cond = F.lit(True)
+    for c in columns:
+        ok = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        cond = cond & ok
+    return cond

@@ -26,6 +26,20 @@ DEFAULT_DAYS = 90
 DEFAULT_CUTOFF = dt.datetime(2024, 12, 15)
 
 
+def _late_city_features_sql() -> str:
+    from airshed.plans import read_sql
+    late = "ingested_at > TIMESTAMP '2024-12-15 00:00:00' AND timestamp <= TIMESTAMP '2024-12-15 00:00:00'"
+    return (
+        "-- Feature rows of cities with readings that arrived after the default cutoff\n"
+        "-- for times at or before it, over all of those cities' readings.\n"
+        f"WITH affected AS (SELECT city FROM air_readings WHERE {late}\n"
+        f"                  UNION SELECT city FROM weather_readings WHERE {late})\n"
+        f"SELECT * FROM ({read_sql('feature_rows')}) b WHERE city IN (SELECT city FROM affected)\n")
+
+
+LATE_CITY_FEATURES_SQL = _late_city_features_sql()
+
+
 def _ts(value: dt.datetime):
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 

@@ -9,15 +9,29 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.schemas import AQI_FEATURES, FEATURE_COLUMNS
-from airshed.sources.tables import clean_doubles
+from airshed.session import ensure_checkpoint_dir
+from airshed.sources.tables import clean_doubles, read_table, table_path
 
 STORE_COLUMNS = ["_id", *FEATURE_COLUMNS]
 
 
+def _new_key_rows_sql() -> str:
+    from airshed.plans import read_sql
+    return (
+        "-- Freshly built feature rows for (city, timestamp) pairs the stored table lacks,\n"
+        "-- one per pair: the smallest reading_id.\n"
+        f"SELECT * FROM ({read_sql('feature_rows')}) b\n"
+        "WHERE NOT EXISTS (SELECT 1 FROM aqi_features f WHERE f.city = b.city AND f.timestamp = b.timestamp)\n"
+        "QUALIFY row_number() OVER (PARTITION BY city, timestamp ORDER BY reading_id) = 1\n")
+
+
+NEW_KEY_ROWS_SQL = _new_key_rows_sql()
+
+
 def record_ids(df: DataFrame, key_cols: list[str], written_at: dt.datetime | None = None) -> DataFrame:
     """Add ``_id``: 8 hex digits of the write time (epoch seconds) then 16 hex digits
     hashed from the row's source key, so ids sort by write time."""
@@ -51,3 +65,57 @@ def replace_cities(spark: SparkSession, path: str, rows: DataFrame, affected: Da
     staged = kept.unionByName(new_rows).checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
+
+
+# Store maintenance --------------------------------------------------------------
+
+def stored_duplicates(raw: DataFrame) -> DataFrame:
+    """(city, timestamp) pairs stored more than once: rows, distinct versions over the
+    17 feature columns (NULL equals NULL, NaN equals NaN) and the newest record id."""
+    versions = F.count_distinct(F.struct(*FEATURE_COLUMNS))
+    return (raw.groupBy("city", "timestamp")
+            .agg(F.count(F.lit(1)).alias("n_rows"), versions.alias("n_versions"), F.max("_id").alias("newest_id"))
+            .filter(F.col("n_rows") > 1))
+
+
+def latest_per_key(raw: DataFrame) -> DataFrame:
+    """One stored row per (city, timestamp): the one with the greatest record id."""
+    w = Window.partitionBy("city", "timestamp").orderBy(F.col("_id").desc())
+    return raw.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def rows_for_new_keys(new_rows: DataFrame, stored: DataFrame, order_col: str = "reading_id") -> DataFrame:
+    """Fresh rows whose (city, timestamp) the store lacks, one per pair: the smallest ``order_col``."""
+    fresh = new_rows.join(stored.select("city", "timestamp"), ["city", "timestamp"], "left_anti")
+    w = Window.partitionBy("city", "timestamp").orderBy(F.col(order_col).asc())
+    picked = fresh.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return picked.select(*new_rows.columns)
+
+
+def merge_new_keys(new_rows: DataFrame, stored: DataFrame, write_path: str,
+                   order_col: str = "reading_id") -> DataFrame:
+    """Idempotent append: write to ``write_path`` the fresh rows whose (city, timestamp)
+    ``stored`` lacks (one per pair); return them. A rerun over the grown table adds nothing."""
+    ensure_checkpoint_dir(new_rows.sparkSession)
+    rows = rows_for_new_keys(new_rows, stored, order_col).checkpoint(eager=True)
+    append_features(record_ids(rows, [order_col]), write_path)
+    return rows
+
+
+def feature_merge_new_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build features from the readings and append those whose (city, timestamp) is new."""
+    from airshed.plans import features as feat
+    from airshed.session import new_run_dir
+    built = feat.build_features(feat.pollution_series(spark, data_dir), feat.weather_series(spark, data_dir))
+    stored = read_features(spark, table_path(data_dir, "aqi_features"))
+    return merge_new_keys(built, stored, f"{new_run_dir(spark, 'merge')}/aqi_features")
+
+
+def feature_store_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs the stored feature table holds more than once."""
+    return stored_duplicates(read_table(spark, data_dir, "aqi_features"))
+
+
+def feature_store_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table with one row per (city, timestamp), the latest written."""
+    return latest_per_key(read_table(spark, data_dir, "aqi_features"))

@@ -82,3 +82,34 @@ def test_landing_report_law(spark, odd_dir, tmp_path):
     assert report.agg(F.sum("rows_out")).first()[0] == written
     quarantine = spark.read.parquet(str(tmp_path / "landing" / "quarantine"))
     assert quarantine.count() == report.filter(F.col("reason").isNotNull()).count()
+
+
+def test_late_rebuild_replaces_only_affected_cities(spark, odd_dir, tmp_path):
+    from airshed.plans import features as feat
+    from airshed.plans.store import append_features, read_features
+    table = str(tmp_path / "aqi_features")
+    base = read_table(spark, odd_dir, "aqi_features")
+    append_features(base, table)
+    pollution = read_table(spark, odd_dir, "air_readings")
+    weather = feat.weather_series(spark, odd_dir)
+    rows = ingest.rebuild_late_cities(spark, pollution, weather, table)
+    expected = duckdb_rows(ingest.LATE_CITY_FEATURES_SQL, odd_dir)
+    assert_same_rows(rows, expected)
+    affected = {r.city for r in ingest.late_cities(pollution, weather, ingest.DEFAULT_CUTOFF).collect()}
+    after = read_features(spark, table)
+    kept = after.filter(~F.col("city").isin(*affected))
+    assert kept.exceptAll(base.filter(~F.col("city").isin(*affected))).count() == 0
+    assert after.filter(F.col("city").isin(*affected)).count() == rows.count()
+
+
+def test_merge_new_keys_is_idempotent(spark, odd_dir, tmp_path):
+    from airshed.plans import features as feat
+    from airshed.plans.store import NEW_KEY_ROWS_SQL, merge_new_keys, read_features
+    from airshed.sources.tables import table_path
+    built = feat.build_features(feat.pollution_series(spark, odd_dir), feat.weather_series(spark, odd_dir))
+    target = str(tmp_path / "new_rows")
+    base = table_path(odd_dir, "aqi_features")
+    first = merge_new_keys(built, read_features(spark, base), target)
+    assert_same_rows(first, duckdb_rows(NEW_KEY_ROWS_SQL, odd_dir))
+    second = merge_new_keys(built, read_features(spark, [base, target]), target)
+    assert second.count() == 0
