@@ -50,8 +50,11 @@ def append_features(df: DataFrame, path: str) -> None:
 def read_features(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read a feature table spread over one or more locations (``_id`` + 17 columns)."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.schema(AQI_FEATURES).parquet(*paths)
-    return clean_doubles(df.select(*STORE_COLUMNS))
+    parts = [spark.read.schema(AQI_FEATURES).parquet(p).select(*STORE_COLUMNS) for p in paths]
+    df = parts[0]
+    for part in parts[1:]:
+        df = df.unionByName(part)
+    return clean_doubles(df)
 
 
 def replace_cities(spark: SparkSession, path: str, rows: DataFrame, affected: DataFrame) -> None:
