@@ -152,13 +152,14 @@ def backfill_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Live ingest ---------------------------------------------------------------------
 
-def live_rows(payloads: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """History-free feature rows for current pollution polls paired with the nearest
-    current weather poll of the same city (payload_id orders equal times)."""
-    pol = pl.decode_current_pollution(payloads)
-    wx = pl.decode_current_weather(payloads).withColumn("weather_payload_id", F.col("payload_id"))
+def live_features(pollution: DataFrame, weather: DataFrame,
+                  rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """History-free feature rows for decoded current polls: each pollution poll takes the
+    nearest weather poll of its city (payload_id orders equal times); cities without
+    weather polls give nothing. The trend columns repeat the current index."""
+    wx = weather.withColumn("weather_payload_id", F.col("payload_id"))
     pairs = feat.with_nearest_weather(
-        pol, wx, ["payload_id"],
+        pollution, wx, ["payload_id"],
         {"weather_payload_id": "weather_payload_id", "temperature": "temperature", "humidity": "humidity"},
         rows_per_bucket=rows_per_bucket)
     rows = feat.derive_row_features(feat.coerce_measures(pairs.filter(F.col("weather_payload_id").isNotNull())))
@@ -167,6 +168,15 @@ def live_rows(payloads: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PE
     return rows.select("payload_id", "weather_payload_id", *FEATURE_COLUMNS)
 
 
+def live_rows(payloads: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Live feature rows from the current polls among ``payloads``."""
+    current = payloads.filter(F.col("kind").isin(pl.POLLUTION_CURRENT, pl.WEATHER_CURRENT))
+    verdicts = pl.decode_payloads(current)
+    pol = pl.pollution_rows(verdicts).drop("pos")
+    wx = pl.weather_rows(verdicts).drop("pos")
+    return live_features(pol, wx, rows_per_bucket)
+
+
 def live_ingest(payloads: DataFrame, features_path: str,
                 rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Live ingest job: append history-free features of current polls; return them."""
