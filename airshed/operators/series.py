@@ -170,12 +170,12 @@ def _carry_rows(left_b: DataFrame, right_rows: DataFrame, keys: list[str], ts: s
     carries = (edges.withColumn("_prev", F.last("_last_r", ignorenulls=True).over(up))
                .withColumn("_next", F.last("_first_r", ignorenulls=True).over(down))
                .filter(F.col("_has_left")))
-    carry_rows = [
-        carries.filter(F.col(c).isNotNull()).select(
-            *keys, BUCKET, F.col(f"{c}._ts").alias(ts), F.lit(0).alias("_side"),
-            *[F.col(f"{c}.{o}").alias(o) for o in order_names], F.col(c).alias("_r"))
-        for c in ("_prev", "_next")
-    ]
+    # Both carries come out of one pass over the small per-bucket table.
+    carried = (carries.select(*keys, BUCKET, F.explode(F.array("_prev", "_next")).alias("_c"))
+               .filter(F.col("_c").isNotNull()))
+    carry_rows = [carried.select(
+        *keys, BUCKET, F.col("_c._ts").alias(ts), F.lit(0).alias("_side"),
+        *[F.col(f"_c.{o}").alias(o) for o in order_names], F.col("_c").alias("_r"))]
     return carry_rows
 
 

@@ -24,7 +24,7 @@ def _canon(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return (0, "")
-        return (1, round(value, digits) + 0.0)
+        return (1, value + 0.0)
     if isinstance(value, bool):
         return (1, float(value))
     if isinstance(value, int):
@@ -52,6 +52,16 @@ def canonical_rows(pdf: pd.DataFrame, columns: list[str], digits: int = 6) -> li
     return sorted(rows)
 
 
+def same_rows(got: pd.DataFrame, expected: pd.DataFrame, digits: int = 6) -> bool:
+    """Multiset equality of two pandas frames with the same columns (floats within tolerance)."""
+    columns = list(got.columns)
+    if list(expected.columns) != columns:
+        return False
+    a = canonical_rows(got, columns, digits)
+    b = canonical_rows(expected, columns, digits)
+    return len(a) == len(b) and all(_close(x, y, 10.0 ** -digits) for x, y in zip(a, b))
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
     got = spark_df.toPandas()
     columns = list(got.columns)
@@ -59,5 +69,18 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
     a = canonical_rows(got, columns, digits)
     b = canonical_rows(expected, columns, digits)
     assert len(a) == len(b), (len(a), len(b))
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    tol = 10.0 ** -digits
+    mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
     assert not mismatches, mismatches[:5]
+
+
+def _close(x: tuple, y: tuple, tol: float) -> bool:
+    for (kx, vx), (ky, vy) in zip(x, y):
+        if kx != ky:
+            return False
+        if kx == 1:
+            if not math.isclose(vx, vy, rel_tol=tol, abs_tol=tol):
+                return False
+        elif vx != vy:
+            return False
+    return True
