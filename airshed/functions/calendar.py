@@ -16,10 +16,6 @@ def epoch_seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", _epoch(), ts)
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
-
-
 def from_epoch_seconds(seconds: Column) -> Column:
     """Epoch seconds (integral or fractional) as UTC wall-clock ``timestamp_ntz``."""
     micros = F.round(seconds.cast("decimal(30,6)") * F.lit(1_000_000)).cast("bigint")

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import day_of_week, utc_to_local
-from airshed.operators.series import DEFAULT_ROWS_PER_BUCKET
+from airshed.operators.series import DEFAULT_ROWS_PER_BUCKET, bounded_broadcast
 from airshed.plans import features as feat
+from airshed.plans import read_sql
 from airshed.plans.store import append_features, record_ids, replace_cities
 from airshed.schemas import FEATURE_COLUMNS
 from airshed.session import ensure_checkpoint_dir, new_run_dir
@@ -27,7 +28,6 @@ DEFAULT_CUTOFF = dt.datetime(2024, 12, 15)
 
 
 def _late_city_features_sql() -> str:
-    from airshed.plans import read_sql
     late = "ingested_at > TIMESTAMP '2024-12-15 00:00:00' AND timestamp <= TIMESTAMP '2024-12-15 00:00:00'"
     return (
         "-- Feature rows of cities with readings that arrived after the default cutoff\n"
@@ -208,7 +208,7 @@ def rebuild_late_cities(spark: SparkSession, pollution: DataFrame, weather: Data
     """Rebuild the features of cities with late readings over all their readings and,
     when ``features_path`` is given, replace those cities' stored rows with them."""
     ensure_checkpoint_dir(spark)
-    affected = late_cities(pollution, weather, cutoff).checkpoint(eager=True)
+    affected = bounded_broadcast(late_cities(pollution, weather, cutoff))
     pol = pollution.join(affected, "city", "left_semi").select(
         "reading_id", "city", "timestamp", "aqi", "pm2_5", "pm10")
     wx = weather.join(affected, "city", "left_semi").select(

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from airshed.models import kernel
 from airshed.models.ridge import fit_ridge, predict
 from airshed.models.scaling import apply_scaler, fit_scaler
+from airshed.operators.partitioning import spread_by_key
 from airshed.plans.forecast import fit_metrics
 from airshed.plans.training import (
     MIN_TRAIN_ROWS, SEED, complete_training_rows, holdout_split, stored_features, stratified_split,
@@ -181,7 +182,8 @@ def _prepare_city_table(split: DataFrame, path: str) -> list[str]:
     train = split.filter(F.col("split") == "train")
     scaler = fit_scaler(train, FULL_FEATURES, KEYS)
     prepared = apply_scaler(split, scaler, FULL_FEATURES, KEYS)
-    prepared.repartition("city").write.mode("errorifexists").partitionBy("city").parquet(path)
+    (spread_by_key(prepared, KEYS, ["_id"]).write.mode("errorifexists")
+     .partitionBy("city").parquet(path))
     scaler.write.mode("errorifexists").parquet(f"{path}_scaler")
     return [r.city for r in split.select("city").distinct().collect()]
 

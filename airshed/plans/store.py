@@ -12,15 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.series import bounded_broadcast
+from airshed.plans import features as feat
+from airshed.plans import read_sql
 from airshed.schemas import AQI_FEATURES, FEATURE_COLUMNS
-from airshed.session import ensure_checkpoint_dir
+from airshed.session import ensure_checkpoint_dir, new_run_dir
 from airshed.sources.tables import clean_doubles, read_table, table_path
 
 STORE_COLUMNS = ["_id", *FEATURE_COLUMNS]
 
 
 def _new_key_rows_sql() -> str:
-    from airshed.plans import read_sql
     return (
         "-- Freshly built feature rows for (city, timestamp) pairs the stored table lacks,\n"
         "-- one per pair: the smallest reading_id.\n"
@@ -62,8 +64,9 @@ def replace_cities(spark: SparkSession, path: str, rows: DataFrame, affected: Da
     cities (one ``city`` column); other cities' rows stay as they are."""
     current = read_features(spark, path).withColumn("date", F.to_date("timestamp"))
     new_rows = rows.select(*STORE_COLUMNS).withColumn("date", F.to_date("timestamp"))
-    touched = (current.join(affected, "city", "left_semi").select("date")
-               .unionByName(new_rows.select("date")).distinct())
+    affected = bounded_broadcast(affected.select("city").distinct())
+    touched = bounded_broadcast(current.join(affected, "city", "left_semi").select("date")
+                                .unionByName(new_rows.select("date")).distinct())
     kept = (current.join(touched, "date", "left_semi").join(affected, "city", "left_anti"))
     staged = kept.unionByName(new_rows).checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -107,8 +110,6 @@ def merge_new_keys(new_rows: DataFrame, stored: DataFrame, write_path: str,
 
 def feature_merge_new_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features from the readings and append those whose (city, timestamp) is new."""
-    from airshed.plans import features as feat
-    from airshed.session import new_run_dir
     built = feat.build_features(feat.pollution_series(spark, data_dir), feat.weather_series(spark, data_dir))
     stored = read_features(spark, table_path(data_dir, "aqi_features"))
     return merge_new_keys(built, stored, f"{new_run_dir(spark, 'merge')}/aqi_features")

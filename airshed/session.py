@@ -79,11 +79,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{store_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Check a path through the Hadoop file system the session uses."""
     jvm = spark.sparkContext._jvm
