@@ -43,17 +43,27 @@ def _model_schema(keys: list[T.StructField]) -> T.StructType:
     ])
 
 
-def sufficient_statistics(df: DataFrame, features: list[str], target: str, keys: list[str]) -> DataFrame:
-    """Per key: n, means, population stds, covariances (upper triangle) and target moments."""
-    aggs = [F.count(F.lit(1)).alias("_n"), F.avg(target).alias("_ym"), F.var_pop(target).alias("_yv")]
+def statistics_aggregates(features: list[str], target: str, where: Column | None = None) -> list[Column]:
+    """Aggregate expressions of the sufficient statistics, over rows where ``where`` holds
+    (all rows when None), so they can share one grouped pass with other aggregates."""
+    def col(name: str) -> Column:
+        return F.col(name) if where is None else F.when(where, F.col(name))
+
+    count = F.count(F.lit(1)) if where is None else F.count_if(where)
+    aggs = [count.alias("_n"), F.avg(col(target)).alias("_ym"), F.var_pop(col(target)).alias("_yv")]
     p = len(features)
     for i, f in enumerate(features):
-        aggs.append(F.avg(f).alias(f"_m{i}"))
-        aggs.append(F.stddev_pop(f).alias(f"_s{i}"))
-        aggs.append(F.covar_pop(f, target).alias(f"_cy{i}"))
+        aggs.append(F.avg(col(f)).alias(f"_m{i}"))
+        aggs.append(F.stddev_pop(col(f)).alias(f"_s{i}"))
+        aggs.append(F.covar_pop(col(f), col(target)).alias(f"_cy{i}"))
         for j in range(i, p):
-            aggs.append(F.covar_pop(f, features[j]).alias(f"_c{i}_{j}"))
-    return df.groupBy(*keys).agg(*aggs)
+            aggs.append(F.covar_pop(col(f), col(features[j])).alias(f"_c{i}_{j}"))
+    return aggs
+
+
+def sufficient_statistics(df: DataFrame, features: list[str], target: str, keys: list[str]) -> DataFrame:
+    """Per key: n, means, population stds, covariances (upper triangle) and target moments."""
+    return df.groupBy(*keys).agg(*statistics_aggregates(features, target))
 
 
 def _solver(keys: list[str], p: int, alpha: float):
@@ -94,8 +104,16 @@ def fit_ridge(df: DataFrame, features: list[str], target: str, keys: list[str],
     Result: keys, n_rows, intercept, coef (standardized scale), mean, scale, r2
     (in-sample; 1 for a constant target fitted exactly, else 0 when it is constant).
     """
-    stats = sufficient_statistics(df, features, target, keys).filter(F.col("_n") >= min_rows)
-    key_fields = [df.schema[k] for k in keys]
+    stats = sufficient_statistics(df, features, target, keys)
+    return solve_statistics(stats, features, keys, alpha, min_rows)
+
+
+def solve_statistics(stats: DataFrame, features: list[str], keys: list[str], alpha: float = 1.0,
+                     min_rows: int = 1) -> DataFrame:
+    """Ridge models from a table of sufficient statistics (see ``statistics_aggregates``)."""
+    stats = stats.filter(F.col("_n") >= min_rows)
+    stats = stats.select(*keys, *[c for c in stats.columns if c.startswith("_")])
+    key_fields = [stats.schema[k] for k in keys]
     return stats.mapInPandas(_solver(keys, len(features), alpha), _model_schema(key_fields))
 
 

@@ -17,7 +17,7 @@ from airshed.models.ridge import fit_ridge, linear_prediction, predict, with_mod
 from airshed.plans import features as feat
 from airshed.plans.training import MIN_FORECAST_ROWS, complete_forecast_rows, latest_observation, stored_features
 from airshed.schemas import FORECAST_FEATURES, TARGET
-from airshed.session import store_root
+from airshed.session import ensure_checkpoint_dir, store_root
 from airshed.sources.tables import read_table
 
 KEYS = ["city"]
@@ -61,7 +61,11 @@ def fit_metrics(scored: DataFrame) -> DataFrame:
 
 def horizon_grid(features: DataFrame, tiebreak: str = "_id", hours: int = HORIZON_HOURS) -> DataFrame:
     """Per city, ``hours`` future hourly input rows seeded by the latest row."""
-    seeds = latest_observation(features, tiebreak, [tiebreak, "timestamp", *SEED_MEASURES])
+    return grid_from_seeds(latest_observation(features, tiebreak, [tiebreak, "timestamp", *SEED_MEASURES]), hours)
+
+
+def grid_from_seeds(seeds: DataFrame, hours: int = HORIZON_HOURS) -> DataFrame:
+    """``hours`` hourly input rows after each seed row (city, timestamp, measures)."""
     grid = seeds.select("city", "timestamp", *SEED_MEASURES,
                         F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step"))
     target = F.timestamp_add("HOUR", F.col("step"), F.col("timestamp"))
@@ -90,8 +94,10 @@ def daily_forecast(hourly: DataFrame) -> DataFrame:
 def forecast_days(features: DataFrame, tiebreak: str = "_id", model_path: str | None = None) -> DataFrame:
     """Forecast job: refit per city, score 72 hours from the latest row, average per date.
 
-    With ``model_path`` the fitted coefficients and scaler statistics replace
-    the ones saved there before.
+    The ridge statistics are a hash aggregate over the complete rows; the latest
+    row per city is a separate small ``max_by`` aggregate (mixing the two would
+    force every statistic into a sort-based aggregate). With ``model_path`` the
+    fitted coefficients and scaler statistics replace the ones saved there before.
     """
     model = fit_forecaster(features)
     if model_path:
@@ -138,5 +144,7 @@ def forecast_three_days_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_from_readings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features from raw readings, then forecast three days per city."""
+    ensure_checkpoint_dir(spark)
     rows = feat.build_features(feat.pollution_series(spark, data_dir), feat.weather_series(spark, data_dir))
-    return forecast_days(rows, "reading_id")
+    # Built once and read by both the model fit and the latest-row pass.
+    return forecast_days(rows.checkpoint(eager=True), "reading_id")

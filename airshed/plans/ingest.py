@@ -52,8 +52,7 @@ def land_payloads(payloads: DataFrame, out_dir: str, mode: str = "errorifexists"
     ensure_checkpoint_dir(payloads.sparkSession)
     verdicts = pl.decode_payloads(payloads).checkpoint(eager=True)
     for name, rows in (("pollution", pl.pollution_rows(verdicts)), ("weather", pl.weather_rows(verdicts))):
-        (rows.withColumn("date", F.to_date("timestamp"))
-         .write.mode(mode).partitionBy("date").parquet(f"{out_dir}/{name}"))
+        rows.write.mode(mode).parquet(f"{out_dir}/{name}")
     pl.rejected(verdicts).write.mode(mode).parquet(f"{out_dir}/quarantine")
     return pl.landing_report(verdicts)
 
@@ -169,20 +168,23 @@ def live_features(pollution: DataFrame, weather: DataFrame,
 
 
 def live_rows(payloads: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Live feature rows from the current polls among ``payloads``."""
+    """Live feature rows from the current polls among ``payloads``.
+
+    The decoded polls (one small row per poll) are checkpointed once, so the
+    per-city statistics pass and the join do not parse the documents again.
+    """
+    ensure_checkpoint_dir(payloads.sparkSession)
     current = payloads.filter(F.col("kind").isin(pl.POLLUTION_CURRENT, pl.WEATHER_CURRENT))
-    verdicts = pl.decode_payloads(current)
-    pol = pl.pollution_rows(verdicts).drop("pos")
-    wx = pl.weather_rows(verdicts).drop("pos")
-    return live_features(pol, wx, rows_per_bucket)
+    polls = pl.decode_payloads(current).filter(F.col("reason").isNull()).checkpoint(eager=True)
+    return live_features(pl.pollution_rows(polls).drop("pos"), pl.weather_rows(polls).drop("pos"),
+                         rows_per_bucket)
 
 
 def live_ingest(payloads: DataFrame, features_path: str,
                 rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Live ingest job: append history-free features of current polls; return them."""
     ensure_checkpoint_dir(payloads.sparkSession)
-    current = payloads.filter(F.col("kind").isin(pl.POLLUTION_CURRENT, pl.WEATHER_CURRENT))
-    rows = live_rows(current, rows_per_bucket).checkpoint(eager=True)
+    rows = live_rows(payloads, rows_per_bucket).checkpoint(eager=True)
     append_features(record_ids(rows, ["payload_id"]), features_path)
     return rows
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airshed.operators.partitioning import spread_by_key
 from airshed.operators.series import bounded_broadcast
 from airshed.plans import features as feat
 from airshed.plans import read_sql
@@ -44,9 +45,13 @@ def record_ids(df: DataFrame, key_cols: list[str], written_at: dt.datetime | Non
 
 
 def append_features(df: DataFrame, path: str) -> None:
-    """Append stored-schema rows (``_id`` + 17 columns), partitioned by date."""
-    (df.select(*STORE_COLUMNS).withColumn("date", F.to_date("timestamp"))
-     .write.mode("append").partitionBy("date").parquet(path))
+    """Append stored-schema rows (``_id`` + 17 columns), partitioned by date.
+
+    Rows are first grouped by date (a busy date split into slices), so each
+    date partition receives a few files rather than one per input task.
+    """
+    rows = df.select(*STORE_COLUMNS).withColumn("date", F.to_date("timestamp"))
+    spread_by_key(rows, ["date"], ["_id"]).write.mode("append").partitionBy("date").parquet(path)
 
 
 def read_features(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -68,7 +73,7 @@ def replace_cities(spark: SparkSession, path: str, rows: DataFrame, affected: Da
     touched = bounded_broadcast(current.join(affected, "city", "left_semi").select("date")
                                 .unionByName(new_rows.select("date")).distinct())
     kept = (current.join(touched, "date", "left_semi").join(affected, "city", "left_anti"))
-    staged = kept.unionByName(new_rows).checkpoint(eager=True)
+    staged = spread_by_key(kept.unionByName(new_rows).checkpoint(eager=True), ["date"], ["_id"])
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 
