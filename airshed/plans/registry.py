@@ -128,8 +128,9 @@ def train_ridge(features: DataFrame, run: Run, keys: list[str] = KEYS, seed: int
     complete, split = _prepared(features, seed=seed)
     split = split.checkpoint(eager=True)
     train = split.filter(F.col("split") == "train")
-    model = fit_ridge(train, FULL_FEATURES, TARGET, keys, RIDGE_ALPHA, min_rows=1).checkpoint(eager=True)
+    model = fit_ridge(train, FULL_FEATURES, TARGET, keys, RIDGE_ALPHA, min_rows=1)
     model.write.mode("errorifexists").partitionBy(*keys).parquet(run.model_dir)
+    model = run.spark.read.schema(model.schema).parquet(run.model_dir)
     scored = predict(split.filter(F.col("split") == "test"), model, FULL_FEATURES, keys)
     registry = _registry_frame(run, RIDGE[0], fit_metrics(scored), _split_sizes(split))
     return _finish(run, RIDGE[0], complete, registry)
