@@ -48,6 +48,7 @@ BODIES = [
     (14, "weather_history", '{"hourly":{"time":["2024-10-01T00:00"'),
     (15, "air_quality_forecast", '{"list":[]}'),
     (16, "weather_history", '[1, 2]'),
+    (17, "weather_current", '\n  {"current_weather":{"time":"2024-10-01T00:15","windspeed":null}}'),
 ]
 
 
@@ -62,7 +63,7 @@ def test_reasons(verdicts):
     assert got == {1: None, 2: None, 3: None, 4: "empty_list", 5: "empty_list", 6: "missing_field",
                    7: None, 8: "missing_field", 9: None, 10: "missing_field", 11: None,
                    12: "length_mismatch", 13: "empty_list", 14: "invalid_json",
-                   15: "unknown_kind", 16: "invalid_json"}
+                   15: "unknown_kind", 16: "invalid_json", 17: None}
 
 
 def test_absent_is_zero_and_null_stays_null(verdicts):
@@ -75,6 +76,7 @@ def test_absent_is_zero_and_null_stays_null(verdicts):
     assert (wx[(9, 0)].temperature, wx[(9, 0)].humidity) == (7.9, 0.0)
     assert wx[(9, 0)].timestamp == dt.datetime(2024, 10, 1, 0, 15)
     assert (wx[(11, 1)].temperature, wx[(11, 1)].humidity) == (-0.4, None)
+    assert (wx[(17, 0)].temperature, wx[(17, 0)].humidity) == (0.0, None)
 
 
 def test_report_law(verdicts):
