@@ -3,21 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airshed.operators.series import bounded_broadcast
 
-DEFAULT_ROWS_PER_SLICE = 500_000
+def spread_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition rows by ``keys`` with Spark's ``rebalance`` hint.
 
-
-def spread_by_key(df: DataFrame, keys: list[str], id_cols: list[str],
-                  rows_per_slice: int = DEFAULT_ROWS_PER_SLICE) -> DataFrame:
-    """Hash-partition by (keys, salt): each key is cut into ceil(n / rows_per_slice)
-    slices by a hash of ``id_cols``, so rows of a key stay together in few tasks while
-    a key with a third of all rows still spreads over many."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    slices = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(rows_per_slice))))
-    lookup = bounded_broadcast(sizes.select(*keys, slices.alias("_slices")))
-    salted = df.join(lookup, keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in id_cols]), F.col("_slices")))
-    return salted.repartition(*[F.col(k) for k in keys], F.col("_salt")).drop("_slices", "_salt")
+    Rows of a key stay together in few partitions (few files per key when
+    written partitioned by it), while adaptive execution splits a partition
+    that a hot key makes too large and merges small ones, sized by
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    return df.hint("rebalance", *keys)

@@ -183,7 +183,7 @@ def _prepare_city_table(split: DataFrame, path: str) -> list[str]:
     train = split.filter(F.col("split") == "train")
     scaler = fit_scaler(train, FULL_FEATURES, KEYS)
     prepared = apply_scaler(split, scaler, FULL_FEATURES, KEYS)
-    (spread_by_key(prepared, KEYS, ["_id"]).write.mode("errorifexists")
+    (spread_by_key(prepared, KEYS).write.mode("errorifexists")
      .partitionBy("city").parquet(path))
     scaler.write.mode("errorifexists").parquet(f"{path}_scaler")
     return [r.city for r in split.select("city").distinct().collect()]

@@ -51,7 +51,7 @@ def append_features(df: DataFrame, path: str) -> None:
     date partition receives a few files rather than one per input task.
     """
     rows = df.select(*STORE_COLUMNS).withColumn("date", F.to_date("timestamp"))
-    spread_by_key(rows, ["date"], ["_id"]).write.mode("append").partitionBy("date").parquet(path)
+    spread_by_key(rows, ["date"]).write.mode("append").partitionBy("date").parquet(path)
 
 
 def read_features(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -73,7 +73,7 @@ def replace_cities(spark: SparkSession, path: str, rows: DataFrame, affected: Da
     touched = bounded_broadcast(current.join(affected, "city", "left_semi").select("date")
                                 .unionByName(new_rows.select("date")).distinct())
     kept = (current.join(touched, "date", "left_semi").join(affected, "city", "left_anti"))
-    staged = spread_by_key(kept.unionByName(new_rows).checkpoint(eager=True), ["date"], ["_id"])
+    staged = spread_by_key(kept.unionByName(new_rows).checkpoint(eager=True), ["date"])
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
 

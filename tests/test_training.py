@@ -121,17 +121,15 @@ def _label(v):
     return "Hazardous"
 
 
-def test_forecast_matches_step_by_step_scoring(spark, sf_small):
-    feats = training.stored_features(spark, sf_small)
-    got = forecast.forecast_days(feats).toPandas()
-    pdf = feats.toPandas()
-    complete = training.complete_forecast_rows(feats).toPandas()
+def _expected_forecast(pdf: pd.DataFrame, id_col: str) -> pd.DataFrame:
+    """Forecast recomputed step by step: per-city NumPy ridge, 72 hourly rows, daily means."""
+    mask = pdf[["aqi", *FORECAST_FEATURES]].notna().all(axis=1)
     expected = []
-    for city, rows in complete.groupby("city"):
+    for city, rows in pdf[mask].groupby("city"):
         if len(rows) < 10:
             continue
         b, w, mean, scale = _numpy_ridge(rows[FORECAST_FEATURES].to_numpy(float), rows["aqi"].to_numpy(float))
-        seed = pdf[pdf.city == city].sort_values(["timestamp", "_id"]).iloc[-1]
+        seed = pdf[pdf.city == city].sort_values(["timestamp", id_col]).iloc[-1]
         hours = []
         for i in range(1, 73):
             t = seed["timestamp"] + pd.Timedelta(hours=i)
@@ -142,6 +140,17 @@ def test_forecast_matches_step_by_step_scoring(spark, sf_small):
         daily = pd.DataFrame(hours, columns=["date", "v"]).groupby("date")["v"].mean().round(2)
         for d, v in daily.items():
             expected.append((city, pd.Timestamp(d), v, _label(v)))
-    exp = pd.DataFrame(expected, columns=["city", "date", "predicted_aqi", "aqi_label"])
-    assert_same_rows(forecast.forecast_days(feats), exp, digits=6)
-    assert got.groupby("city").size().isin([3, 4]).all()
+    return pd.DataFrame(expected, columns=["city", "date", "predicted_aqi", "aqi_label"])
+
+
+def test_forecast_matches_step_by_step_scoring(spark, sf_small):
+    feats = training.stored_features(spark, sf_small)
+    got = forecast.forecast_days(feats)
+    assert_same_rows(got, _expected_forecast(feats.toPandas(), "_id"), digits=6)
+    assert got.toPandas().groupby("city").size().isin([3, 4]).all()
+
+
+def test_forecast_from_readings_matches_step_by_step(spark, sf_small):
+    rows = duckdb_rows(read_sql("feature_rows"), sf_small)
+    assert_same_rows(forecast.forecast_from_readings_query(spark, sf_small),
+                     _expected_forecast(rows, "reading_id"), digits=6)
