@@ -1,14 +1,17 @@
 """Ingest jobs: land payloads, backfill history, ingest live polls, rebuild late cities.
 
-Every job is one lazy plan per output; results that feed several writes are
-materialised once with a reliable ``checkpoint`` (in the shared
-``spark.checkpoint.dir``) so no step is computed twice and lineage stays short.
+Parsed payloads that feed several writes inside one job are kept in memory
+(spilling to disk) for that job only; results a job returns after writing
+are cut from their lineage with a reliable ``checkpoint`` in the shared
+``spark.checkpoint.dir`` or read back from the table written, so no step is
+computed twice and a lost executor recomputes from durable inputs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +50,19 @@ def _ts(value: dt.datetime):
 # Landing -------------------------------------------------------------------------
 
 def land_payloads(payloads: DataFrame, out_dir: str, mode: str = "errorifexists") -> DataFrame:
-    """Decode every payload into ``pollution`` and ``weather`` tables and a
-    ``quarantine`` table under ``out_dir``; return the per-payload report."""
-    ensure_checkpoint_dir(payloads.sparkSession)
-    verdicts = pl.decode_payloads(payloads).checkpoint(eager=True)
-    for name, rows in (("pollution", pl.pollution_rows(verdicts)), ("weather", pl.weather_rows(verdicts))):
+    """Decode every payload into ``pollution`` and ``weather`` tables, a ``quarantine``
+    and a per-payload ``report`` under ``out_dir``; return the written report.
+
+    Each body is parsed once: the verdicts are kept (memory, then disk) for the
+    four writes and released afterwards.
+    """
+    spark = payloads.sparkSession
+    verdicts = pl.decode_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    for name, rows in (("pollution", pl.pollution_rows(verdicts)), ("weather", pl.weather_rows(verdicts)),
+                       ("quarantine", pl.rejected(verdicts)), ("report", pl.landing_report(verdicts))):
         rows.write.mode(mode).parquet(f"{out_dir}/{name}")
-    pl.rejected(verdicts).write.mode(mode).parquet(f"{out_dir}/quarantine")
-    return pl.landing_report(verdicts)
+    verdicts.unpersist()
+    return spark.read.parquet(f"{out_dir}/report")
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +144,10 @@ def backfill(payloads: DataFrame, features_path: str, quarantine_path: str,
     rows to the date-partitioned feature table; return the appended rows."""
     ensure_checkpoint_dir(payloads.sparkSession)
     history = payloads.filter(F.col("kind").isin(pl.POLLUTION_HISTORY, pl.WEATHER_HISTORY))
-    verdicts = pl.decode_payloads(history).checkpoint(eager=True)
+    verdicts = pl.decode_payloads(history).persist(StorageLevel.MEMORY_AND_DISK)
     pl.rejected(verdicts).write.mode("append").parquet(quarantine_path)
     rows = backfill_rows(verdicts, as_of, days, rows_per_bucket).checkpoint(eager=True)
+    verdicts.unpersist()
     append_features(record_ids(rows, ["payload_id", "pos"]), features_path)
     return rows
 
