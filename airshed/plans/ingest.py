@@ -183,8 +183,15 @@ def live_rows(payloads: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PE
     per-city statistics pass and the join do not parse the documents again.
     """
     ensure_checkpoint_dir(payloads.sparkSession)
+    return _live_from_polls(_current_polls(payloads).checkpoint(eager=True), rows_per_bucket)
+
+
+def _current_polls(payloads: DataFrame) -> DataFrame:
     current = payloads.filter(F.col("kind").isin(pl.POLLUTION_CURRENT, pl.WEATHER_CURRENT))
-    polls = pl.decode_payloads(current).filter(F.col("reason").isNull()).checkpoint(eager=True)
+    return pl.decode_payloads(current).filter(F.col("reason").isNull())
+
+
+def _live_from_polls(polls: DataFrame, rows_per_bucket: int | None) -> DataFrame:
     return live_features(pl.pollution_rows(polls).drop("pos"), pl.weather_rows(polls).drop("pos"),
                          rows_per_bucket)
 
@@ -193,7 +200,9 @@ def live_ingest(payloads: DataFrame, features_path: str,
                 rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Live ingest job: append history-free features of current polls; return them."""
     ensure_checkpoint_dir(payloads.sparkSession)
-    rows = live_rows(payloads, rows_per_bucket).checkpoint(eager=True)
+    polls = _current_polls(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _live_from_polls(polls, rows_per_bucket).checkpoint(eager=True)
+    polls.unpersist()
     append_features(record_ids(rows, ["payload_id"]), features_path)
     return rows
 
