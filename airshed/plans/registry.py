@@ -55,7 +55,8 @@ RIDGE_ALPHA = 1.0
 FOREST_TREES, FOREST_DEPTH = 100, 10
 SVR_C, SVR_EPSILON = 100.0, 0.1
 LOGISTIC_C, LOGISTIC_MAX_ITER = 1.0, 500
-PARALLEL_FITS = 4
+# Per-city MLlib fits submitted at once; each fit is itself a distributed job.
+PARALLEL_FITS = 8
 
 
 class Run:
