@@ -80,10 +80,12 @@ def _report_skipped(run: Run, model_name: str, complete: DataFrame, trained: Dat
                .select(F.lit(model_name).alias("model_name"), "city", F.lit(run.trained_at).alias("trained_at"),
                        F.lit(f"not enough complete rows to train (need {MIN_TRAIN_ROWS}) or too few classes")
                        .alias("error")))
-    skipped = skipped.checkpoint(eager=True)
-    for row in skipped.collect():
+    # At most one row per city: collected once, logged, and appended to the report.
+    rows = skipped.collect()
+    for row in rows:
         log.error("%s skipped city %r: %s", model_name, row.city, row.error)
-    skipped.write.mode("append").json(run.errors_path)
+    if rows:
+        run.spark.createDataFrame(rows, skipped.schema).write.mode("append").json(run.errors_path)
 
 
 def _registry_frame(run: Run, model_name: str, metrics: DataFrame, sizes: DataFrame,
@@ -109,10 +111,12 @@ def _split_sizes(split: DataFrame) -> DataFrame:
 
 
 def _finish(run: Run, model_name: str, complete: DataFrame, registry: DataFrame) -> DataFrame:
-    registry = registry.checkpoint(eager=True)
+    """Append this run's registry rows, report skipped cities, return the rows as written."""
     registry.write.mode("append").json(run.registry_path)
-    _report_skipped(run, model_name, complete, registry)
-    return registry
+    written = (run.spark.read.schema(REGISTRY).json(run.registry_path)
+               .filter(F.col("model_path").startswith(f"{run.model_dir}/")))
+    _report_skipped(run, model_name, complete, written)
+    return written
 
 
 def _prepared(features: DataFrame, stratified: bool = False, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
