@@ -167,13 +167,14 @@ def train_kernel_svr(features: DataFrame, run: Run, seed: int = SEED,
     gamma = var_stats.select("city", (F.lit(1.0) / F.greatest(nonconstant, F.lit(1.0))).alias("gamma"))
     weights, phases = kernel.fourier_basis(p, components, seed)
     rows = apply_scaler(split, scaler, FULL_FEATURES, KEYS).join(gamma, "city")
-    rows = rows.withColumn("phi", kernel.fourier_features(Z_FEATURES, F.col("gamma"), weights, phases))
-    rows = rows.select("_id", "city", "split", F.col(TARGET).alias("y"), "phi").checkpoint(eager=True)
-    model = kernel.fit_epsilon_svr(rows.filter(F.col("split") == "train"), KEYS, SVR_C, SVR_EPSILON, iterations)
+    rows = rows.select("_id", "city", "split", *Z_FEATURES, "gamma", F.col(TARGET).alias("y")).checkpoint(eager=True)
+    model = kernel.fit_epsilon_svr(rows.filter(F.col("split") == "train"), KEYS, Z_FEATURES, weights, phases,
+                                   SVR_C, SVR_EPSILON, iterations)
     saved = model.join(scaler, "city").join(gamma, "city").withColumn("seed", F.lit(seed)) \
         .withColumn("components", F.lit(components))
     saved.write.mode("errorifexists").partitionBy(*KEYS).parquet(run.model_dir)
-    test = rows.filter(F.col("split") == "test").join(model, "city")
+    test = (rows.filter(F.col("split") == "test").join(model, "city")
+            .withColumn("phi", kernel.fourier_features(Z_FEATURES, F.col("gamma"), weights, phases)))
     scored = test.select("city", F.col("y").alias(TARGET),
                          kernel.kernel_prediction(F.col("theta"), F.col("phi"), components + 1).alias("predicted"))
     registry = _registry_frame(run, KERNEL[0], fit_metrics(scored), _split_sizes(split))
