@@ -20,3 +20,18 @@ def test_plan_has_no_unscalable_operator(spark, sf_small, query):
     plan = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     found = [name for name in FORBIDDEN if name in plan]
     assert not found, found
+
+
+def test_broadcast_only_within_its_bound(spark):
+    from airshed.operators.series import bounded_broadcast
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 3).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(bounded_broadcast(small, max_rows=10), "k")._jdf.queryExecution().executedPlan().toString()
+        beyond = big.join(bounded_broadcast(small, max_rows=2), "k")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" in within
+    assert "BroadcastHashJoin" not in beyond
