@@ -7,11 +7,25 @@ whole table with its production settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import personal_data, secret_scan, simhash, source_mix
+from airshed.llm import (
+    kneser_ney,
+    license_digests,
+    personal_data,
+    piece_bpe,
+    secret_scan,
+    simhash,
+    source_mix,
+    spot_signatures,
+    toxicity,
+    vector_links,
+)
 from airshed.llm.spans import count_kind, span_list
+from airshed.session import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,3 +62,64 @@ def simhash_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle=4, radius=4).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def fingerprint_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form, with their likeness."""
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spot_signatures.compare_with_edits(_table(spark, data_dir, "documents"), slices)
+
+
+def license_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that every document is, and those its lines name."""
+    return license_digests.find_licenses(_table(spark, data_dir, "documents"), license_digests.known_digests(spark))
+
+
+def piece_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the token ids of every document and of the text they decode to."""
+    return piece_digests(_table(spark, data_dir, "documents"))
+
+
+def piece_digests(documents: DataFrame) -> DataFrame:
+    """Encode and decode documents with the vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = piece_bpe.decode_texts(piece_bpe.encode_texts(documents, model_file), model_file)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings."""
+    return vector_links.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def language_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of every document by a model of all but a seventh of them, which is held out."""
+    documents = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", id_remainder(7).eqNullSafe(2).alias("held_out"))
+    folder = mounted_path(new_run_dir(spark, "language-model"))
+    kneser_ney.train(documents.where("NOT held_out"), folder)
+    return kneser_ney.score_texts(documents, folder)
+
+
+def id_remainder(divisor: int) -> Column:
+    """Remainder of the CRC-32 of ``doc_id`` as text, which deals documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def mounted_path(url: str) -> str:
+    """The path of a shared folder that workers open themselves."""
+    scheme, _, rest = url.rpartition(":")
+    if scheme not in ("", "file"):
+        raise ValueError(f"{url} is no mounted folder; set airshed.store.dir to one that all workers can open")
+    return "/" + rest.lstrip("/")
+
+
+def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document by a model that a fifth of them is held out from."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~id_remainder(5).eqNullSafe(0))
+    scored = toxicity.score_documents(documents, toxicity.train(documents, labels))
+    return scored.select("doc_id", id_remainder(5).eqNullSafe(0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -50,12 +50,11 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every document."""
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            bits = np.array([fingerprint(text, shingle) for text in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": bits.view(np.int64)})
+    @F.pandas_udf("long")
+    def compute(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, shingle) for text in texts], dtype=np.uint64).view(np.int64))
 
-    return documents.select("doc_id", "text").mapInPandas(compute, "doc_id long, fingerprint long")
+    return documents.select("doc_id", compute("text").alias("fingerprint"))
 
 
 def block_links(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> tuple[np.ndarray, np.ndarray]:

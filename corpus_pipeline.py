@@ -11,10 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import personal_data, simhash, source_mix
+from airshed.llm import personal_data, queries, simhash, source_mix, toxicity
 from airshed.session import new_run_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that a model of the labelled ones scores below one half."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    scored = toxicity.score_documents(docs, toxicity.train(docs, labels), output="_toxicity")
+    return scored.where("_toxicity < 0.5").drop("_toxicity")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every SimHash group."""
     kept = simhash.near_duplicate_groups(docs, shingle=4, radius=4).where("doc_id = component_id").select(
@@ -33,10 +40,17 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return source_mix.mixed_documents(docs)
 
 
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Encode the documents as token ids, with digests of the ids and the decoded text."""
+    return queries.piece_digests(docs)
+
+
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("personal_data", mask_private),
     ("source_mix", mix),
+    ("token_ids", encode),
 ]
 
 
