@@ -30,27 +30,27 @@ from pyspark.sql import functions as F
 
 START, END = np.uint64(1), np.uint64(2)  # in place of word hashes
 SPREAD = 8  # parts over which the pairs of one first word are dealt
-CHUNK = 1_000_000  # tokens handled at once
+COUNTED, SCORED = 6_000_000, 1_000_000  # tokens handled at once
+LARGE = 255  # counts from here on are stored apart
 OPEN_FILES = 400  # mapped by one worker at once
 FIELDS = ("count", "follows", "one", "two", "more")
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts in a row, and where each text starts."""
-    digest = xxhash.xxh64_intdigest
-    hashes: list[int] = []
-    starts = np.empty(len(texts), dtype=np.int64)
-    for i, text in enumerate(texts):
-        starts[i] = len(hashes)
-        hashes += map(digest, (text or "").encode("utf-8", "replace").lower().split())
-        hashes.append(int(END))
-    return np.array(hashes, dtype=np.uint64), starts
-
-
-def chunks(texts: pd.Series) -> Iterator[slice]:
-    """Runs of texts of about ``CHUNK`` tokens; a longer text is a run of its own."""
+    digest, end = xxhash.xxh64_intdigest, np.array([END])
+    hashes: list[np.ndarray] = []
+    for text in texts:
+        words = (text or "").encode("utf-8", "replace").lower().split()
+        hashes += [np.fromiter(map(digest, words), dtype=np.uint64, count=len(words)), end]
+    sizes = np.fromiter(map(len, hashes), dtype=np.int64, count=len(hashes))
+    return np.concatenate(hashes), (np.cumsum(sizes) - sizes)[::2]
+
+
+def chunks(texts: pd.Series, most: int) -> Iterator[slice]:
+    """Runs of texts of about ``most`` tokens; a longer text is a run of its own."""
     sizes = texts.str.len().fillna(0).to_numpy(dtype=np.int64) // 6 + 1
-    run = np.cumsum(sizes) // CHUNK
+    run = np.cumsum(sizes) // most
     edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
     return (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
 
@@ -96,7 +96,7 @@ def count_pairs(documents: DataFrame, parts: int) -> DataFrame:
     """``part``, ``first``, ``second`` and ``n`` for the word pairs of each task's documents."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for run in chunks(batch["text"]):
+            for run in chunks(batch["text"], COUNTED):
                 second, starts = tokens(batch["text"].iloc[run].tolist())
                 first = previous(second, starts)
                 order = np.lexsort((second, first))
@@ -133,7 +133,10 @@ def write_pairs(pairs: DataFrame, folder: str, parts: int) -> DataFrame:
         keys = pair_keys(first, second)
         order = np.argsort(keys)
         save(folder, f"pairs-{part}", keys[order])
-        save(folder, f"counts-{part}", n[order].astype(np.uint32))
+        # Nearly all counts fit a byte; the places and values of the others stand apart.
+        save(folder, f"counts-{part}", np.minimum(n[order], LARGE).astype(np.uint8))
+        large = np.flatnonzero(n[order] >= LARGE)
+        save(folder, f"large-{part}", np.stack((large, n[order][large])))
         del keys, order
         one = np.ones(len(n), dtype=np.int64)
         leading = summed(first, *[kind.astype(np.int64) for kind in (n == 1, n == 2, n > 2)])
@@ -227,8 +230,11 @@ class Model:
             if table is not None and len(table):
                 at = np.minimum(np.searchsorted(table, keys[own]), len(table) - 1)
                 hit = table[at] == keys[own]
-                values = self._open(f"{names[1]}-{part}")
-                found[own[hit]] = values[at[hit]].reshape(-1, width)
+                values = self._open(f"{names[1]}-{part}")[at[hit]].astype(np.int64).reshape(-1, width)
+                if names[1] == "counts" and (large := values[:, 0] == LARGE).any():
+                    places, counts = self._open(f"large-{part}")
+                    values[large, 0] = counts[np.searchsorted(places, at[hit][large])]
+                found[own[hit]] = values
         return found
 
     def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
@@ -274,7 +280,7 @@ def score_texts(documents: DataFrame, folder: str) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = Model(folder)
         for texts in batches:
-            parts = [pd.DataFrame(model.score(texts.iloc[run].tolist())) for run in chunks(texts)]
+            parts = [pd.DataFrame(model.score(texts.iloc[run].tolist())) for run in chunks(texts, SCORED)]
             yield pd.concat(parts, ignore_index=True)
 
     others = [f"`{c}`" for c in documents.columns if c != "text"]

@@ -23,10 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every SimHash group."""
-    kept = simhash.near_duplicate_groups(docs, shingle=4, radius=4).where("doc_id = component_id").select(
-        "doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of every SimHash group, and of repeated rows one.
+
+    A row without an id cannot be named as a duplicate; it stays.
+    """
+    others = simhash.near_duplicate_groups(docs, shingle=4, radius=4).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
