@@ -73,43 +73,48 @@ def merge(text: str, scores: dict[str, float]) -> list[str]:
 class Encoder:
     """Encodes texts; keeps the words it has seen, up to a fixed number of them."""
 
-    CACHED_WORDS, CACHED_PAIRS = 500_000, 1_000_000
+    CACHED_WORDS, CACHED_PAIRS = 250_000, 250_000
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.automaton = ahocorasick.Automaton()
         for piece in vocabulary.usable:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (vocabulary.ids[piece], len(piece)))
         self.automaton.make_automaton()
+        # Where no piece holds a line break, lines are words of their own.
+        self.line_start = "\n" if any("\n" in piece for piece in vocabulary.usable) else " \n"
         self.words: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[int, bool] = {}
         self.space = vocabulary.ids[SPACE]
         self.run = lru_cache(maxsize=256)(self._run)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= self.CACHED_PAIRS:
-                self.apart.clear()
-            known = self.apart[left, right] = merge(left + right, self.vocabulary.scores) == [left, right]
+    def _stay_apart(self, left: int, right: int) -> bool:
+        a, b = self.vocabulary.pieces[left], self.vocabulary.pieces[right]
+        if len(self.apart) >= self.CACHED_PAIRS:
+            self.apart.clear()
+        known = self.apart[left << 32 | right] = merge(a + b, self.vocabulary.scores) == [a, b]
         return known
 
     def _word(self, word: str) -> bytes:
         """Ids of a word, as packed 32-bit integers."""
-        last: list[str | None] = [None] * (len(word) + 1)
-        for end, piece in self.automaton.iter(word):
-            start = end + 1 - len(piece)
-            if last[end + 1] is None and (last[start] is None or self._stay_apart(last[start], piece)):
+        last, apart = [-1] * (len(word) + 1), self.apart
+        for end, (piece, length) in self.automaton.iter(word):
+            if last[end + 1] < 0:
+                before = last[end + 1 - length]
+                if before >= 0:
+                    fits = apart.get(before << 32 | piece)
+                    if not (self._stay_apart(before, piece) if fits is None else fits):
+                        continue
                 last[end + 1] = piece
         ids, at = [], len(word)
         while at:
             piece = last[at]
-            if piece is None:  # a character without a piece
+            if piece < 0:  # a character without a piece
                 ids += [self.vocabulary.byte_ids[b] for b in reversed(word[at - 1].encode("utf-8", "replace"))]
                 at -= 1
             else:
-                ids.append(self.vocabulary.ids[piece])
-                at -= len(piece)
+                ids.append(piece)
+                at -= len(self.vocabulary.pieces[piece])
         return array("i", reversed(ids)).tobytes()
 
     def _run(self, length: int) -> list[int]:
@@ -125,7 +130,7 @@ class Encoder:
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, dtype=np.int32)
-        words = text.replace(SPACE, " ").split(" ")
+        words = text.replace(SPACE, " ").replace("\n", self.line_start).split(" ")
         known = self.words
         try:
             packed = b"".join([known[word] for word in words])
@@ -134,7 +139,7 @@ class Encoder:
                 known.clear()
             for word in words:
                 if word not in known:
-                    known[word] = self._word(SPACE + word)
+                    known[word] = self._word(word if word[:1] == "\n" and self.line_start != "\n" else SPACE + word)
             packed = b"".join([known[word] for word in words])
         ids = np.frombuffer(packed, dtype=np.int32)
         return self._join_blanks(ids) if "" in words else ids
