@@ -13,6 +13,7 @@ empty one, and an empty text has no ids.
 
 from __future__ import annotations
 
+import hashlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -193,3 +194,26 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
         return pd.Series([decode(own.tolist(), raw) for own in ids], dtype=object)
 
     return encoded.select("doc_id", "ids", texts("ids").alias("text"))
+
+
+def round_trip_digests(documents: DataFrame, model_file: str) -> DataFrame:
+    """Encode and decode every document, and keep digests alone, so that no ids leave the task.
+
+    ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids, comma-joined) and
+    ``decoded_sha256`` (of the decoded text in UTF-8).
+    """
+    vocabulary = read_vocabulary(model_file)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, raw = Encoder(vocabulary), piece_bytes(vocabulary)
+        names = [str(i) for i in range(len(raw))]
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = encoder.encode(text).tolist()
+                rows.append((len(ids), hashlib.sha256(",".join([names[i] for i in ids]).encode()).hexdigest(),
+                             hashlib.sha256(decode(ids, raw).encode("utf-8", "replace")).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return documents.select("doc_id", digests("text").alias("_digests")).select("doc_id", "_digests.*")

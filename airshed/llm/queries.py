@@ -83,10 +83,7 @@ def piece_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_digests(documents: DataFrame) -> DataFrame:
     """Encode and decode documents with the vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = piece_bpe.decode_texts(piece_bpe.encode_texts(documents, model_file), model_file)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2("text", 256).alias("decoded_sha256"))
+    return piece_bpe.round_trip_digests(documents, model_file)
 
 
 def vector_links_query(spark: SparkSession, data_dir: str) -> DataFrame:

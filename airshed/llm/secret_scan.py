@@ -63,7 +63,7 @@ def labelled_strings(documents: DataFrame, text: str = "text") -> DataFrame:
     return strings.where(random | ordinary).select("value", random.alias("random"))
 
 
-def character_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def character_ratios(samples: DataFrame, smoothing: float = 8.0) -> list[float]:
     """Log-likelihood ratio of each character pair, random over ordinary.
 
     ``samples`` has ``value`` and ``random``. The pairs are counted in Spark; at
@@ -79,13 +79,14 @@ def character_ratios(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
     for random, pair, n in pairs.groupBy("random", "pair").count().where(
             F.col("pair").rlike("^[+-z]{2}$")).collect():
         counts[random][(ord(pair[0]) - FIRST) * WIDTH + ord(pair[1]) - FIRST] = float(n)
-    ratios = []
-    for a in range(WIDTH):
-        rows = [counts[random][a * WIDTH:(a + 1) * WIDTH] for random in (True, False)]
-        totals = [sum(row) + smoothing * WIDTH for row in rows]
-        ratios += [round(math.log((r + smoothing) / totals[0]) - math.log((o + smoothing) / totals[1]), 4)
-                   for r, o in zip(*rows)]
-    return ratios
+    chances = []
+    for table in (counts[True], counts[False]):
+        # A pair's chance leans on how common its second character is in the same samples.
+        common = [sum(table[b::WIDTH]) + 0.5 for b in range(WIDTH)]
+        total = sum(common)
+        rows = [sum(table[a * WIDTH:(a + 1) * WIDTH]) + smoothing for a in range(WIDTH)]
+        chances.append([(n + smoothing * common[i % WIDTH] / total) / rows[i // WIDTH] for i, n in enumerate(table)])
+    return [round(math.log(random) - math.log(ordinary), 4) for random, ordinary in zip(*chances)]
 
 
 def random_strings(text: Column, ratios: list[float], least_ratio: float) -> Column:

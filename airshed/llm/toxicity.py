@@ -175,7 +175,9 @@ def fit_model(texts: list[str | None], toxic: np.ndarray, steps: int = 500) -> M
     texts add another window.
     """
     words = [words_of(text) for text in texts]
-    half = np.arange(len(words)) % 2 == 0
+    half = np.zeros(len(words), dtype=bool)
+    for label in (0, 1):  # either half gets its share of both labels
+        half[np.flatnonzero(toxic == label)[::2]] = True
     rows, labels = [], []
     rng = np.random.default_rng(1)
     for own in (half, ~half):
