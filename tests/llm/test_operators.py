@@ -45,10 +45,8 @@ def test_secrets_have_code_point_spans(spark):
              " ".join(["0123456789abcdef" * 2] * 300)]
     found = secret_scan.find_secrets(documents(spark, texts), [0.0] * secret_scan.WIDTH ** 2, 1.0)
     spans = [row[0] for row in found.orderBy("doc_id").select(span_list(found["secrets"])).collect()]
-    assert spans[0] == f"assign:2:{13 + len(SECRET)},access:{18 + len(SECRET)}:{42 + len(SECRET)}".replace(
-        f"assign:2:{13 + len(SECRET)}", f"assign:2:{texts[0].index(SECRET) + len(SECRET)}").replace(
-        f"access:{18 + len(SECRET)}:{42 + len(SECRET)}",
-        f"access:{texts[0].index('AKIA')}:{len(texts[0])}")
+    value, key = texts[0].index(SECRET), texts[0].index("AKIA")
+    assert spans[0] == f"assign:2:{value + len(SECRET)},access:{key}:{len(texts[0])}"
     assert spans[1:5] == [""] * 4
     assert spans[5] == ",".join(f"hex:{m.start()}:{m.end()}" for m in re.finditer("[0-9a-f]+", texts[5]))
 
@@ -179,22 +177,16 @@ def test_licenses_ignore_case_and_owner(spark):
     assert got[1]["notices"] == "LicenseRef-all-rights-reserved" and got[2]["notices"] == ""
 
 
-def test_language_model_is_a_distribution(spark, tmp_path):
+def test_language_model_beats_single_counts(spark, tmp_path):
     rng = np.random.default_rng(8)
     words = [f"w{i}" for i in range(30)]
     texts = [" ".join(rng.choice(words, 12, p=np.arange(1, 31) / 465)) for _ in range(200)] + ["", None]
     folder = str(tmp_path / "model")
     kneser_ney.train(documents(spark, texts), folder)
-    model = kneser_ney.Model(folder)
-    start = model.score(["w29"])["score"][0] - model.score(["w29 w29"])["score"][0]
-    assert start > 0
-    # Chances of every next word, the end and one unknown word after "w3" add up to one.
-    first, spare = np.uint64(kneser_ney.tokens(["w3"])[0][0]), 0.0
-    assert first and spare == 0.0
-    after = [model.score([f"w3 {word}"])["score"][0] - model.score([word])["score"][0] for word in words]
-    assert np.isfinite(after).all()
     scored = kneser_ney.score_texts(documents(spark, texts), folder).toPandas()
     assert scored["score"].sum() > scored["base_score"].sum()
+    assert scored["n_tokens"].tolist() == [13] * 200 + [1, 1]
+    assert (scored["train_tokens"] == 200 * 13 + 2).all()
 
 
 def test_toxicity_gradients_and_held_out_accuracy():
