@@ -3,15 +3,17 @@
 Every trainer reads the complete stored feature rows, keeps cities with at
 least 50 of them, holds out an exact seeded 20 percent, standardizes with
 training statistics, fits one model per city, scores the test rows and
-appends one registry row per trained city. Models are saved under a new
-folder per run (an existing folder is an error); skipped cities are written
-to an error report next to the registry.
+appends one registry row per trained city. Every model is saved with its
+scaler in a folder of its own, new per run (an existing folder is an error),
+which its registry row names. Stored cities that gave no model are written to
+an error report next to the registry.
 
 * ridge: sufficient statistics per city in one grouped aggregate;
-* kernel regression: random Fourier features + distributed majorize-minimize;
+* kernel regression: random Fourier features, fitted by distributed Newton steps;
 * random forest and multinomial logistic regression: MLlib, one distributed
   fit per city, several cities at a time, each reading only its own city's
-  partition of a prepared table.
+  partition of a prepared table. A saved model is an MLlib pipeline that takes
+  stored feature rows.
 """
 
 from __future__ import annotations
@@ -21,11 +23,11 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.models import kernel
@@ -37,7 +39,7 @@ from airshed.plans.training import (
     MIN_TRAIN_ROWS, SEED, complete_training_rows, holdout_split, stored_features, stratified_split,
 )
 from airshed.schemas import FULL_FEATURES, REGISTRY, TARGET
-from airshed.session import ensure_checkpoint_dir, store_root
+from airshed.session import ensure_checkpoint_dir, new_run_dir, store_root
 
 log = logging.getLogger(__name__)
 
@@ -71,21 +73,33 @@ class Run:
         self.registry_path = f"{self.root}/registry"
         self.errors_path = f"{self.root}/errors"
 
-    def city_path(self, city: str) -> str:
-        return f"{self.model_dir}/city={city}"
+    def city_path(self, key: str) -> str:
+        return f"{self.model_dir}/model_key={key}"
 
 
-def _report_skipped(run: Run, model_name: str, complete: DataFrame, trained: DataFrame) -> None:
-    skipped = (complete.select("city").distinct().join(trained.select("city"), "city", "left_anti")
+def model_key(city: Column | str) -> Column:
+    """A name for the folder of a city's model that no file system or URI has to escape."""
+    return F.md5(F.encode(city, "UTF-8"))
+
+
+def _save_models(run: Run, model: DataFrame) -> DataFrame:
+    """Write one folder per city, each holding that city's row; return the rows as saved."""
+    (model.withColumn("model_key", model_key("city")).write.mode("errorifexists")
+     .partitionBy("model_key").parquet(run.model_dir))
+    return run.spark.read.schema(model.schema).parquet(run.model_dir)
+
+
+def _report_skipped(run: Run, model_name: str, features: DataFrame, trained: DataFrame) -> None:
+    """Append every stored city without a registered model to the error report, and log how many."""
+    skipped = (features.select("city").distinct().join(trained.select("city"), "city", "left_anti")
                .select(F.lit(model_name).alias("model_name"), "city", F.lit(run.trained_at).alias("trained_at"),
-                       F.lit(f"not enough complete rows to train (need {MIN_TRAIN_ROWS}) or too few classes")
-                       .alias("error")))
-    # At most one row per city: collected once, logged, and appended to the report.
-    rows = skipped.collect()
-    for row in rows:
-        log.error("%s skipped city %r: %s", model_name, row.city, row.error)
-    if rows:
-        run.spark.createDataFrame(rows, skipped.schema).write.mode("append").json(run.errors_path)
+                       F.lit(f"no model: fewer than {MIN_TRAIN_ROWS} complete rows, too few rows or classes to "
+                             "split, or a fit that did not converge").alias("error")))
+    skipped.write.mode("append").json(run.errors_path)
+    n = (run.spark.read.schema(skipped.schema).json(run.errors_path)
+         .where((F.col("trained_at") == run.trained_at) & (F.col("model_name") == model_name)).count())
+    if n:
+        log.error("%s: %d cities skipped, listed in %s", model_name, n, run.errors_path)
 
 
 def _registry_frame(run: Run, model_name: str, metrics: DataFrame, sizes: DataFrame,
@@ -94,7 +108,7 @@ def _registry_frame(run: Run, model_name: str, metrics: DataFrame, sizes: DataFr
     if confusion is not None:
         joined = joined.join(confusion, "city", "left")
     cm = F.col("confusion_matrix") if confusion is not None else F.lit(None).cast("array<array<bigint>>")
-    model_path = F.concat(F.lit(f"{run.model_dir}/city="), F.col("city"))
+    model_path = F.concat(F.lit(run.city_path("")), model_key("city"))
     out = joined.select(
         F.lit(model_name).alias("model_name"), "city", F.lit(run.trained_at).alias("trained_at"),
         F.struct(F.col("rmse").cast("double").alias("rmse"), F.col("mae").cast("double").alias("mae"),
@@ -110,35 +124,34 @@ def _split_sizes(split: DataFrame) -> DataFrame:
                                      F.count_if(F.col("split") == "test").alias("n_test_samples"))
 
 
-def _finish(run: Run, model_name: str, complete: DataFrame, registry: DataFrame) -> DataFrame:
+def _finish(run: Run, model_name: str, features: DataFrame, registry: DataFrame) -> DataFrame:
     """Append this run's registry rows, report skipped cities, return the rows as written."""
     registry.write.mode("append").json(run.registry_path)
     written = (run.spark.read.schema(REGISTRY).json(run.registry_path)
                .filter(F.col("model_path").startswith(f"{run.model_dir}/")))
-    _report_skipped(run, model_name, complete, written)
+    _report_skipped(run, model_name, features, written)
     return written
 
 
-def _prepared(features: DataFrame, stratified: bool = False, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+def _prepared(features: DataFrame, stratified: bool = False, seed: int = SEED) -> DataFrame:
+    """The complete rows of cities with enough of them, split once for all later steps."""
+    ensure_checkpoint_dir(features.sparkSession)
     complete = complete_training_rows(features)
     split = stratified_split(complete, seed) if stratified else holdout_split(complete, seed)
-    return complete, split
+    return split.checkpoint(eager=True)
 
 
 # Ridge ---------------------------------------------------------------------------
 
 def train_ridge(features: DataFrame, run: Run, keys: list[str] = KEYS, seed: int = SEED) -> DataFrame:
     """Per-key standardized ridge (alpha 1) on the 13 features; returns registry rows."""
-    ensure_checkpoint_dir(run.spark)
-    complete, split = _prepared(features, seed=seed)
-    split = split.checkpoint(eager=True)
+    split = _prepared(features, seed=seed)
     train = split.filter(F.col("split") == "train")
     model = fit_ridge(train, FULL_FEATURES, TARGET, keys, RIDGE_ALPHA, min_rows=1)
-    model.write.mode("errorifexists").partitionBy(*keys).parquet(run.model_dir)
-    model = run.spark.read.schema(model.schema).parquet(run.model_dir)
+    model = _save_models(run, model)
     scored = predict(split.filter(F.col("split") == "test"), model, FULL_FEATURES, keys)
     registry = _registry_frame(run, RIDGE[0], fit_metrics(scored), _split_sizes(split))
-    return _finish(run, RIDGE[0], complete, registry)
+    return _finish(run, RIDGE[0], features, registry)
 
 
 def train_ridge_pooled(features: DataFrame, run: Run, label: str = "all", seed: int = SEED) -> DataFrame:
@@ -151,12 +164,12 @@ def train_ridge_pooled(features: DataFrame, run: Run, label: str = "all", seed:
 
 def train_kernel_svr(features: DataFrame, run: Run, seed: int = SEED,
                      components: int = kernel.DEFAULT_COMPONENTS,
-                     iterations: int = kernel.DEFAULT_ITERATIONS) -> DataFrame:
+                     max_passes: int = kernel.MAX_PASSES) -> DataFrame:
     """Per-city RBF epsilon-SVR (C 100, eps 0.1, gamma = 1 / (13 * var of the standardized
-    training matrix)) on random Fourier features; returns registry rows."""
-    ensure_checkpoint_dir(run.spark)
-    complete, split = _prepared(features, seed=seed)
-    split = split.checkpoint(eager=True)
+    training matrix)) on random Fourier features; returns registry rows.
+
+    A city whose fit has not converged after ``max_passes`` is reported and not registered."""
+    split = _prepared(features, seed=seed)
     train = split.filter(F.col("split") == "train")
     scaler = fit_scaler(train, FULL_FEATURES, KEYS)
     # Variance over all entries of the standardized training matrix: each column
@@ -169,123 +182,116 @@ def train_kernel_svr(features: DataFrame, run: Run, seed: int = SEED,
     rows = apply_scaler(split, scaler, FULL_FEATURES, KEYS).join(gamma, "city")
     rows = rows.select("_id", "city", "split", *Z_FEATURES, "gamma", F.col(TARGET).alias("y")).checkpoint(eager=True)
     model = kernel.fit_epsilon_svr(rows.filter(F.col("split") == "train"), KEYS, Z_FEATURES, weights, phases,
-                                   SVR_C, SVR_EPSILON, iterations)
+                                   new_run_dir(run.spark, "kernel-fit"), SVR_C, SVR_EPSILON, max_passes)
+    model = model.where("converged").drop("converged")
     saved = model.join(scaler, "city").join(gamma, "city").withColumn("seed", F.lit(seed)) \
         .withColumn("components", F.lit(components))
-    saved.write.mode("errorifexists").partitionBy(*KEYS).parquet(run.model_dir)
+    _save_models(run, saved)
     test = (rows.filter(F.col("split") == "test").join(model, "city")
             .withColumn("phi", kernel.fourier_features(Z_FEATURES, F.col("gamma"), weights, phases)))
     scored = test.select("city", F.col("y").alias(TARGET),
                          kernel.kernel_prediction(F.col("theta"), F.col("phi"), components + 1).alias("predicted"))
     registry = _registry_frame(run, KERNEL[0], fit_metrics(scored), _split_sizes(split))
-    return _finish(run, KERNEL[0], complete, registry)
+    return _finish(run, KERNEL[0], features, registry)
 
 
 # MLlib trainers -------------------------------------------------------------------
 
-def _prepare_city_table(split: DataFrame, path: str) -> list[str]:
-    """Standardize with training statistics and write the rows partitioned by city,
-    so each per-city fit reads only its own partition. Returns the cities."""
-    train = split.filter(F.col("split") == "train")
-    scaler = fit_scaler(train, FULL_FEATURES, KEYS)
-    prepared = apply_scaler(split, scaler, FULL_FEATURES, KEYS)
-    (spread_by_key(prepared, KEYS).write.mode("errorifexists")
-     .partitionBy("city").parquet(path))
-    scaler.write.mode("errorifexists").parquet(f"{path}_scaler")
-    return [r.city for r in split.select("city").distinct().collect()]
-
-
-def _city_rows(spark: SparkSession, path: str, city: str) -> DataFrame:
-    rows = spark.read.parquet(path).filter(F.col("city") == city)
-    return VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(rows)
-
-
-def _fit_in_parallel(fit_one, cities: list[str]) -> list[dict]:
-    with ThreadPoolExecutor(max_workers=max(1, min(PARALLEL_FITS, len(cities)))) as pool:
-        return [r for r in pool.map(fit_one, cities) if r is not None]
-
-
-def _metrics_row(city: str, actual: np.ndarray, predicted: np.ndarray) -> dict:
-    err = predicted - actual
-    sse = float(np.sum(err ** 2))
-    sst = float(np.sum((actual - actual.mean()) ** 2))
-    r2 = 1.0 - sse / sst if sst > 0 else (1.0 if sse == 0 else 0.0)
-    return {"city": city, "rmse": float(np.sqrt(sse / len(actual))), "mae": float(np.mean(np.abs(err))), "r2": r2}
+def _write_city_table(split: DataFrame, path: str) -> list[Row]:
+    """Write the split rows partitioned by city, so each fit reads only its own partition.
+
+    Returns per city its key and the training rows' means and scales."""
+    scaler = fit_scaler(split.filter(F.col("split") == "train"), FULL_FEATURES, KEYS)
+    (spread_by_key(split.withColumn("model_key", model_key("city")), ["model_key"])
+     .write.mode("errorifexists").partitionBy("model_key").parquet(path))
+    return scaler.withColumn("model_key", model_key("city")).collect()
+
+
+def _standardizer(scaler: Row) -> list:
+    """Pipeline stages that turn stored feature rows into the vector a model takes."""
+    columns = ", ".join(f"(CAST(`{f}` AS DOUBLE) - {m!r}D) / {s!r}D AS `{z}`"
+                        for f, z, m, s in zip(FULL_FEATURES, Z_FEATURES, scaler["mean"], scaler["scale"]))
+    return [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+            VectorAssembler(inputCols=Z_FEATURES, outputCol="features")]
+
+
+def _fit_cities(run: Run, split: DataFrame, fit_one) -> DataFrame:
+    """Fit, save and apply one pipeline per city; returns the test rows with ``predicted``.
+
+    ``fit_one`` takes a city's training rows, ready for MLlib, and returns the stages
+    that follow standardization."""
+    spark, table, scores = run.spark, f"{run.model_dir}_prepared", f"{run.model_dir}_scored"
+    schema = split.withColumn("model_key", F.lit("")).schema
+
+    def fit_and_score(scaler: Row) -> None:
+        key = scaler["model_key"]
+        rows = spark.read.schema(schema).parquet(table).filter(F.col("model_key") == key)
+        prepare = PipelineModel(_standardizer(scaler))
+        model = PipelineModel(prepare.stages + fit_one(prepare.transform(rows.filter(F.col("split") == "train"))))
+        model.write().save(run.city_path(key))
+        (model.transform(rows.filter(F.col("split") == "test"))
+         .select("city", F.col(TARGET).cast("long").alias(TARGET), F.col("predicted").cast("double").alias("predicted"))
+         .write.mode("errorifexists").parquet(f"{scores}/model_key={key}"))
+
+    cities = _write_city_table(split, table)
+    if cities:
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_FITS, len(cities))) as pool:
+            list(pool.map(fit_and_score, cities))
+    scored = f"city string, {TARGET} long, predicted double"
+    return spark.read.schema(scored).parquet(scores) if cities else spark.createDataFrame([], scored)
+
+
+def confusion_matrices(scored: DataFrame) -> DataFrame:
+    """Per city, counts of actual (rows) against predicted classes (columns), both over the
+    sorted union of the classes seen in either."""
+    cells = scored.groupBy("city", F.col(TARGET).alias("a"), F.col("predicted").cast("long").alias("p")).count()
+    name = lambda a, p: F.concat_ws(":", a.cast("string"), p.cast("string"))
+    per_city = cells.groupBy("city").agg(
+        F.array_sort(F.array_union(F.collect_set("a"), F.collect_set("p"))).alias("classes"),
+        F.map_from_entries(F.collect_list(F.struct(name(F.col("a"), F.col("p")), "count"))).alias("cells"))
+    count = lambda a, p: F.coalesce(F.try_element_at("cells", name(a, p)), F.lit(0).cast("long"))
+    return per_city.select("city", F.transform(
+        "classes", lambda a: F.transform("classes", lambda p: count(a, p))).alias("confusion_matrix"))
 
 
 def train_forest(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame:
     """Per-city random forest (100 trees, depth 10, bootstrap, all features per split)."""
-    spark = run.spark
-    ensure_checkpoint_dir(spark)
-    complete, split = _prepared(features, seed=seed)
-    table = f"{run.model_dir}_prepared"
-    cities = _prepare_city_table(split, table)
-
-    def fit_one(city: str) -> dict:
-        rows = _city_rows(spark, table, city)
-        forest = RandomForestRegressor(
-            featuresCol="features", labelCol=TARGET, numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH,
-            featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed, maxBins=64)
-        model = forest.fit(rows.filter(F.col("split") == "train"))
-        model.write().save(run.city_path(city))
-        preds = model.transform(rows.filter(F.col("split") == "test")).select(TARGET, "prediction").toPandas()
-        return _metrics_row(city, preds[TARGET].to_numpy(float), preds["prediction"].to_numpy(float))
-
-    metrics = spark.createDataFrame(_fit_in_parallel(fit_one, cities),
-                                    "city string, rmse double, mae double, r2 double")
-    registry = _registry_frame(run, FOREST[0], metrics, _split_sizes(split))
-    return _finish(run, FOREST[0], complete, registry)
+    split = _prepared(features, seed=seed)
+
+    def fit_one(train: DataFrame) -> list:
+        return [RandomForestRegressor(
+            featuresCol="features", labelCol=TARGET, predictionCol="predicted", numTrees=FOREST_TREES,
+            maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed,
+            maxBins=64).fit(train)]
+
+    registry = _registry_frame(run, FOREST[0], fit_metrics(_fit_cities(run, split, fit_one)), _split_sizes(split))
+    return _finish(run, FOREST[0], features, registry)
 
 
 def train_logistic(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame:
     """Per-city class-weighted multinomial logistic regression (L-BFGS, C = 1, 500 iterations)."""
-    spark = run.spark
-    ensure_checkpoint_dir(spark)
-    complete, split = _prepared(features, stratified=True, seed=seed)
-    classes = split.groupBy("city").agg(F.countDistinct("aqi_class").alias("k"))
-    split = split.join(classes.filter(F.col("k") >= 2).select("city"), "city", "left_semi")
-    train_w = (split.filter(F.col("split") == "train").groupBy("city", "aqi_class")
-               .agg(F.count(F.lit(1)).alias("_nc")))
-    train_w = train_w.join(train_w.groupBy("city").agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k")),
-                           "city").select("city", "aqi_class",
-                                          (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias("weight"))
-    split = split.join(train_w, ["city", "aqi_class"], "left")
-    table = f"{run.model_dir}_prepared"
-    cities = _prepare_city_table(split, table)
-
-    def fit_one(city: str) -> dict:
-        rows = _city_rows(spark, table, city)
-        train = rows.filter(F.col("split") == "train")
-        labels = sorted(r.aqi_class for r in train.select("aqi_class").distinct().collect())
-        index = {c: i for i, c in enumerate(labels)}
-        mapping = F.create_map(*[x for c, i in index.items() for x in (F.lit(c), F.lit(float(i)))])
-        train = train.withColumn("label", mapping[F.col("aqi_class")])
-        n_train = train.count()
-        lr = LogisticRegression(
+    split = _prepared(features, stratified=True, seed=seed)
+    counts = split.filter(F.col("split") == "train").groupBy("city", "aqi_class").agg(F.count(F.lit(1)).alias("_nc"))
+    totals = counts.groupBy("city").agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k")).where("_k >= 2")
+    weights = counts.join(totals, "city").select(
+        "city", "aqi_class", (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias("weight"))
+    split = split.join(totals.select("city"), "city", "left_semi").join(weights, ["city", "aqi_class"], "left")
+
+    def fit_one(train: DataFrame) -> list:
+        classes = train.groupBy("aqi_class").count().orderBy("aqi_class").collect()
+        labels = F.array(*[F.lit(r["aqi_class"]) for r in classes])
+        train = train.withColumn("label", (F.array_position(labels, F.col("aqi_class")) - 1).cast("double"))
+        model = LogisticRegression(
             featuresCol="features", labelCol="label", weightCol="weight", maxIter=LOGISTIC_MAX_ITER,
-            regParam=1.0 / (LOGISTIC_C * n_train), elasticNetParam=0.0, standardization=False,
-            family="binomial" if len(labels) == 2 else "multinomial", tol=1e-8)
-        model = lr.fit(train)
-        model.write().save(run.city_path(city))
-        preds = (model.transform(rows.filter(F.col("split") == "test"))
-                 .select("aqi_class", "prediction").toPandas())
-        actual = preds["aqi_class"].to_numpy(int)
-        predicted = np.array([labels[int(i)] for i in preds["prediction"]], dtype=int)
-        row = _metrics_row(city, actual.astype(float), predicted.astype(float))
-        seen = sorted(set(actual.tolist()) | set(predicted.tolist()))
-        pos = {c: i for i, c in enumerate(seen)}
-        matrix = [[0] * len(seen) for _ in seen]
-        for a, p in zip(actual, predicted):
-            matrix[pos[a]][pos[p]] += 1
-        row["confusion_matrix"] = matrix
-        return row
-
-    results = _fit_in_parallel(fit_one, cities)
-    metrics = spark.createDataFrame(
-        results, "city string, rmse double, mae double, r2 double, confusion_matrix array<array<bigint>>")
-    registry = _registry_frame(run, LOGISTIC[0], metrics.drop("confusion_matrix"), _split_sizes(split),
-                               metrics.select("city", "confusion_matrix"))
-    return _finish(run, LOGISTIC[0], complete, registry)
+            regParam=1.0 / (LOGISTIC_C * sum(r["count"] for r in classes)), elasticNetParam=0.0,
+            standardization=False, family="multinomial", tol=1e-8).fit(train)
+        numbers = ", ".join(f"{int(r['aqi_class'])}L" for r in classes)
+        return [model, SQLTransformer(
+            statement=f"SELECT *, element_at(array({numbers}), CAST(prediction AS INT) + 1) AS predicted FROM __THIS__")]
+
+    scored = _fit_cities(run, split, fit_one).checkpoint(eager=True)
+    registry = _registry_frame(run, LOGISTIC[0], fit_metrics(scored), _split_sizes(split), confusion_matrices(scored))
+    return _finish(run, LOGISTIC[0], features, registry)
 
 
 # Queries -------------------------------------------------------------------------

@@ -2,10 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from airshed.models import kernel
 from airshed.plans import registry, training
 from airshed.schemas import FULL_FEATURES
 from tests.fixtures import feature_table
@@ -63,12 +63,15 @@ def test_logistic_reaches_the_weighted_optimum(spark, tmp_path):
     r = _laws(registry.train_logistic(feats, run).collect(), 400)
     cm = np.array(r.metrics.confusion_matrix)
     assert cm.sum() == r.n_test_samples and cm.shape == (5, 5)
-    model = LogisticRegressionModel.load(r.model_path)
-    prepared = spark.read.parquet(f"{run.model_dir}_prepared").filter(F.col("split") == "train").toPandas()
-    x = prepared[[f"z_{f}" for f in FULL_FEATURES]].to_numpy(float)
-    labels = sorted(prepared["aqi_class"].unique())
-    y = np.eye(len(labels))[[labels.index(c) for c in prepared["aqi_class"]]]
-    w = prepared["weight"].to_numpy(float)
+    pipeline = PipelineModel.load(r.model_path)
+    model = pipeline.stages[2]
+    split = training.stratified_split(training.complete_training_rows(feats)).toPandas()
+    prepared = split[split.split == "train"]
+    x = prepared[FULL_FEATURES].to_numpy(float)
+    x = (x - x.mean(0)) / np.where(x.std(0) == 0, 1, x.std(0))
+    labels, codes, counts = np.unique(prepared["aqi_class"], return_inverse=True, return_counts=True)
+    y = np.eye(len(labels))[codes]
+    w = (len(codes) / (len(labels) * counts))[codes]
     coef = model.coefficientMatrix.toArray()
     logits = x @ coef.T + model.interceptVector.toArray()
     p = np.exp(logits - logits.max(1, keepdims=True))
@@ -77,17 +80,88 @@ def test_logistic_reaches_the_weighted_optimum(spark, tmp_path):
     assert np.abs(grad).max() < 1e-3 * max(1.0, np.abs(coef).max())
 
 
-def test_forest_and_kernel_beat_the_mean_and_reload(spark, tmp_path):
+def _rmse(rows) -> float:
+    pdf = rows.select("aqi", "predicted").toPandas()
+    return float(np.sqrt(np.mean((pdf["predicted"] - pdf["aqi"]) ** 2)))
+
+
+def _test_rows(feats, stratified=False):
+    complete = training.complete_training_rows(feats)
+    split = training.stratified_split(complete) if stratified else training.holdout_split(complete)
+    return split.filter(F.col("split") == "test")
+
+
+def test_forest_and_kernel_beat_the_mean(spark, tmp_path):
     feats = feature_table(spark, "nonlinear", seed=5)
-    run = _run(spark, tmp_path, "random_forest")
-    forest = _laws(registry.train_forest(feats, run).collect(), 400)
+    forest = _laws(registry.train_forest(feats, _run(spark, tmp_path, "random_forest")).collect(), 400)
     assert forest.metrics.r2 > 0.3
-    model = RandomForestRegressionModel.load(forest.model_path)
-    test = (spark.read.parquet(f"{run.model_dir}_prepared").filter(F.col("split") == "test"))
-    from pyspark.ml.feature import VectorAssembler
-    test = VectorAssembler(inputCols=[f"z_{f}" for f in FULL_FEATURES], outputCol="features").transform(test)
-    preds = model.transform(test).select("aqi", "prediction").toPandas()
-    rmse = float(np.sqrt(np.mean((preds["prediction"] - preds["aqi"]) ** 2)))
-    assert rmse == pytest.approx(forest.metrics.rmse)
+    assert _rmse(PipelineModel.load(forest.model_path).transform(_test_rows(feats))) == pytest.approx(forest.metrics.rmse)
     svr = _laws(registry.train_kernel_svr(feats, _run(spark, tmp_path, "svr")).collect(), 400)
     assert svr.metrics.r2 > 0.3
+
+
+def test_two_classes_reload_from_a_city_name_with_special_characters(spark, tmp_path):
+    city = "St. John's / Süd"
+    feats = feature_table(spark, "classes", seed=6, city=city).withColumn("aqi", F.when(F.col("aqi") > 3, 5).otherwise(2).cast("long"))
+    r = _laws(registry.train_logistic(feats, _run(spark, tmp_path, "logistic_multiclass")).collect(), 400)
+    scored = PipelineModel.load(r.model_path).transform(_test_rows(feats, stratified=True))
+    assert _rmse(scored) == pytest.approx(r.metrics.rmse)
+    pairs = scored.groupBy("aqi", "predicted").count().collect()
+    matrix = [[sum(p["count"] for p in pairs if (p.aqi, p.predicted) == (a, b)) for b in (2, 5)] for a in (2, 5)]
+    assert r.metrics.confusion_matrix == matrix
+
+
+def test_saved_ridge_and_kernel_models_hold_their_scaler(spark, tmp_path):
+    feats = feature_table(spark, "linear", n=100, seed=7, city="L'Île/Ost").unionByName(
+        feature_table(spark, "linear", n=60, seed=8, city="empty").withColumn("humidity", F.lit(None).cast("double")))
+    test = _test_rows(feats).toPandas()
+    for train, prefix in ((registry.train_ridge, "ridge"), (registry.train_kernel_svr, "svr")):
+        run = _run(spark, tmp_path, prefix)
+        rows = train(feats, run).collect()
+        assert [r.city for r in rows] == ["L'Île/Ost"]
+        m = spark.read.parquet(rows[0].model_path).first()
+        z = (test[FULL_FEATURES].to_numpy(float) - np.array(m["mean"])) / np.array(m["scale"])
+        if prefix == "ridge":
+            predicted = m["intercept"] + z @ np.array(m["coef"])
+        else:
+            phi = kernel.project(z, np.full(len(z), m["gamma"]), *kernel.fourier_basis(z.shape[1], m["components"], m["seed"]))
+            predicted = phi @ np.array(m["theta"])[:-1] + m["theta"][-1]
+        assert np.sqrt(np.mean((predicted - test["aqi"]) ** 2)) == pytest.approx(rows[0].metrics.rmse)
+        errors = spark.read.json(run.errors_path).where(F.col("trained_at") == run.trained_at).collect()
+        assert [e.city for e in errors] == ["empty"]  # it has rows, but none is complete
+
+
+def _objective(x, y, theta, c=100.0, eps=0.1):
+    return 0.5 * np.sum(theta[:-1] ** 2) + c * np.maximum(0, np.abs(y - x @ theta) - eps).sum()
+
+
+def _long_reference_fit(x, y, c=100.0, eps=0.1, passes=3000):
+    """Majorize-minimize: a weighted ridge fit per pass, each of which lowers the objective."""
+    theta, penalty = np.zeros(x.shape[1]), np.eye(x.shape[1])
+    penalty[-1, -1] = 0
+    for _ in range(passes):
+        u = y - x @ theta
+        up, down = (c / 4 / np.maximum(np.abs(v), 1e-6) for v in (u - eps, u + eps))
+        target = y - eps * (up - down) / (up + down)
+        theta = np.linalg.solve(2 * (x * (up + down)[:, None]).T @ x + penalty, 2 * x.T @ ((up + down) * target))
+    return theta
+
+
+def test_kernel_fit_reaches_the_minimum_for_many_keys_of_one_partition(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    weights, phases = kernel.fourier_basis(2, 16, 1)
+    rows = [(f"k{k}", float(a), float(b), 0.5, float(np.round(2 * np.sin(a) + k % 3 * b)))
+            for k in range(12) for a, b in rng.normal(size=(40, 2))]
+    rows += [("flat", float(a), 0.0, 0.5, 3.0) for a in rng.normal(size=20)]
+    train = spark.createDataFrame(rows, "key string, a double, b double, gamma double, y double").coalesce(1)
+    fitted = kernel.fit_epsilon_svr(train, ["key"], ["a", "b"], weights, phases, str(tmp_path / "fit"), keys_per_block=5)
+    models = {r.key: r for r in fitted.collect()}
+    assert len(models) == 13 and all(m.converged for m in models.values())
+    pdf = train.toPandas()
+    for key, part in pdf.groupby("key"):
+        phi = kernel.project(part[["a", "b"]].to_numpy(), part["gamma"].to_numpy(), weights, phases)
+        x, y = np.hstack([phi, np.ones((len(part), 1))]), part["y"].to_numpy()
+        best = _objective(x, y, _long_reference_fit(x, y))
+        assert _objective(x, y, np.array(models[key].theta)) <= best + 2e-3 * max(1.0, best)
+    stopped = kernel.fit_epsilon_svr(train, ["key"], ["a", "b"], weights, phases, str(tmp_path / "short"), max_passes=2)
+    assert not any(r.converged for r in stopped.collect())
