@@ -89,9 +89,15 @@ def decode_weather_history_query(spark: SparkSession, data_dir: str) -> DataFram
     return pl.decode_weather_history(_payloads(spark, data_dir))
 
 
+def quarantine(payloads: DataFrame, path: str) -> DataFrame:
+    """Write the rejected payloads and their reasons to the new table ``path``; return them as written."""
+    pl.rejected(pl.decode_payloads(payloads)).write.mode("errorifexists").parquet(path)
+    return payloads.sparkSession.read.parquet(path)
+
+
 def payload_rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine: every payload the decoders reject, with the first reason that applies."""
-    return pl.rejected(pl.decode_payloads(_payloads(spark, data_dir)))
+    """Write every payload the decoders reject, with the first reason that applies, to a quarantine table."""
+    return quarantine(_payloads(spark, data_dir), f"{new_run_dir(spark, 'rejects')}/quarantine")
 
 
 def decode_all_payloads_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +154,7 @@ def backfill(payloads: DataFrame, features_path: str, quarantine_path: str,
     pl.rejected(verdicts).write.mode("append").parquet(quarantine_path)
     rows = backfill_rows(verdicts, as_of, days, rows_per_bucket).checkpoint(eager=True)
     verdicts.unpersist()
-    append_features(record_ids(rows, ["payload_id", "pos"]), features_path)
+    append_features(record_ids(rows), features_path)
     return rows
 
 
@@ -203,7 +209,7 @@ def live_ingest(payloads: DataFrame, features_path: str,
     polls = _current_polls(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     rows = _live_from_polls(polls, rows_per_bucket).checkpoint(eager=True)
     polls.unpersist()
-    append_features(record_ids(rows, ["payload_id"]), features_path)
+    append_features(record_ids(rows), features_path)
     return rows
 
 
@@ -222,11 +228,11 @@ def late_cities(pollution: DataFrame, weather: DataFrame, cutoff: dt.datetime) -
             .unionByName(weather.filter(late).select("city")).distinct())
 
 
-def rebuild_late_cities(spark: SparkSession, pollution: DataFrame, weather: DataFrame,
-                        features_path: str | None, cutoff: dt.datetime = DEFAULT_CUTOFF,
+def rebuild_late_cities(spark: SparkSession, pollution: DataFrame, weather: DataFrame, stored: DataFrame,
+                        new_path: str, cutoff: dt.datetime = DEFAULT_CUTOFF,
                         rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Rebuild the features of cities with late readings over all their readings and,
-    when ``features_path`` is given, replace those cities' stored rows with them."""
+    """Rebuild the features of cities with late readings over all their readings, write to
+    ``new_path`` the ``stored`` feature table with them in place of those cities' rows, and return them."""
     ensure_checkpoint_dir(spark)
     affected = bounded_broadcast(late_cities(pollution, weather, cutoff))
     pol = pollution.join(affected, "city", "left_semi").select(
@@ -234,28 +240,24 @@ def rebuild_late_cities(spark: SparkSession, pollution: DataFrame, weather: Data
     wx = weather.join(affected, "city", "left_semi").select(
         "reading_id", "city", "timestamp", "temperature", "humidity")
     rows = feat.build_features(pol, wx, rows_per_bucket=rows_per_bucket).checkpoint(eager=True)
-    if features_path:
-        replace_cities(spark, features_path, record_ids(rows, ["reading_id"]), affected)
+    replace_cities(stored, record_ids(rows), affected, new_path)
     return rows
 
 
 def late_readings_rebuild_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild cities with late readings and swap their rows in a copy of the feature table."""
-    run = new_run_dir(spark, "late-rebuild")
-    table = f"{run}/aqi_features"
-    append_features(read_table(spark, data_dir, "aqi_features"), table)
-    return rebuild_late_cities(spark, read_table(spark, data_dir, "air_readings"),
-                               feat.weather_series(spark, data_dir), table)
+    """Rebuild cities with late readings and write the feature table that holds their new rows."""
+    return rebuild_late_cities(spark, read_table(spark, data_dir, "air_readings"), feat.weather_series(spark, data_dir),
+                               read_table(spark, data_dir, "aqi_features"),
+                               f"{new_run_dir(spark, 'late-rebuild')}/aqi_features")
 
 
 # Local time ----------------------------------------------------------------------
 
 def with_local_time(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Reading times converted from UTC to the wall-clock time of the city's zone."""
-    # The city list is a fixed-size reference table, so broadcasting it is safe.
-    zones = cities.select("city", "timezone")
+    zones = cities.select("city", "timezone").dropDuplicates(["city"])
     local = F.col("local_timestamp")
-    return (readings.join(F.broadcast(zones), "city", "left")
+    return (readings.join(bounded_broadcast(zones), "city", "left")
             .withColumn("local_timestamp", utc_to_local(F.col("timestamp"), F.col("timezone")))
             .withColumns({"local_date": F.to_date(local), "local_hour": F.hour(local),
                           "local_day_of_week": day_of_week(local)}))

@@ -40,6 +40,7 @@ from airshed.plans.training import (
 )
 from airshed.schemas import FULL_FEATURES, REGISTRY, TARGET
 from airshed.session import ensure_checkpoint_dir, new_run_dir, store_root
+from airshed.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -294,6 +295,14 @@ def train_logistic(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame
     return _finish(run, LOGISTIC[0], features, registry)
 
 
+# Serving --------------------------------------------------------------------------
+
+def latest_models(registered: DataFrame) -> DataFrame:
+    """Per city and model name, the row trained last; of equal times the one registered last."""
+    newest = F.max_by(F.struct(*registered.columns), F.struct("trained_at", "registry_id"))
+    return registered.groupBy("city", "model_name").agg(newest.alias("_newest")).select("_newest.*")
+
+
 # Queries -------------------------------------------------------------------------
 
 def train_ridge_registry_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,3 +328,10 @@ def train_forest_registry_query(spark: SparkSession, data_dir: str) -> DataFrame
 def train_logistic_registry_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial logistic trainer over the stored features."""
     return train_logistic(stored_features(spark, data_dir), Run(spark, LOGISTIC[1]))
+
+
+def registry_latest_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current model of every city and kind as a table for serving jobs; return it."""
+    path = f"{new_run_dir(spark, 'serving')}/current_models"
+    latest_models(read_table(spark, data_dir, "model_registry")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

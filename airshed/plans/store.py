@@ -1,13 +1,14 @@
 """The feature table: an append-only, date-partitioned Parquet table.
 
-Appends add files; replacing the rows of some cities rewrites only the date
-partitions that hold them (dynamic partition overwrite), from a staged copy
-so the table is never read and overwritten by the same job.
+Appends add files. Replacing the rows of some cities writes a new version of the
+table to a folder of its own, so readers keep a whole table until they switch and
+nothing stored is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,22 +27,26 @@ STORE_COLUMNS = ["_id", *FEATURE_COLUMNS]
 def _new_key_rows_sql() -> str:
     return (
         "-- Freshly built feature rows for (city, timestamp) pairs the stored table lacks,\n"
-        "-- one per pair: the smallest reading_id.\n"
+        "-- one per pair: the smallest reading_id, of its copies the smallest trends.\n"
         f"SELECT * FROM ({read_sql('feature_rows')}) b\n"
         "WHERE NOT EXISTS (SELECT 1 FROM aqi_features f WHERE f.city = b.city AND f.timestamp = b.timestamp)\n"
-        "QUALIFY row_number() OVER (PARTITION BY city, timestamp ORDER BY reading_id) = 1\n")
+        "QUALIFY row_number() OVER (PARTITION BY city, timestamp\n"
+        "  ORDER BY reading_id, aqi_change, aqi_3h_avg, aqi_12h_avg) = 1\n")
 
 
 NEW_KEY_ROWS_SQL = _new_key_rows_sql()
 
 
-def record_ids(df: DataFrame, key_cols: list[str], written_at: dt.datetime | None = None) -> DataFrame:
-    """Add ``_id``: 8 hex digits of the write time (epoch seconds) then 16 hex digits
-    hashed from the row's source key, so ids sort by write time."""
+def record_ids(df: DataFrame, written_at: dt.datetime | None = None) -> DataFrame:
+    """Add ``_id``: 8 hex digits of the write time (epoch seconds), so ids sort by it, then 16
+    hex digits that no other row of this write has, copies of a reading included.
+
+    ``df`` must be written or checkpointed rows: a task that runs again then gives the same ids.
+    """
     written_at = written_at or dt.datetime.now(dt.timezone.utc)
-    prefix = f"{int(written_at.timestamp()):08x}"
-    digest = F.lower(F.lpad(F.hex(F.xxhash64(*[F.col(c) for c in key_cols])), 16, "0"))
-    return df.withColumn("_id", F.concat(F.lit(prefix), digest))
+    number = F.monotonically_increasing_id().bitwiseXOR(F.lit(secrets.randbits(63)))
+    return df.withColumn("_id", F.concat(F.lit(f"{int(written_at.timestamp()):08x}"),
+                                         F.lower(F.lpad(F.hex(number), 16, "0"))))
 
 
 def append_features(df: DataFrame, path: str) -> None:
@@ -64,18 +69,11 @@ def read_features(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     return clean_doubles(df)
 
 
-def replace_cities(spark: SparkSession, path: str, rows: DataFrame, affected: DataFrame) -> None:
-    """Make the table at ``path`` hold ``rows`` in place of every row of the ``affected``
-    cities (one ``city`` column); other cities' rows stay as they are."""
-    current = read_features(spark, path).withColumn("date", F.to_date("timestamp"))
-    new_rows = rows.select(*STORE_COLUMNS).withColumn("date", F.to_date("timestamp"))
-    affected = bounded_broadcast(affected.select("city").distinct())
-    touched = bounded_broadcast(current.join(affected, "city", "left_semi").select("date")
-                                .unionByName(new_rows.select("date")).distinct())
-    kept = (current.join(touched, "date", "left_semi").join(affected, "city", "left_anti"))
-    staged = spread_by_key(kept.unionByName(new_rows).checkpoint(eager=True), ["date"])
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+def replace_cities(stored: DataFrame, rows: DataFrame, affected: DataFrame, new_path: str) -> None:
+    """Write to ``new_path`` a version of the ``stored`` table that holds ``rows`` in place of every
+    row of the ``affected`` cities (one ``city`` column); other cities' rows stay as they are."""
+    kept = stored.join(bounded_broadcast(affected.select("city").distinct()), "city", "left_anti")
+    append_features(kept.select(*STORE_COLUMNS).unionByName(rows.select(*STORE_COLUMNS)), new_path)
 
 
 # Store maintenance --------------------------------------------------------------
@@ -96,9 +94,11 @@ def latest_per_key(raw: DataFrame) -> DataFrame:
 
 
 def rows_for_new_keys(new_rows: DataFrame, stored: DataFrame, order_col: str = "reading_id") -> DataFrame:
-    """Fresh rows whose (city, timestamp) the store lacks, one per pair: the smallest ``order_col``."""
+    """Fresh rows whose (city, timestamp) the store lacks, one per pair: the smallest
+    ``order_col``, and of its copies the one with the smallest trends, whatever the partitioning."""
     fresh = new_rows.join(stored.select("city", "timestamp"), ["city", "timestamp"], "left_anti")
-    w = Window.partitionBy("city", "timestamp").orderBy(F.col(order_col).asc())
+    w = Window.partitionBy("city", "timestamp").orderBy(
+        order_col, "aqi_change", "aqi_3h_avg", "aqi_12h_avg")
     picked = fresh.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
     return picked.select(*new_rows.columns)
 
@@ -109,7 +109,7 @@ def merge_new_keys(new_rows: DataFrame, stored: DataFrame, write_path: str,
     ``stored`` lacks (one per pair); return them. A rerun over the grown table adds nothing."""
     ensure_checkpoint_dir(new_rows.sparkSession)
     rows = rows_for_new_keys(new_rows, stored, order_col).checkpoint(eager=True)
-    append_features(record_ids(rows, [order_col]), write_path)
+    append_features(record_ids(rows), write_path)
     return rows
 
 

@@ -99,7 +99,11 @@ REGISTRY = T.StructType([
     T.StructField("model_path", T.StringType()),
 ])
 
+# The registry as stored: rows numbered as they were appended.
+MODEL_REGISTRY = T.StructType([T.StructField("registry_id", T.LongType()), *REGISTRY.fields])
+
 TABLES = {
+    "model_registry": MODEL_REGISTRY,
     "cities": CITIES,
     "payloads": PAYLOADS,
     "air_readings": AIR_READINGS,

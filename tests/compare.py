@@ -6,9 +6,10 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ["cities", "payloads", "air_readings", "weather_readings", "aqi_features"]
+TABLES = ["cities", "payloads", "air_readings", "weather_readings", "aqi_features", "model_registry"]
 
 
 def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
@@ -18,7 +19,21 @@ def duckdb_rows(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _plain(value):
+    """Structs as dicts and arrays as lists, at any depth."""
+    if hasattr(value, "asDict"):
+        value = value.asDict()
+    if isinstance(value, dict):
+        return {k: _plain(v) for k, v in value.items()}
+    if isinstance(value, (list, np.ndarray)):
+        return [_plain(v) for v in value]
+    value = value.item() if hasattr(value, "item") else value
+    return None if isinstance(value, float) and math.isnan(value) else value
+
+
 def _canon(value, digits: int):
+    if isinstance(value, (dict, list, tuple, np.ndarray)):
+        return (2, str(_plain(value)))
     if value is None:
         return (0, "")
     if isinstance(value, float):

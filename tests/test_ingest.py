@@ -86,20 +86,36 @@ def test_landing_report_law(spark, odd_dir, tmp_path):
 
 def test_late_rebuild_replaces_only_affected_cities(spark, odd_dir, tmp_path):
     from airshed.plans import features as feat
-    from airshed.plans.store import append_features, read_features
-    table = str(tmp_path / "aqi_features")
-    base = read_table(spark, odd_dir, "aqi_features")
-    append_features(base, table)
+    from airshed.plans.store import read_features
     pollution = read_table(spark, odd_dir, "air_readings")
     weather = feat.weather_series(spark, odd_dir)
-    rows = ingest.rebuild_late_cities(spark, pollution, weather, table)
-    expected = duckdb_rows(ingest.LATE_CITY_FEATURES_SQL, odd_dir)
-    assert_same_rows(rows, expected)
-    affected = {r.city for r in ingest.late_cities(pollution, weather, ingest.DEFAULT_CUTOFF).collect()}
+    affected = [r.city for r in ingest.late_cities(pollution, weather, ingest.DEFAULT_CUTOFF).collect()]
+    base = read_table(spark, odd_dir, "aqi_features")
+    # A row on a date that no rebuilt and no other row has must go as well.
+    lone = base.limit(1).withColumns({"city": F.lit(affected[0]), "timestamp": F.lit("1999-01-01").cast("timestamp_ntz")})
+    table = str(tmp_path / "aqi_features")
+    rows = ingest.rebuild_late_cities(spark, pollution, weather, base.unionByName(lone), table)
+    assert_same_rows(rows, duckdb_rows(ingest.LATE_CITY_FEATURES_SQL, odd_dir))
     after = read_features(spark, table)
-    kept = after.filter(~F.col("city").isin(*affected))
-    assert kept.exceptAll(base.filter(~F.col("city").isin(*affected))).count() == 0
-    assert after.filter(F.col("city").isin(*affected)).count() == rows.count()
+    kept, others = (df.filter(~F.col("city").isin(*affected)).drop("humidity") for df in (after, base))
+    assert kept.exceptAll(others).count() == 0 and kept.count() == others.count()
+    rebuilt = after.filter(F.col("city").isin(*affected))
+    assert rebuilt.count() == rows.count() == rebuilt.select("_id").distinct().count()
+
+
+def test_jobs_write_what_they_return(spark, odd_dir, tmp_path):
+    from airshed.plans.store import read_features
+    payloads = read_table(spark, odd_dir, "payloads")
+    rejects = ingest.quarantine(payloads, str(tmp_path / "rejects"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rejects")), duckdb_rows(read_sql("rejected_payloads"), odd_dir))
+    history = ingest.backfill(payloads, str(tmp_path / "history"), str(tmp_path / "quarantine"))
+    live = ingest.live_ingest(payloads, str(tmp_path / "live"))
+    for rows, name in ((history, "history"), (live, "live")):
+        stored = read_features(spark, str(tmp_path / name))
+        assert_same_rows(stored.select(*FEATURE_COLUMNS), rows.select(*FEATURE_COLUMNS).toPandas())
+        assert stored.select("_id").distinct().count() == rows.count() > 0
+    of_history = rejects.filter(F.col("kind").isin("pollution_history", "weather_history"))
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == of_history.count()
 
 
 def test_merge_new_keys_is_idempotent(spark, odd_dir, tmp_path):
