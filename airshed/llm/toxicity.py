@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,15 +41,25 @@ def parts_of(word: str) -> list[tuple[int, str]]:
     return [(0, word)] + [(i + 1, word[end]) for i, end in enumerate(_ENDS) if len(word) > len(word[end])]
 
 
-def count_evidence(texts: list[list[str]], toxic: np.ndarray, smoothing: float = 2.0) -> dict[tuple[int, str], float]:
-    """Smoothed log-odds that a document with a part of a word is toxic, for parts in 3 documents or more."""
-    counts = (Counter(), Counter())
+def count_parts(texts: list[list[str]], toxic: np.ndarray) -> tuple[Counter, Counter]:
+    """How many clean and how many toxic documents hold each part of a word."""
+    counts, parts = (Counter(), Counter()), {}
     for words, label in zip(texts, toxic):
-        counts[int(label)].update({part for word in set(words) for part in parts_of(word)})
-    sizes = [max(1, int((toxic == label).sum())) for label in (0, 1)]
-    share = sizes[0] / sizes[1]
-    return {part: math.log((counts[1][part] * share + smoothing) / (counts[0][part] + smoothing)) / 3
-            for part in counts[0].keys() | counts[1].keys() if counts[0][part] + counts[1][part] >= 3}
+        own = set(words)
+        for word in own:
+            if word not in parts:
+                parts[word] = parts_of(word)
+        counts[int(label)].update(set(chain.from_iterable(map(parts.__getitem__, own))))
+    return counts
+
+
+def weigh_evidence(clean: Counter, toxic: Counter, share: float, smoothing: float = 2.0) -> dict[tuple[int, str], float]:
+    """Smoothed log-odds that a document with a part of a word is toxic, for parts in 3 documents or more.
+
+    ``share`` is the number of clean documents for each toxic one.
+    """
+    return {part: math.log((toxic[part] * share + smoothing) / (clean[part] + smoothing)) / 3
+            for part in clean.keys() | toxic.keys() if clean[part] + toxic[part] >= 3}
 
 
 def word_inputs(word: str, evidence: dict[tuple[int, str], float]) -> list[float]:
@@ -180,13 +191,22 @@ def fit_model(texts: list[str | None], toxic: np.ndarray, steps: int = 500) -> M
         half[np.flatnonzero(toxic == label)[::2]] = True
     rows, labels = [], []
     rng = np.random.default_rng(1)
-    for own in (half, ~half):
-        others = np.flatnonzero(~own)
-        evidence = count_evidence([words[i] for i in others], toxic[others])
-        for i in np.flatnonzero(own):
+    counts = {side: count_parts([words[i] for i in np.flatnonzero(half == side)], toxic[half == side])
+              for side in (True, False)}
+
+    def share(labels: np.ndarray) -> float:
+        return max(1, int((labels == 0).sum())) / max(1, int((labels == 1).sum()))
+
+    for side in (True, False):
+        evidence = weigh_evidence(*counts[not side], share(toxic[half != side]))
+        known: dict[str, list[float]] = {}
+        for i in np.flatnonzero(half == side):
             if not words[i]:
                 continue
-            inputs = np.array([word_inputs(word, evidence) for word in words[i]] + [[0.0] * INPUTS])
+            for word in words[i]:
+                if word not in known:
+                    known[word] = word_inputs(word, evidence)
+            inputs = np.array([known[word] for word in words[i]] + [[0.0] * INPUTS])
             windows = window_rows(len(words[i]))
             strongest = int(np.sort(inputs.max(axis=1)[windows], axis=1)[:, -3:].sum(axis=1).argmax())
             chosen = {strongest} if toxic[i] else {strongest, int(rng.integers(len(windows)))}
@@ -196,7 +216,8 @@ def fit_model(texts: list[str | None], toxic: np.ndarray, steps: int = 500) -> M
     network = Network.fresh()
     if rows:
         network.fit(np.stack([r[0] for r in rows], axis=1), np.stack([r[1] for r in rows], axis=1), np.array(labels), steps)
-    return Model(count_evidence(words, toxic), network)
+    whole = (counts[True][label] + counts[False][label] for label in (0, 1))
+    return Model(weigh_evidence(*whole, share(toxic)), network)
 
 
 class Scorer:
