@@ -2,9 +2,10 @@
 
 A window partitioned only by the series key (``city``) sorts each series in
 one task, so a megacity holding a third of all rows would pin one executor.
-These operators partition by ``(key, time bucket)`` instead. The bucket
-width is chosen per key so that a bucket holds about ``rows_per_bucket``
-rows; quiet cities get one bucket, a busy city gets many. Rows near bucket
+These operators partition by ``(key, time bucket)`` instead. Buckets are cut
+by row count, not by duration, so that each holds about ``rows_per_bucket``
+rows however unevenly they are spread in time; quiet cities get one bucket, a
+busy city gets many. Rows near bucket
 edges are carried across buckets so the results are exactly those of an
 unbucketed window:
 
@@ -24,24 +25,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import epoch_seconds
+from airshed.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 
 # Rows per (key, bucket) partition before a key is split in time.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
-# Largest derived table (rows) broadcast to every executor.
+# Rows are counted in slices of this many seconds before they are grouped into buckets.
+SLICE_SECONDS = 60
+
+# Largest derived table broadcast to every executor, in rows and in bytes of its text form.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 256 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Materialise a small derived table and broadcast it only if its size is proven small.
 
-    The table is persisted (memory, spilling to disk) and counted; above
-    ``max_rows`` it is returned unhinted and joins fall back to a shuffle.
+    The table is persisted (memory, spilling to disk) and measured. Above
+    ``max_rows`` or ``max_bytes`` it is released and returned unhinted, and joins
+    fall back to a shuffle.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    size = cached.agg(F.count(F.lit(1)).alias("rows"),
+                      F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -52,33 +65,32 @@ def assign_buckets(frames: list[DataFrame], keys: list[str], ts: str,
                    rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> tuple[list[DataFrame], bool]:
     """Add a ``_bucket`` column to each frame, using one time grid per key for all frames.
 
-    Returns the frames and whether any key was split into several buckets.
-    The per-key statistics (row count and time span) come from a cheap
-    column-pruned aggregate; when every key fits in one bucket the frames get a
-    constant bucket and no join is added. ``rows_per_bucket=None`` never splits.
+    Returns the frames and whether any key was split into several buckets. A key
+    of up to ``rows_per_bucket`` rows stays whole; if all do, no join is added.
+    The rows of a larger key are counted per minute, and a new bucket starts
+    whenever their running total passes a multiple of ``rows_per_bucket``, so a
+    bucket exceeds it by less than one minute's rows. ``rows_per_bucket=None``
+    never splits.
     """
+    whole = [f.withColumn(BUCKET, F.lit(0).cast("long")) for f in frames]
     if rows_per_bucket is None:
-        return [f.withColumn(BUCKET, F.lit(0).cast("long")) for f in frames], False
-    secs = [f.select(*keys, epoch_seconds(F.col(ts)).alias("_s")) for f in frames]
-    stats = (_union_all(secs).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("_s").alias("_origin"), F.max("_s").alias("_last")))
-    n_buckets = F.ceil(F.col("_n") / F.lit(float(rows_per_bucket)))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_last") - F.col("_origin") + 1) / n_buckets)).cast("long")
-    stats = stats.select(*keys, "_origin", width.alias("_width"), n_buckets.alias("_nb"))
-    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-    summary = stats.agg(F.count(F.lit(1)).alias("rows"), F.max("_nb").alias("nb")).first()
-    if summary is None or (summary["nb"] or 1) <= 1:
-        stats.unpersist()
-        return [f.withColumn(BUCKET, F.lit(0).cast("long")) for f in frames], False
-    lookup = stats.drop("_nb")
-    lookup = F.broadcast(lookup) if summary["rows"] <= MAX_BROADCAST_ROWS else lookup
-    out = []
-    for f in frames:
-        joined = f.join(lookup, on=keys, how="left")
-        bucket = F.floor((epoch_seconds(F.col(ts)) - F.col("_origin")) / F.col("_width")).cast("long")
-        out.append(joined.withColumn(BUCKET, F.coalesce(bucket, F.lit(0).cast("long")))
-                   .drop("_origin", "_width"))
-    return out, True
+        return whole, False
+    time_slice = F.floor(epoch_seconds(F.col(ts)) / SLICE_SECONDS)
+    times = _union_all([f.select(*keys, time_slice.alias("_slice")) for f in frames])
+    large = times.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket)
+    if large.isEmpty():
+        return whole, False
+    ensure_checkpoint_dir(times.sparkSession)
+    per_key = Window.partitionBy(*keys)
+    earlier = F.sum("_n").over(per_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
+    lookup = (times.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumns({"_all": F.sum("_n").over(per_key), "_earlier": earlier})
+              .where(F.col("_all") > rows_per_bucket)
+              .select(*keys, "_slice", F.floor(F.col("_earlier") / rows_per_bucket).alias(BUCKET)).checkpoint())
+    lookup = F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return [f.withColumn("_slice", time_slice).join(lookup, [*keys, "_slice"], "left")
+            .withColumn(BUCKET, F.coalesce(BUCKET, F.lit(0).cast("long"))).select(*f.columns, BUCKET)
+            for f in frames], True
 
 
 def nearest_asof(left: DataFrame, right: DataFrame, keys: list[str], ts: str,

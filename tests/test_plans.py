@@ -35,3 +35,27 @@ def test_broadcast_only_within_its_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "BroadcastHashJoin" in within
     assert "BroadcastHashJoin" not in beyond
+
+
+def test_buckets_hold_even_row_counts_despite_one_misdated_row(spark):
+    from pyspark.sql import functions as F
+
+    from airshed.operators.series import assign_buckets
+
+    rows = spark.range(10_000).select(
+        F.lit("a").alias("city"), F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 60).alias("timestamp"))
+    misdated = spark.sql("SELECT 'a' AS city, TIMESTAMP '1970-01-02 00:00:00' AS timestamp")
+    quiet = spark.sql("SELECT 'b' AS city, TIMESTAMP '2024-01-02 00:00:00' AS timestamp")
+    (bucketed,), split = assign_buckets([rows.union(misdated).union(quiet)], ["city"], "timestamp", 1000)
+    sizes = [r["count"] for r in bucketed.groupBy("city", "_bucket").count().collect()]
+    assert split and sum(sizes) == 10_002 and len(sizes) == 12 and max(sizes) <= 2000
+
+
+def test_wide_tables_are_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from airshed.operators.series import bounded_broadcast
+
+    wide = spark.range(10).select(F.col("id").alias("k"), F.repeat(F.lit("x"), 1000).alias("v"))
+    hinted = [bounded_broadcast(wide, max_bytes=size)._jdf.queryExecution().analyzed().toString() for size in (5000, 50_000)]
+    assert ["ResolvedHint" in plan for plan in hinted] == [False, True]
