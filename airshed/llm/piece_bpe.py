@@ -196,6 +196,21 @@ def decode_texts(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.select("doc_id", "ids", texts("ids").alias("text"))
 
 
+def encode_and_decode(documents: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id``, ``ids`` and the decoded ``text`` of every document, both made in one task."""
+    vocabulary = read_vocabulary(model_file)
+
+    @F.pandas_udf("ids array<int>, text string")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, raw = Encoder(vocabulary), piece_bytes(vocabulary)
+        for texts in batches:
+            for start in range(0, len(texts), 500):  # ids and texts of few documents are held at a time
+                ids = [encoder.encode(text) for text in texts.iloc[start:start + 500]]
+                yield pd.DataFrame({"ids": ids, "text": [decode(own.tolist(), raw) for own in ids]})
+
+    return documents.select("doc_id", encoded("text").alias("_encoded")).select("doc_id", "_encoded.*")
+
+
 def round_trip_digests(documents: DataFrame, model_file: str) -> DataFrame:
     """Encode and decode every document, and keep digests alone, so that no ids leave the task.
 

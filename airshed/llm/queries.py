@@ -77,13 +77,12 @@ def license_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the token ids of every document and of the text they decode to."""
-    return piece_digests(_table(spark, data_dir, "documents"))
+    return piece_bpe.round_trip_digests(_table(spark, data_dir, "documents"), vocabulary_file())
 
 
-def piece_digests(documents: DataFrame) -> DataFrame:
-    """Encode and decode documents with the vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return piece_bpe.round_trip_digests(documents, model_file)
+def vocabulary_file() -> str:
+    """The vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def vector_links_query(spark: SparkSession, data_dir: str) -> DataFrame:

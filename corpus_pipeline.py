@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import personal_data, queries, simhash, source_mix, toxicity
+from airshed.llm import personal_data, piece_bpe, queries, simhash, source_mix, toxicity
 from airshed.session import new_run_dir
 
 
@@ -43,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents as token ids, with digests of the ids and the decoded text."""
-    return queries.piece_digests(docs)
+    """The token ids of every document, and the text that they decode to."""
+    return piece_bpe.encode_and_decode(docs, queries.vocabulary_file())
 
 
 STAGES = [

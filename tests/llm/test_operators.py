@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from airshed.llm import (
     components,
     kneser_ney,
@@ -148,6 +149,19 @@ def test_piece_ids_equal_the_library(spark):
         assert (row["ids"], row["text"]) == (ids, library.decode(ids))
 
 
+def test_pipeline_ends_with_token_ids(spark):
+    import sentencepiece
+    library = sentencepiece.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["some words\nto  encode", "\U0001f600é", "", None] + [f"text {i}" for i in range(1200)]
+    name, last = corpus_pipeline.STAGES[-1]
+    rows = last(spark, documents(spark, texts).coalesce(1), "").collect()
+    assert name == "token_ids" and len(rows) == len(texts)
+    for row in rows:
+        ids = library.encode(texts[row["doc_id"]] or "")
+        assert (row["ids"], row["text"]) == (ids, library.decode(ids))
+
+
 def test_fingerprints_follow_edits(spark):
     rng = np.random.default_rng(6)
     texts = ["the " + prose(rng, 30).replace(" ", " of ") for _ in range(9)] + ["", None]
