@@ -1,7 +1,7 @@
 """Recognise licence texts by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and equivalent spellings do not
-count. Both a whole text and each of its lines are looked up, so a document that
+Case, punctuation, white space, copyright statements, titles and equivalent
+spellings do not count. Both a whole text and each of its lines are looked up, so a document that
 is a licence and one that merely carries a licence notice are told apart.
 
 Everything is built from DataFrame operations. A null text has no licence.
@@ -47,31 +47,58 @@ copies. """ + _ISC_WARRANTY),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 )
 
-# Spellings that mean the same, each with the form that stands for them.
+# Titles that may stand above a text, by licence.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "License: MIT"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "License: ISC"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", "License: 0BSD"),
+}
+RESERVED = "All rights reserved."  # often a line of its own below the copyright
+
+# Spellings that mean the same in canonical text, each with the form that stands for them.
 SPELLINGS = (
-    ("licence", "license"), ("sub[ -]license", "sublicense"), ("non[ -]infringement", "noninfringement"),
-    ("non[ -]commercial", "noncommercial"), ("copyright (?:owner|holder)s?", "copyright holder"),
-    ("and/or", "or"), ("&", " and "), ("https", "http"), ("merchantibility", "merchantability"),
+    ("licence", "license"), (r"\bsub license", "sublicense"), (r"\bnon (infringement|commercial)", "non$1"),
+    (r"\bcopyright (?:owner|holder)s?\b", "copyright holder"), (r"\band or\b", "or"), (r"\bhttps\b", "http"),
+    ("merchantibility", "merchantability"),
 )
 
+# A line that states a copyright. Sentences of a licence can begin a line with the
+# same word; these are the ways in which they go on.
+_SENTENCE = (r"[^\p{L}\p{N}\n]*(?:(?:holder|owner|notice|law|disclaimer|interest|doctrine|statement|treat|licen[cs]e"
+             r"|permission)\p{L}*|and|or|on|of|if|are|also|those|like|line|patent|the (?:software|library|program))\b")
+_YEAR = r"[\[<{(]?(?:[0-9]{4}|yyyy|year)\b"
+_STATEMENT = (rf"(?m)^[^\p{{L}}\n(©]*(?:copyright\b(?!{_SENTENCE})[^\n]*[\p{{L}}\p{{N}}]|©"
+              rf"|\(c\)[\x20\t]*copyright\b|\(c\)[^\n]*{_YEAR})[^\n]*$")
+
 
 def canonical(text: Column) -> Column:
-    """Lower-case words, parted by single blanks, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    """Lower-case words, parted by single blanks, without lines that state a copyright."""
+    plain = F.replace(F.regexp_replace(F.lower(text), _STATEMENT, ""), F.lit("&"), F.lit(" and "))
+    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for spelling, standard in SPELLINGS:
         plain = F.regexp_replace(plain, spelling, standard)
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return plain
 
 
 def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def with_headings(license: str, text: str) -> list[str]:
+    """The text alone, and below its titles and the reservation of rights in either order."""
+    titles = TITLES.get(license, ())
+    if len(text) < 400:  # a notice, not a licence
+        return [text]
+    heads = ["", RESERVED, *titles, *[f"{t}\n{RESERVED}" for t in titles], *[f"{RESERVED}\n{t}" for t in titles]]
+    return [f"{head}\n{text}" for head in heads]
+
+
 def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """``digest`` and ``license`` of each known text; a few hundred short rows at most."""
-    if len(known) > 10_000:
+    """``digest`` and ``license`` of each known text, with and without headings; a few thousand short rows at most."""
+    rows = [(license, form) for license, text in known for form in with_headings(license, text)]
+    if len(rows) > 10_000:
         raise ValueError("too many licence texts to send to every task")
-    texts = spark.createDataFrame(list(known), "license string, text string")
+    texts = spark.createDataFrame(rows, "license string, text string")
     return texts.select(digest(F.col("text")).alias("digest"), "license").distinct()
 
 

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -191,6 +192,17 @@ def test_licenses_ignore_case_and_owner(spark):
     assert got[1]["notices"] == "LicenseRef-all-rights-reserved" and got[2]["notices"] == ""
 
 
+@pytest.mark.parametrize("width", [40, 60, 72, 78, 80, 100, 10_000])
+def test_licenses_are_found_in_any_wrapping(spark, width):
+    heads = {"MIT": "MIT License\n\nCopyright (c) 2020 Some Body\n\n",  # invented owners
+             "ISC": "ISC License\n\nCopyright 2004-2010 by Some Body <some@body.example>\nAll rights reserved.\n\n",
+             "0BSD": "Copyright The Somebody Authors\n"}
+    whole = [(name, text) for name, text in license_digests.KNOWN if name in heads and len(text) > 400]
+    texts = [heads[name] + textwrap.fill(" ".join(text.split()), width) for name, text in whole]
+    got = license_digests.find_licenses(documents(spark, texts), license_digests.known_digests(spark))
+    assert [row["license"] for row in got.orderBy("doc_id").collect()] == [name for name, _ in whole] and len(whole) == 3
+
+
 def test_language_model_beats_single_counts(spark, tmp_path):
     rng = np.random.default_rng(8)
     words = [f"w{i}" for i in range(30)]
