@@ -9,6 +9,9 @@ Everything is built from DataFrame operations. A null text has no licence.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
 
-# Public licence texts and notices by SPDX identifier.
+# Short licence texts and notices by SPDX identifier. Longer texts are files in ``license_texts``.
 KNOWN = (
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -52,22 +55,58 @@ TITLES = {
     "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)", "License: MIT"),
     "ISC": ("ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)", "License: ISC"),
     "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)", "License: 0BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License',
+                     "Simplified BSD License", "BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License',
+                     "New BSD License", "Modified BSD License", "BSD License"),
+    "BSL-1.0": ("Boost Software License - Version 1.0 - August 17th, 2003", "Boost Software License 1.0"),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+    "Zlib": ("zlib License", "The zlib License"),
 }
 RESERVED = "All rights reserved."  # often a line of its own below the copyright
 
+# What notices call each licence, and how they begin.
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0",
+                "MPL 2.0"),
+    **{f"{short}GPL-{version}": (f"GNU {long}General Public License, version {number}",
+                                 f"GNU {long}General Public License v{number}", f"{short}GPL-{version}",
+                                 f"{short}GPLv{number}")
+       for short, long, version, number in (("", "", "2.0", "2"), ("", "", "3.0", "3"), ("L", "Lesser ", "2.1", "2.1"),
+                                            ("L", "Lesser ", "3.0", "3"), ("A", "Affero ", "3.0", "3"))},
+    **{f"CC-{kind}-4.0": (f"CC {kind} 4.0", f"CC-{kind}-4.0", f"Creative Commons {long} 4.0 International License")
+       for kind, long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                          ("BY-NC", "Attribution-NonCommercial"))},
+    "CC0-1.0": ("CC0 1.0", "CC0"),
+}
+OPENINGS = [f"{subject}{verb} under {terms}" for terms in ("", "the ", "the terms of the ") for subject, verbs in (
+    ("", ("Licensed", "Released", "Distributed", "Available", "Published")),
+    *[(f"This {thing} is ", ("licensed", "released", "distributed", "available", "published"))
+      for thing in ("work", "project", "software", "program", "file", "code", "document")]) for verb in verbs]
+OPENINGS += ["SPDX-License-Identifier: ", "License: "]
+
 # Spellings that mean the same in canonical text, each with the form that stands for them.
 SPELLINGS = (
-    ("licence", "license"), (r"\bsub license", "sublicense"), (r"\bnon (infringement|commercial)", "non$1"),
-    (r"\bcopyright (?:owner|holder)s?\b", "copyright holder"), (r"\band or\b", "or"), (r"\bhttps\b", "http"),
+    ("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
+    ("non commercial", "noncommercial"), ("copyright owner", "copyright holder"),
+    ("copyright holders", "copyright holder"), (" and or ", " or "), ("https", "http"),
     ("merchantibility", "merchantability"),
 )
+# Clauses that name the owner.
+_NAMED = "neither the names? of .{1,200}? nor the names of (?:its|any) contributors"
+_UNNAMED = "neither the name of the copyright holder nor the names of its contributors"
 
 # A line that states a copyright. Sentences of a licence can begin a line with the
 # same word; these are the ways in which they go on.
 _SENTENCE = (r"[^\p{L}\p{N}\n]*(?:(?:holder|owner|notice|law|disclaimer|interest|doctrine|statement|treat|licen[cs]e"
              r"|permission)\p{L}*|and|or|on|of|if|are|also|those|like|line|patent|the (?:software|library|program))\b")
 _YEAR = r"[\[<{(]?(?:[0-9]{4}|yyyy|year)\b"
-_STATEMENT = (rf"(?m)^[^\p{{L}}\n(©]*(?:copyright\b(?!{_SENTENCE})[^\n]*[\p{{L}}\p{{N}}]|©"
+_STATEMENT = (rf"(?m)^[^\p{{L}}\n(©]*+(?:copyright\b(?!{_SENTENCE})[^\n]*[\p{{L}}\p{{N}}]|©"
               rf"|\(c\)[\x20\t]*copyright\b|\(c\)[^\n]*{_YEAR})[^\n]*$")
 
 
@@ -76,25 +115,55 @@ def canonical(text: Column) -> Column:
     plain = F.replace(F.regexp_replace(F.lower(text), _STATEMENT, ""), F.lit("&"), F.lit(" and "))
     plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for spelling, standard in SPELLINGS:
-        plain = F.regexp_replace(plain, spelling, standard)
-    return plain
+        plain = F.replace(plain, F.lit(spelling), F.lit(standard))
+    return F.regexp_replace(plain, _NAMED, _UNNAMED)
 
 
 def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The licence files by SPDX identifier, in the forms in which they are handed on.
+
+    Apart from the whole file: without the advice on use after the terms, with
+    former addresses of the Free Software Foundation, and with unnumbered clauses.
+    """
+    texts = []
+    for file in sorted(resources.files("airshed.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        license, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, mark, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = {text, terms, terms + mark}
+        for address in ("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"):
+            forms |= {re.sub(r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA", address, form)
+                      for form in forms if "51 Franklin" in form}
+        if license.startswith("BSD"):
+            forms.add(re.sub(r"(?m)^\s*[0-9]\. ", "", text))
+        texts += [(license, form) for form in sorted(forms)]
+    return texts
+
+
+def notices() -> list[tuple[str, str]]:
+    """Common one-line notices of each licence."""
+    return [(license, opening + name) for license, names in NAMES.items() for name in names for opening in OPENINGS]
+
+
 def with_headings(license: str, text: str) -> list[str]:
     """The text alone, and below its titles and the reservation of rights in either order."""
     titles = TITLES.get(license, ())
-    if len(text) < 400:  # a notice, not a licence
+    if not titles or len(text) < 400:  # a text that begins with its title, or a notice
         return [text]
     heads = ["", RESERVED, *titles, *[f"{t}\n{RESERVED}" for t in titles], *[f"{RESERVED}\n{t}" for t in titles]]
     return [f"{head}\n{text}" for head in heads]
 
 
-def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """``digest`` and ``license`` of each known text, with and without headings; a few thousand short rows at most."""
+def known_digests(spark: SparkSession, known: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """``digest`` and ``license`` of each known text, with and without headings; a few thousand short rows at most.
+
+    Without ``known``, of all texts and notices that come with this module.
+    """
+    if known is None:
+        known = (*KNOWN, *full_texts(), *notices())
     rows = [(license, form) for license, text in known for form in with_headings(license, text)]
     if len(rows) > 10_000:
         raise ValueError("too many licence texts to send to every task")

@@ -203,6 +203,24 @@ def test_licenses_are_found_in_any_wrapping(spark, width):
     assert [row["license"] for row in got.orderBy("doc_id").collect()] == [name for name, _ in whole] and len(whole) == 3
 
 
+def test_full_licenses_and_notices_are_known(spark):
+    folder = os.path.join(os.path.dirname(license_digests.__file__), "license_texts")
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = []
+    for name in names:
+        with open(os.path.join(folder, name + ".txt"), encoding="utf-8") as file:
+            texts.append(file.read())
+    # Invented owners.
+    texts[0] = texts[0].replace("[yyyy] [name of copyright owner]", "2021 Some Body")
+    texts[2] = "BSD 3-Clause License\n\nCopyright (c) 2020, Some Body\nAll rights reserved.\n\n" + texts[2].replace(
+        "name of the copyright holder", "name of Some Body Inc.")
+    texts[3] = texts[3].partition("END OF TERMS")[0]
+    lines = "# This project is licensed under the terms of the MIT license.\n// SPDX-License-Identifier: Apache-2.0"
+    got = license_digests.find_licenses(documents(spark, [*texts, lines]), license_digests.known_digests(spark))
+    rows = got.orderBy("doc_id").collect()
+    assert [row["license"] for row in rows] == [*names, None] and rows[-1]["notices"] == "Apache-2.0,MIT"
+
+
 def test_language_model_beats_single_counts(spark, tmp_path):
     rng = np.random.default_rng(8)
     words = [f"w{i}" for i in range(30)]
