@@ -4,8 +4,8 @@ Each occurrence of an anchor (a very common word) gives a signature: the anchor
 and the next content words. Boilerplate without running sentences leaves few
 signatures, so the set of them marks a text's own prose. The start of a text
 counts as an anchor too, with chains of every length, so that short texts have
-signatures to compare. Sets are
-compared by Jaccard similarity; the sizes of two sets bound it from above, which
+signatures to compare. Where no anchor comes for long, as in code, lists and
+other languages, every content word starts a chain. Sets are compared by Jaccard similarity; the sizes of two sets bound it from above, which
 spares most comparisons.
 
 A null text is an empty one and has the empty fingerprint.
@@ -31,6 +31,7 @@ ANCHORS = frozenset("""
     al como con de del el en es la las lo los no para por que se su un una y
 """.split())
 CHAIN = 3
+LONG = 20  # content words without an anchor from which on each of them counts as one
 _WORD = re.compile(r"\w+")
 
 
@@ -49,6 +50,9 @@ def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int =
                         dtype=np.uint32)
     hashes = [zlib.crc32(" ".join((word, *content[at:at + chain])).encode("utf-8", "replace"))
               for word, at in starts if at < len(content)]
+    edges = [0, *[at for _, at in starts], len(content)]
+    hashes += [zlib.crc32(" ".join(("", *content[at:at + chain])).encode("utf-8", "replace"))
+               for start, end in zip(edges, edges[1:]) if end - start > LONG or not starts for at in range(start, end)]
     hashes += [zlib.crc32(" ".join(("", *content[:n])).encode("utf-8", "replace")) for n in range(1, chain + 1)]
     return np.unique(np.array(hashes, dtype=np.uint32))
 

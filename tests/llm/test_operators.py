@@ -173,6 +173,15 @@ def test_fingerprints_follow_edits(spark):
     assert again["near_edited"] > 0 and again["fingerprint"] == got["fingerprint"].iloc[0]
 
 
+@pytest.mark.parametrize("anchor", ["", " the "])
+def test_texts_without_common_words_are_read_whole(anchor):
+    rng = np.random.default_rng(10)
+    start, rest, other = "alpha beta gamma ", prose(rng, 60), prose(rng, 60)
+    own, edited, apart = (spot_signatures.signatures(start + anchor + text)
+                          for text in (rest, rest[:-5] + "omega", other))
+    assert 0.8 < spot_signatures.likeness(own, edited) < 1 and spot_signatures.likeness(own, apart) < 0.2
+
+
 def test_similar_fingerprints_are_all_paired(spark):
     rng = np.random.default_rng(7)
     sets = [np.unique(rng.integers(0, 2**32, 40, dtype=np.uint32)) for _ in range(15)]
