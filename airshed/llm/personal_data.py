@@ -45,6 +45,26 @@ def passes_mod97(account: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), add) == 1
 
 
+# Countries by the length of their account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN "
+    "SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Accounts of each country's length, written in one piece or in groups of four."""
+    forms = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        forms.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{groups}}}"
+                     + (f"\\x20?[A-Z0-9]{{{rest}}}" if rest else ""))
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
+
+
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -74,8 +94,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _card, "card|visa|credit|karte|carte|tarjeta", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda found: F.length(_digits(found)).between(8, 15), "phone|call|tel|mobile|fax", 0.6),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         passes_mod97, "iban|account|bank|konto|compte|cuenta", 0.7, always=False),
+    Kind("iban", _account_pattern(), passes_mod97, "iban|account|bank|konto|compte|cuenta", 0.7, always=False),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda found: ~found.rlike("^(?:000|666|9)|-00-|-0000$"), "ssn|social security|national|identity", 0.3,
          always=False),
@@ -100,7 +119,7 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.5, text: str
     whole = F.coalesce(F.col(text), F.lit(""))
 
     def spans(kind: Kind) -> Column:
-        accepted = F.filter(matches(whole, kind.pattern),
+        accepted = F.filter(matches(whole, kind.pattern, across=True),
                             lambda s: _accepted(kind, s["found"], s["before"], least_score))
         return F.transform(accepted, lambda s: F.struct(
             F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
@@ -119,7 +138,7 @@ def mask_personal_data(text: Column, least_score: float = 0.5) -> Column:
 
     def masked(own: Column, kind: Kind) -> Column:
         return replace_matches(own, kind.pattern, lambda found, before: F.when(
-            _accepted(kind, found, before, least_score), f"<{kind.name.upper()}>").otherwise(found))
+            _accepted(kind, found, before, least_score), f"<{kind.name.upper()}>").otherwise(found), across=True)
 
     def after(own: Column, kinds: list[Kind]) -> Column:
         return let(masked(own, kinds[0]), lambda rest: after(rest, kinds[1:])) if kinds else own

@@ -19,16 +19,34 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running_lengths(lengths: Column) -> Column:
-    """Running totals of an array of longs, in log2(n) passes over the array."""
-    passes = F.ceil(F.log2(F.size(lengths).cast("double"))).cast("int")
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under an associative ``add``, in log2(n) passes over the array."""
+    passes = F.ceil(F.log2(F.size(values).cast("double"))).cast("int")
 
     def add_shifted(totals: Column, step: Column) -> Column:
         shift = F.pow(F.lit(2), step).cast("int")
-        return F.transform(totals, lambda x, i: x + F.coalesce(F.get(totals, i - shift), F.lit(0).cast("long")))
+        return F.transform(totals, lambda x, i: F.when(i < shift, x).otherwise(add(F.get(totals, i - shift), x)))
+
+    return F.when(F.size(values) < 2, values).otherwise(
+        F.aggregate(F.sequence(F.lit(0), passes - 1), values, add_shifted))
+
+
+def running_lengths(lengths: Column) -> Column:
+    return running(lengths, lambda total, x: total + x)
+
 
-    return F.when(F.size(lengths) < 2, lengths).otherwise(
-        F.aggregate(F.sequence(F.lit(0), passes - 1), lengths, add_shifted))
+def _contexts(gaps: Column, found: Column, context: int, across: bool) -> Column:
+    """The text before each match: since the previous match, or ``across`` earlier ones, which are left out.
+
+    Gaps without letters, such as commas in a list, take no room then.
+    """
+    tails = F.transform(F.slice(gaps, 1, F.size(found)), lambda gap: F.substring(gap, -context, context))
+    if not across:
+        return tails
+    worded = F.transform(tails, lambda tail: F.when(
+        (F.length(tail) < context) & ~tail.rlike(r"\p{L}"), "").otherwise(tail))
+    return running(worded, lambda earlier, own: F.when(own == "", earlier).otherwise(
+        F.substring(F.concat(earlier, F.lit(" "), own), -context, context)))
 
 
 def _pieces(text: Column, pattern: str, some: Callable[[Column, Column], Column], none: Column) -> Column:
@@ -37,31 +55,33 @@ def _pieces(text: Column, pattern: str, some: Callable[[Column, Column], Column]
         let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: some(gaps, found))))
 
 
-def matches(text: Column, pattern: str, context: int = 60) -> Column:
+def matches(text: Column, pattern: str, context: int = 60, across: bool = False) -> Column:
     """Leftmost non-overlapping matches of a pattern that never matches the empty string.
 
     An array of structs: ``start``, ``end``, ``found`` (the matched string) and
-    ``before`` (up to ``context`` characters since the previous match). A null
-    text gives null, a text without matches an empty array.
+    ``before`` (up to ``context`` characters since the previous match, or
+    ``across`` earlier matches). A null text gives null, a text without matches an
+    empty array.
     """
     kind = "array<struct<start:bigint,end:bigint,found:string,before:string>>"
 
     def located(gaps: Column, found: Column) -> Column:
         lengths = F.zip_with(F.slice(gaps, 1, F.size(found)), found,
                              lambda gap, hit: (F.length(gap) + F.length(hit)).cast("long"))
-        return let(running_lengths(lengths), lambda ends: F.transform(found, lambda hit, i: F.struct(
-            (F.get(ends, i) - F.length(hit)).alias("start"), F.get(ends, i).alias("end"),
-            hit.alias("found"), F.substring(F.get(gaps, i), -context, context).alias("before")))).cast(kind)
+        return let(running_lengths(lengths), lambda ends: let(
+            _contexts(gaps, found, context, across), lambda before: F.transform(found, lambda hit, i: F.struct(
+                (F.get(ends, i) - F.length(hit)).alias("start"), F.get(ends, i).alias("end"),
+                hit.alias("found"), F.get(before, i).alias("before"))))).cast(kind)
 
     return _pieces(text, pattern, located, F.array().cast(kind))
 
 
 def replace_matches(text: Column, pattern: str, replacement: Callable[[Column, Column], Column],
-                    context: int = 60) -> Column:
+                    context: int = 60, across: bool = False) -> Column:
     """The text with each match exchanged for ``replacement(found, before)``."""
     def rebuilt(gaps: Column, found: Column) -> Column:
-        parts = F.transform(found, lambda hit, i: F.concat(
-            F.get(gaps, i), replacement(hit, F.substring(F.get(gaps, i), -context, context))))
+        parts = let(_contexts(gaps, found, context, across), lambda before: F.transform(
+            found, lambda hit, i: F.concat(F.get(gaps, i), replacement(hit, F.get(before, i)))))
         return F.concat(F.array_join(parts, ""), F.element_at(gaps, -1))
 
     return _pieces(text, pattern, rebuilt, text)

@@ -80,6 +80,17 @@ def test_personal_data_is_confirmed_and_masked(spark):
     assert masked[2:6] == ["account <IBAN>", "plain words", "", None]
 
 
+def test_accounts_end_by_country_and_lists_share_their_heading(spark):
+    # Invented numbers, and a sample account from public documentation.
+    numbers = [f"{n}-45-6789" for n in range(123, 163)]
+    texts = ["ES91 2100 0418 4502 0005 1332 BIC", "SSN " + ", ".join(numbers), "SSN 123-45-6789 and 234-56-7890",
+             "SSN 123-45-6789 " + "word " * 20 + "234-56-7890"]
+    frame = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id")
+    rows = frame.select("personal_data", personal_data.mask_personal_data(frame["text"]).alias("masked")).collect()
+    assert [len(row["personal_data"]) for row in rows] == [1, 40, 2, 1]
+    assert rows[0]["masked"] == "<IBAN> BIC" and rows[1]["masked"] == "SSN " + ", ".join(["<NATIONAL_ID>"] * 40)
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rng = np.random.default_rng(1)
     sizes = {"a": 400, "b": 200, "c": 30, None: 50}
