@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.components import connected_components, join_labels
@@ -50,11 +50,16 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every document."""
+    return documents.select("doc_id", fingerprint_of("text", shingle).alias("fingerprint"))
+
+
+def fingerprint_of(text: str, shingle: int = 4) -> Column:
+    """The fingerprint of a text column, as a long."""
     @F.pandas_udf("long")
     def compute(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(text, shingle) for text in texts], dtype=np.uint64).view(np.int64))
 
-    return documents.select("doc_id", compute("text").alias("fingerprint"))
+    return compute(text)
 
 
 def block_links(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> tuple[np.ndarray, np.ndarray]:

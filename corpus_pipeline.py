@@ -25,10 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every SimHash group, and of repeated rows one.
 
-    A row without an id cannot be named as a duplicate; it stays.
+    A row without an id cannot be named as a duplicate; it stays. Where an id stands
+    on several texts, only those that are duplicates go.
     """
-    others = simhash.near_duplicate_groups(docs, shingle=4, radius=4).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    others = simhash.near_duplicate_groups(docs, shingle=4, radius=4).where("doc_id != component_id").select(
+        "doc_id", F.col("fingerprint").alias("_fingerprint"))
+    marked = docs.withColumn("_fingerprint", simhash.fingerprint_of("text", shingle=4))
+    return marked.join(others, ["doc_id", "_fingerprint"], "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import textwrap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airshed.llm import (
@@ -131,6 +132,14 @@ def test_simhash_groups_match_all_pairs(spark):
     assert got["fingerprint"].to_numpy().view(np.uint64).tolist() == bits.tolist()
 
 
+def test_only_the_duplicate_text_of_a_repeated_id_goes(spark):
+    rng = np.random.default_rng(11)
+    copied, clean = prose(rng, 200), prose(rng, 200)
+    docs = documents(spark, [copied, copied, clean]).withColumn("doc_id", F.least("doc_id", F.lit(1)))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((row["doc_id"], row["text"]) for row in kept) == [(0, copied), (1, clean)]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((60, 24))
