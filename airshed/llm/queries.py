@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm import (
+    byte_bpe,
     kneser_ney,
     license_digests,
     personal_data,
     piece_bpe,
     secret_scan,
+    sequence_packing,
     simhash,
     source_mix,
     spot_signatures,
@@ -80,9 +82,16 @@ def piece_ids_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_bpe.round_trip_digests(_table(spark, data_dir, "documents"), vocabulary_file())
 
 
-def vocabulary_file() -> str:
-    """The vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def vocabulary_file(name: str = "piece_bpe_32k.model") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 1024 ids."""
+    pieces = byte_bpe.cut_texts(_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"), 1024, 2)
+    return sequence_packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), 1024).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def vector_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
