@@ -52,10 +52,13 @@ def is_whole(vector: Column) -> Column:
 
 
 def add_up(vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum ``statistic`` of blocks of rows over a one-column table of vectors; ``kind`` is its SQL type.
+    """Sum a ``statistic`` of blocks of rows over a one-column table of vectors.
 
-    Each task sends one total for each cell of the statistic.
+    The statistic is a matrix with entries of the SQL type ``kind``. Each task sends
+    one total, line by line, and the totals of each line are added up apart.
     """
+    schema = f"line long, total array<{kind}>"
+
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = None
         for batch in batches:
@@ -63,10 +66,13 @@ def add_up(vectors: DataFrame, statistic: Callable[[np.ndarray], np.ndarray], ki
                 part = statistic(np.stack(batch.iloc[:, 0].to_numpy()))
                 total = part if total is None else total + part
         if total is not None:
-            yield pd.DataFrame({"cell": np.arange(total.size), "total": total.ravel()})
+            yield pd.DataFrame({"line": np.arange(len(total)), "total": list(total)})
+
+    def add_lines(lines: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"line": lines["line"].iloc[:1], "total": [np.sum(lines["total"].to_list(), axis=0)]})
 
-    cells = vectors.mapInPandas(totals, f"cell long, total {kind}").groupBy("cell").agg(F.sum("total").alias("total"))
-    return cells.toPandas().sort_values("cell")["total"].to_numpy()
+    added = vectors.mapInPandas(totals, schema).groupBy("line").applyInPandas(add_lines, schema).toPandas()
+    return np.stack(added.sort_values("line")["total"].to_numpy())
 
 
 def fit(vectors: DataFrame, column: str = "embedding", most: int = 16) -> Whitening | None:
@@ -86,13 +92,13 @@ def fit(vectors: DataFrame, column: str = "embedding", most: int = 16) -> Whiten
     size, count = sizes
     distinct = distinct.where(F.size("vector") == size)
     whole_numbers = distinct.schema["vector"].dataType.elementType.typeName() in ("byte", "short", "integer", "long")
-    sums = add_up(distinct, lambda rows: rows.sum(axis=0), "long" if whole_numbers else "double")
+    sums = add_up(distinct, lambda rows: rows.sum(axis=0, keepdims=True), "long" if whole_numbers else "double")[0]
 
     def products(rows: np.ndarray) -> np.ndarray:
         apart = centred(rows, sums, count)
         return apart.T @ apart
 
-    covariance = add_up(distinct, products, "double").reshape(size, size) / count
+    covariance = add_up(distinct, products, "double") / count
     variances, components = leading_eigenpairs((covariance + covariance.T) / 2, min(most, size))
     real = variances > NO_VARIANCE * variances[0]
     model = Whitening(count, sums, components[:, real], variances[real], float(np.trace(covariance)))
@@ -103,13 +109,13 @@ def fit(vectors: DataFrame, column: str = "embedding", most: int = 16) -> Whiten
 
 def departure_from_identity(distinct: DataFrame, model: Whitening) -> float:
     """Whiten all distinct vectors and compare their covariance with the identity matrix."""
-    means = add_up(distinct, lambda rows: model.project(rows).sum(axis=0), "double") / model.count
+    means = add_up(distinct, lambda rows: model.project(rows).sum(axis=0, keepdims=True), "double")[0] / model.count
 
     def products(rows: np.ndarray) -> np.ndarray:
         apart = model.project(rows) - means
         return apart.T @ apart
 
-    found = add_up(distinct, products, "double").reshape(len(means), -1) / model.count
+    found = add_up(distinct, products, "double") / model.count
     return float(np.abs(found - np.eye(len(means))).max())
 
 
