@@ -65,7 +65,7 @@ def _runs(faults: DataFrame) -> DataFrame:
         "*", F.lag("run").over(order).isNull().alias("first"), F.lead("run").over(order).isNull().alias("last"))
 
 
-def plan_repairs(lined_up: DataFrame) -> DataFrame:
+def plan_repairs(faults: DataFrame) -> DataFrame:
     """One row for each conversation: what is wrong with it, and the cheapest edits.
 
     ``gaps`` counts turn numbers missing between the least and the greatest, ``illegal``
@@ -88,7 +88,9 @@ def plan_repairs(lined_up: DataFrame) -> DataFrame:
 
     pairs = sum((F.length("letters") - F.length(F.replace("letters", F.lit(pair), F.lit(pair[0])))
                  for pair in ("su", "ua", "au")), F.lit(0))
-    searched = _runs(lined_up).repartition("conv_id", "run").select(
+    # A fixed number of partitions: the search takes long for its few bytes, which must not be merged into one task.
+    parts = int(faults.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searched = _runs(faults).repartition(parts, "conv_id", "run").select(
         "*", (F.length("letters") - 1 - pairs).alias("illegal"), search("codes", "first", "last").alias("routes"))
     counts = ("blank", "duplicate", "truncated", "illegal", "numbers")
     ends = F.struct("run", "place", "routes", "low", "high", F.left("letters", F.lit(1)).alias("opens"),
