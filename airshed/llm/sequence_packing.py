@@ -1,7 +1,7 @@
 """Pack pieces of text into as few training sequences of a fixed capacity as possible.
 
-Pieces are dealt at random into shares of bounded size and packed there by
-best-fit decreasing. A share's lengths also give a lower bound on its sequences,
+Pieces are dealt into shares of bounded size with like mixes of lengths, and packed
+there by best-fit decreasing. A share's lengths also give a lower bound on its sequences,
 the largest that a family of dual feasible functions proves. A share that meets
 its bound is done but for its emptiest sequence. One that misses it gives up the
 pieces of all sequences with room left. Pieces given up by different shares are
@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.byte_bpe import cut_texts
@@ -114,7 +114,10 @@ def pack(pieces: DataFrame, capacity: int, share: int = SHARE, deals: int = 8) -
             np.minimum.at(first, bins, rows["_piece"].to_numpy(np.int64))
             return rows.assign(sequence_id=first[bins], offset=offsets, _open=given_up[bins] & (not last))
 
-        dealt = waiting.withColumn("_share", F.pmod(F.xxhash64("_piece", F.lit(deal)), F.lit(shares)))
+        # Random hands of about one share's size are sorted by length and dealt out in turn.
+        hand = F.pmod(F.xxhash64("_piece", F.lit(deal)), F.lit(shares))
+        turn = F.row_number().over(Window.partitionBy("_hand").orderBy("length", "_piece"))
+        dealt = waiting.withColumn("_hand", hand).withColumn("_share", (turn + F.col("_hand")) % shares).drop("_hand")
         packed = dealt.groupBy("_share").applyInPandas(
             lambda rows: pack_share(rows.drop(columns="_share")), waiting.withColumn("_open", F.lit(True)).schema).checkpoint()
         now, open_now = packed.where("offset = 0").agg(F.count("*"), F.count_if("_open")).first()
