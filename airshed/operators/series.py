@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,19 +41,17 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialise a small derived table and broadcast it only if its size is proven small.
+    """Write a small derived table to the checkpoint folder; broadcast it only if its size is proven small.
 
-    The table is persisted (memory, spilling to disk) and measured. Above
-    ``max_rows`` or ``max_bytes`` it is released and returned unhinted, and joins
-    fall back to a shuffle.
+    Above ``max_rows`` or ``max_bytes`` it is returned unhinted, and joins shuffle it.
+    Nothing stays cached.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    size = cached.agg(F.count(F.lit(1)).alias("rows"),
-                      F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
-    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.checkpoint()
+    size = kept.agg(F.count(F.lit(1)).alias("rows"),
+                    F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")).first()
+    small = size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
+    return F.broadcast(kept) if small else kept
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:

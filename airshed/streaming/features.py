@@ -1,38 +1,25 @@
 """Streaming feature ingest: live polls and readings with history.
 
-Each micro-batch first lands its raw rows (under its batch id, partitioned
-by date), then recomputes only what the new rows can change and replaces
-exactly those (city, date) partitions of the feature table:
-
-* a new pollution reading changes its own features and the trends of the
-  rows after it;
-* a new weather reading can change the nearest weather of pollution rows
-  between the previous weather reading and the next one.
-
-So per city everything from the start of the day of the earliest affected
-time is rebuilt. The rebuild reads only a bounded lookback of history before
-that day; when the lookback lacks the 11 earlier readings the trends need or
-the previous weather reading, the city is rebuilt from all its history, so
-results are always exact.
+Each micro-batch first lands its raw rows by day, then works out which stored days
+they can change (``reach``), rebuilds those from the readings they depend on and
+replaces them. A late reading costs the few days around it, however long the
+history is.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from airshed.operators.series import bounded_broadcast
 from airshed.plans import features as feat
 from airshed.plans.ingest import live_features
 from airshed.schemas import AIR_READINGS, FEATURE_COLUMNS, PAYLOADS, WEATHER_READINGS
 from airshed.session import ensure_checkpoint_dir, new_run_dir
 from airshed.sources import payloads as pl
-from airshed.streaming.common import file_glob, read_stream, replace_partitions, run_batches
+from airshed.streaming.common import file_glob, read_stream, run_batches
+from airshed.streaming.reach import Landing, changed_days, replace_parts, touched_days, whole_parts
 
-LOOKBACK = dt.timedelta(days=3)
 POLL_POLLUTION = StructType([
     StructField("payload_id", LongType()), StructField("city", StringType()),
     StructField("timestamp", TimestampNTZType()), StructField("aqi", LongType()),
@@ -41,7 +28,7 @@ POLL_WEATHER = StructType([
     StructField("payload_id", LongType()), StructField("city", StringType()),
     StructField("timestamp", TimestampNTZType()), StructField("temperature", DoubleType()),
     StructField("humidity", DoubleType())])
-CONTEXT_ROWS = 11
+CONTEXT_ROWS = 11  # earlier readings that a trend looks at
 AIR_COLS = ["reading_id", "city", "timestamp", "aqi", "pm2_5", "pm10"]
 WEATHER_COLS = ["reading_id", "city", "timestamp", "temperature", "humidity"]
 
@@ -50,61 +37,12 @@ def _schema(full: StructType, cols: list[str]) -> StructType:
     return StructType([full[c] for c in cols])
 
 
-def _land(df: DataFrame, table: str, batch_id: int) -> None:
-    """Raw rows of one micro-batch under ``batch_id=<id>``, partitioned by date for pruning."""
-    (df.withColumn("date", F.to_date("timestamp")).write.mode("overwrite")
-     .partitionBy("date").parquet(f"{table}/batch_id={batch_id}"))
-
-
-def _lookback(ts):
-    return F.timestamp_add("SECOND", F.lit(-int(LOOKBACK.total_seconds())), ts)
-
-
-def bounded_history(air: DataFrame, weather: DataFrame, starts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of the cities in ``starts`` (city, start) needed to rebuild every row at or
-    after ``start`` exactly: the lookback before ``start`` when it holds enough context,
-    otherwise the city's whole history."""
-    window = starts.select("city", "start", _lookback(F.col("start")).alias("from"))
-    window = bounded_broadcast(window)
-    in_window = (F.col("timestamp") >= F.col("from")) & (F.col("timestamp") < F.col("start"))
-    n_air = air.join(window, "city").filter(in_window).groupBy("city").agg(F.count(F.lit(1)).alias("_na"))
-    n_wx = weather.join(window, "city").filter(in_window).groupBy("city").agg(F.count(F.lit(1)).alias("_nw"))
-    bounds = (window.join(n_air, "city", "left").join(n_wx, "city", "left")
-              .select("city", F.when((F.coalesce("_na", F.lit(0)) >= CONTEXT_ROWS)
-                                     & (F.coalesce("_nw", F.lit(0)) >= 1), F.col("from")).alias("from")))
-    bounds = bounded_broadcast(bounds)
-    keep = F.col("from").isNull() | (F.col("timestamp") >= F.col("from"))
-    return (air.join(bounds, "city").filter(keep).drop("from"),
-            weather.join(bounds, "city").filter(keep).drop("from"))
-
-
-def rebuild_from(air: DataFrame, weather: DataFrame, starts: DataFrame) -> DataFrame:
-    """Feature rows (reading_id + 17 columns) of every pollution row at or after its
-    city's ``start`` (NULL start: all rows)."""
-    air_in, wx_in = bounded_history(air, weather, starts)
-    rows = feat.build_features(air_in.select(*AIR_COLS), wx_in.select(*WEATHER_COLS))
-    starts = bounded_broadcast(starts)
-    return (rows.join(starts, "city").filter(F.col("start").isNull() | (F.col("timestamp") >= F.col("start")))
-            .select("reading_id", *FEATURE_COLUMNS))
-
-
-def _day_start(ts):
-    return F.to_timestamp_ntz(F.date_format(ts, "yyyy-MM-dd"))
-
-
-def affected_starts(air_new: DataFrame, wx_new: DataFrame, wx_all: DataFrame) -> DataFrame:
-    """Per city, the day start from which stored features may change (NULL: from the beginning)."""
-    first_air = air_new.groupBy("city").agg(F.min("timestamp").alias("t"))
-    first_wx = wx_new.groupBy("city").agg(F.min("timestamp").alias("m"))
-    probe = bounded_broadcast(first_wx.select("city", "m", _lookback(F.col("m")).alias("lb")))
-    prev = (wx_all.join(probe, "city")
-            .filter((F.col("timestamp") < F.col("m")) & (F.col("timestamp") >= F.col("lb")))
-            .groupBy("city").agg(F.max("timestamp").alias("p")))
-    wx_start = (first_wx.join(prev, "city", "left")
-                .select("city", F.col("p").alias("t"), F.col("p").isNull().alias("unknown")))
-    both = (first_air.select("city", "t", F.lit(False).alias("unknown")).unionByName(wx_start)
-            .groupBy("city").agg(F.min("t").alias("t"), F.max("unknown").alias("unknown")))
-    return both.select("city", F.when(~F.col("unknown"), _day_start(F.col("t"))).alias("start"))
+def _reached(landing: Landing, air_new: DataFrame, weather_new: DataFrame, context: int) -> DataFrame:
+    """City days to rebuild after a micro-batch: all in the stored parts that it can change."""
+    counts = landing.day_counts()
+    touched = touched_days(air_new, weather_new, landing.read("air"), landing.read("weather")).checkpoint()
+    own = counts.join(touched.select("city").distinct(), "city", "left_semi")
+    return whole_parts(changed_days(own, touched, context).checkpoint(), counts)
 
 
 def _reading_streams(spark: SparkSession, air_source: str, weather_source: str,
@@ -120,27 +58,31 @@ def _reading_streams(spark: SparkSession, air_source: str, weather_source: str,
                                    F.when(~F.isnan("humidity"), F.col("humidity")).alias("humidity"))))
 
 
-def _landed(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (batch.filter(F.col("side") == "air").select(*AIR_COLS),
+            batch.filter(F.col("side") == "weather").select(*WEATHER_COLS))
 
 
 def ingest_stream(spark: SparkSession, air_source: str, weather_source: str, out_dir: str, checkpoint: str,
                   files_per_batch: int | None = 1, until_done: bool = True):
     """Readings with history: keep ``<out_dir>/features`` equal to the batch feature build
     over everything landed so far, whatever the arrival order."""
+    landing = Landing(spark, f"{out_dir}/raw", _schema(AIR_READINGS, AIR_COLS), _schema(WEATHER_READINGS, WEATHER_COLS))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        air_new = batch.filter(F.col("side") == "air").select(*AIR_COLS)
-        wx_new = batch.filter(F.col("side") == "weather").select(*WEATHER_COLS)
-        _land(air_new, f"{out_dir}/raw/air", batch_id)
-        _land(wx_new, f"{out_dir}/raw/weather", batch_id)
-        air_all = _landed(spark, f"{out_dir}/raw/air", _schema(AIR_READINGS, AIR_COLS))
-        wx_all = _landed(spark, f"{out_dir}/raw/weather", _schema(WEATHER_READINGS, WEATHER_COLS))
-        starts = affected_starts(air_new, wx_new, wx_all).persist()
-        if starts.take(1):
-            replace_partitions(rebuild_from(air_all, wx_all, starts), f"{out_dir}/features")
-        starts.unpersist()
-        batch.unpersist()
+        try:
+            air_new, weather_new = _split(batch)
+            landing.add(air_new, weather_new, batch_id)
+            changed = _reached(landing, air_new, weather_new, CONTEXT_ROWS).checkpoint()
+        finally:
+            batch.unpersist()
+        if changed.isEmpty():
+            return
+        air, weather, days = landing.history_for(changed, CONTEXT_ROWS)
+        rows = feat.build_features(air.select(*AIR_COLS), weather.select(*WEATHER_COLS))
+        rows = rows.withColumn("date", F.to_date("timestamp")).join(days, ["city", "date"], "left_semi")
+        replace_parts(rows.select("reading_id", *FEATURE_COLUMNS), f"{out_dir}/features")
 
     stream = _reading_streams(spark, air_source, weather_source, files_per_batch)
     return run_batches(stream, handle, checkpoint, until_done)
@@ -150,23 +92,22 @@ def append_only_stream(spark: SparkSession, air_source: str, weather_source: str
                        checkpoint: str, files_per_batch: int | None = 1, until_done: bool = True):
     """Each micro-batch appends features of its new pollution rows, computed from the
     history landed so far; stored rows are never rewritten, even for late readings."""
+    landing = Landing(spark, f"{out_dir}/raw", _schema(AIR_READINGS, AIR_COLS), _schema(WEATHER_READINGS, WEATHER_COLS))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        air_new = batch.filter(F.col("side") == "air").select(*AIR_COLS)
-        wx_new = batch.filter(F.col("side") == "weather").select(*WEATHER_COLS)
-        _land(air_new.withColumn("_batch", F.lit(batch_id).cast("long")), f"{out_dir}/raw/air", batch_id)
-        _land(wx_new, f"{out_dir}/raw/weather", batch_id)
-        air_all = _landed(spark, f"{out_dir}/raw/air",
-                          _schema(AIR_READINGS, AIR_COLS).add("_batch", "long"))
-        wx_all = _landed(spark, f"{out_dir}/raw/weather", _schema(WEATHER_READINGS, WEATHER_COLS))
-        starts = air_new.groupBy("city").agg(_day_start(F.min("timestamp")).alias("start"))
-        air_in, wx_in = bounded_history(air_all, wx_all, starts)
-        rows = feat.build_features_keyed(air_in.select(*AIR_COLS, "_batch"), wx_in.select(*WEATHER_COLS),
+        try:
+            air_new, weather_new = _split(batch)
+            landing.add(air_new, weather_new, batch_id)
+            new_days = air_new.select("city", F.to_date("timestamp").alias("date")).distinct().checkpoint()
+        finally:
+            batch.unpersist()
+        air, weather, _ = landing.history_for(new_days, CONTEXT_ROWS)
+        rows = feat.build_features_keyed(air.select(*AIR_COLS, "batch_id"), weather.select(*WEATHER_COLS),
                                          ["reading_id"], ["reading_id"])
-        new_rows = rows.filter(F.col("_batch") == batch_id).select("reading_id", *FEATURE_COLUMNS)
-        (new_rows.withColumn("date", F.to_date("timestamp")).write.mode("overwrite")
+        new_rows = rows.filter(F.col("batch_id") == batch_id).select("reading_id", *FEATURE_COLUMNS)
+        (new_rows.withColumn("date", F.to_date("timestamp")).hint("rebalance", "date").write.mode("overwrite")
          .partitionBy("date").parquet(f"{out_dir}/features/batch_id={batch_id}"))
-        batch.unpersist()
 
     stream = _reading_streams(spark, air_source, weather_source, files_per_batch)
     return run_batches(stream, handle, checkpoint, until_done)
@@ -176,20 +117,23 @@ def live_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                 files_per_batch: int | None = 1, until_done: bool = True):
     """Live ingest over landing payloads: history-free features per pollution poll; a
     weather poll that lands later replaces the weather columns it now wins."""
+    landing = Landing(spark, f"{out_dir}/polls", POLL_POLLUTION, POLL_WEATHER)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         current = batch.filter(F.col("kind").isin(pl.POLLUTION_CURRENT, pl.WEATHER_CURRENT))
         verdicts = pl.decode_payloads(current).persist()
-        pol = pl.pollution_rows(verdicts).drop("pos")
-        wx = pl.weather_rows(verdicts).drop("pos")
-        pol.write.mode("overwrite").parquet(f"{out_dir}/polls/pollution/batch_id={batch_id}")
-        wx.write.mode("overwrite").parquet(f"{out_dir}/polls/weather/batch_id={batch_id}")
-        cities = pol.select("city").unionByName(wx.select("city")).distinct()
-        if cities.take(1):
-            cities = bounded_broadcast(cities)
-            all_pol = spark.read.schema(POLL_POLLUTION).parquet(f"{out_dir}/polls/pollution").join(cities, "city")
-            all_wx = spark.read.schema(POLL_WEATHER).parquet(f"{out_dir}/polls/weather").join(cities, "city")
-            replace_partitions(live_features(all_pol, all_wx), f"{out_dir}/features")
-        verdicts.unpersist()
+        try:
+            polls = pl.pollution_rows(verdicts).drop("pos"), pl.weather_rows(verdicts).drop("pos")
+            landing.add(*polls, batch_id)
+            changed = _reached(landing, *polls, context=0).checkpoint()
+        finally:
+            verdicts.unpersist()
+        if changed.isEmpty():
+            return
+        pollution, weather, days = landing.history_for(changed, context=0)
+        rows = live_features(pollution.drop("date", "batch_id"), weather.drop("date", "batch_id"))
+        rows = rows.withColumn("date", F.to_date("timestamp")).join(days, ["city", "date"], "left_semi")
+        replace_parts(rows.drop("date"), f"{out_dir}/features")
 
     return run_batches(read_stream(spark, source, PAYLOADS, files_per_batch), handle, checkpoint, until_done)
 

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch forms, across restarts and replayed batches."""
 
+import datetime as dt
 import os
 
 import pyarrow.compute as pc
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from airshed.plans import features as feat
 from airshed.plans import ingest
-from airshed.schemas import FEATURE_COLUMNS
+from airshed.schemas import AIR_READINGS, FEATURE_COLUMNS, WEATHER_READINGS
 from airshed.sources import payloads as pl
 from airshed.sources.tables import read_table
 from airshed.streaming import features as sf
 from airshed.streaming import landing
+from airshed.streaming.reach import Landing
 
 
 def _land_files(src: str, folder, order_col: str, parts: int) -> list[str]:
@@ -106,3 +108,53 @@ def test_append_only_stream_writes_each_reading_once(spark, odd_dir, tmp_path):
     _same(got.select("reading_id"), read_table(spark, odd_dir, "air_readings").select("reading_id"))
     assert len(air) == len(wx) == 3
     assert got.filter(F.col("aqi_12h_avg").isNull()).count() == 0
+
+
+def _write_readings(spark, folder, name, rows, schema):
+    """One landed file with hourly made-up readings."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(folder / name))
+
+
+def _files_by_part(table) -> dict[str, set[str]]:
+    return {str(part.relative_to(table)): {f.name for f in part.glob("*.parquet")} for part in table.glob("date=*/slot=*")}
+
+
+def test_late_reading_rewrites_only_the_days_around_it(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1)
+    air_schema = "reading_id long, city string, timestamp timestamp_ntz, aqi long, pm2_5 double, pm10 double, ingested_at timestamp_ntz"
+    wx_schema = ("reading_id long, city string, timestamp timestamp_ntz, temperature double, humidity double, "
+                 "windspeed double, ingested_at timestamp_ntz")
+
+    def air(i, city, hours, aqi=2):
+        return i, city, start + dt.timedelta(hours=hours), aqi, 5.0, 9.0, start
+
+    def weather(i, city, hours):
+        return i, city, start + dt.timedelta(hours=hours), 10.0 + i % 7, 50.0, 3.0, start
+
+    hours, cities = range(0, 24 * 12), ["a", "b"]
+    _write_readings(spark, tmp_path, "air", [air(2 * h + k, c, h, 1 + h % 5) for h in hours for k, c in enumerate(cities)], air_schema)
+    _write_readings(spark, tmp_path, "wx", [weather(2 * h + k, c, h) for h in hours[::6] for k, c in enumerate(cities)], wx_schema)
+    out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    sf.ingest_stream(spark, str(tmp_path / "air"), str(tmp_path / "wx"), out, cp, None)
+    before = _files_by_part(tmp_path / "out" / "features")
+
+    # At 20:30 on day 3 only three readings follow on the day, so the trends of day 4 change too.
+    _write_readings(spark, tmp_path, "air", [air(9001, "a", 3 * 24 + 20.5, 5)], air_schema)
+    # At 7:00 on day 8 both neighbours in time lie on the same day.
+    _write_readings(spark, tmp_path, "wx", [weather(9002, "a", 8 * 24 + 7)], wx_schema)
+    sf.ingest_stream(spark, str(tmp_path / "air"), str(tmp_path / "wx"), out, cp, None)
+    after = _files_by_part(tmp_path / "out" / "features")
+    changed = {part.split("/")[0] for part in after if after[part] != before.get(part)}
+    assert changed == {"date=2024-03-04", "date=2024-03-05", "date=2024-03-09"}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+    got = sf.stored_stream_features(spark, f"{out}/features", ["reading_id", *FEATURE_COLUMNS])
+    _same(got, feat.build_features(spark.read.parquet(str(tmp_path / "air")).select(*sf.AIR_COLS),
+                                   spark.read.parquet(str(tmp_path / "wx")).select(*sf.WEATHER_COLS)))
+    landing_area = Landing(spark, f"{out}/raw", sf._schema(AIR_READINGS, sf.AIR_COLS), sf._schema(WEATHER_READINGS, sf.WEATHER_COLS))
+    late_day = spark.createDataFrame([("a", dt.date(2024, 3, 9))], "city string, date date")
+    for rows in landing_area.history_for(late_day, sf.CONTEXT_ROWS)[:2]:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [" in plan and "date#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert {row[0].day for row in rows.select("date").distinct().collect()} <= {8, 9, 10}
