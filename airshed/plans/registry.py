@@ -10,10 +10,10 @@ an error report next to the registry.
 
 * ridge: sufficient statistics per city in one grouped aggregate;
 * kernel regression: random Fourier features, fitted by distributed Newton steps;
-* random forest and multinomial logistic regression: MLlib, one distributed
-  fit per city, several cities at a time, each reading only its own city's
-  partition of a prepared table. A saved model is an MLlib pipeline that takes
-  stored feature rows.
+* random forest: trees of all cities grown together from histograms;
+* multinomial logistic regression: Newton steps taken for all cities at once.
+
+Every kind is saved as Parquet rows with its scaler, which ``serving`` loads.
 """
 
 from __future__ import annotations
@@ -21,19 +21,19 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.models import kernel
+from airshed.models.forest import fit_forests
 from airshed.models.ridge import fit_ridge, predict
 from airshed.models.scaling import apply_scaler, fit_scaler
+from airshed.models.softmax import fit_softmax
 from airshed.operators.partitioning import spread_by_key
+from airshed.operators.slices import Sliced
+from airshed.plans import serving
 from airshed.plans.forecast import fit_metrics
 from airshed.plans.training import (
     MIN_TRAIN_ROWS, SEED, complete_training_rows, holdout_split, stored_features, stratified_split,
@@ -48,18 +48,16 @@ KEYS = ["city"]
 Z_FEATURES = [f"z_{f}" for f in FULL_FEATURES]
 
 # Registry names and folder prefixes of the trained models.
-RIDGE = ("RidgeRegression", "ridge")
-FOREST = ("RandomForestRegressor", "random_forest")
-KERNEL = ("SupportVectorRegression", "svr")
-LOGISTIC = ("LogisticRegression_MultiClass", "logistic_multiclass")
+RIDGE = (serving.RIDGE, "ridge")
+FOREST = (serving.FOREST, "random_forest")
+KERNEL = (serving.KERNEL, "svr")
+LOGISTIC = (serving.LOGISTIC, "logistic_multiclass")
 
 # Model settings the trainers use.
 RIDGE_ALPHA = 1.0
 FOREST_TREES, FOREST_DEPTH = 100, 10
 SVR_C, SVR_EPSILON = 100.0, 0.1
-LOGISTIC_C, LOGISTIC_MAX_ITER = 1.0, 500
-# Per-city MLlib fits submitted at once; each fit is itself a distributed job.
-PARALLEL_FITS = 8
+LOGISTIC_MAX_ITER = 500
 
 
 class Run:
@@ -84,8 +82,8 @@ def model_key(city: Column | str) -> Column:
 
 
 def _save_models(run: Run, model: DataFrame) -> DataFrame:
-    """Write one folder per city, each holding that city's row; return the rows as saved."""
-    (model.withColumn("model_key", model_key("city")).write.mode("errorifexists")
+    """Write one folder per city, each holding that city's rows; return the rows as saved."""
+    (spread_by_key(model.withColumn("model_key", model_key("city")), ["model_key"]).write.mode("errorifexists")
      .partitionBy("model_key").parquet(run.model_dir))
     return run.spark.read.schema(model.schema).parquet(run.model_dir)
 
@@ -196,50 +194,20 @@ def train_kernel_svr(features: DataFrame, run: Run, seed: int = SEED,
     return _finish(run, KERNEL[0], features, registry)
 
 
-# MLlib trainers -------------------------------------------------------------------
-
-def _write_city_table(split: DataFrame, path: str) -> list[Row]:
-    """Write the split rows partitioned by city, so each fit reads only its own partition.
-
-    Returns per city its key and the training rows' means and scales."""
-    scaler = fit_scaler(split.filter(F.col("split") == "train"), FULL_FEATURES, KEYS)
-    (spread_by_key(split.withColumn("model_key", model_key("city")), ["model_key"])
-     .write.mode("errorifexists").partitionBy("model_key").parquet(path))
-    return scaler.withColumn("model_key", model_key("city")).collect()
-
-
-def _standardizer(scaler: Row) -> list:
-    """Pipeline stages that turn stored feature rows into the vector a model takes."""
-    columns = ", ".join(f"(CAST(`{f}` AS DOUBLE) - {m!r}D) / {s!r}D AS `{z}`"
-                        for f, z, m, s in zip(FULL_FEATURES, Z_FEATURES, scaler["mean"], scaler["scale"]))
-    return [SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            VectorAssembler(inputCols=Z_FEATURES, outputCol="features")]
-
-
-def _fit_cities(run: Run, split: DataFrame, fit_one) -> DataFrame:
-    """Fit, save and apply one pipeline per city; returns the test rows with ``predicted``.
+# Forests and classifiers ------------------------------------------------------------
 
-    ``fit_one`` takes a city's training rows, ready for MLlib, and returns the stages
-    that follow standardization."""
-    spark, table, scores = run.spark, f"{run.model_dir}_prepared", f"{run.model_dir}_scored"
-    schema = split.withColumn("model_key", F.lit("")).schema
+def _standardized(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows in standard units, and each city's scaler."""
+    train = split.filter(F.col("split") == "train")
+    scaler = fit_scaler(train, FULL_FEATURES, KEYS)
+    return apply_scaler(train, scaler, FULL_FEATURES, KEYS), scaler
 
-    def fit_and_score(scaler: Row) -> None:
-        key = scaler["model_key"]
-        rows = spark.read.schema(schema).parquet(table).filter(F.col("model_key") == key)
-        prepare = PipelineModel(_standardizer(scaler))
-        model = PipelineModel(prepare.stages + fit_one(prepare.transform(rows.filter(F.col("split") == "train"))))
-        model.write().save(run.city_path(key))
-        (model.transform(rows.filter(F.col("split") == "test"))
-         .select("city", F.col(TARGET).cast("long").alias(TARGET), F.col("predicted").cast("double").alias("predicted"))
-         .write.mode("errorifexists").parquet(f"{scores}/model_key={key}"))
 
-    cities = _write_city_table(split, table)
-    if cities:
-        with ThreadPoolExecutor(max_workers=min(PARALLEL_FITS, len(cities))) as pool:
-            list(pool.map(fit_and_score, cities))
-    scored = f"city string, {TARGET} long, predicted double"
-    return spark.read.schema(scored).parquet(scores) if cities else spark.createDataFrame([], scored)
+def _save_and_test(run: Run, kind: str, split: DataFrame, model: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Save the models with their scalers, then score the test rows with what was saved."""
+    saved = _save_models(run, model.join(scaler, "city"))
+    test = Sliced(split.filter(F.col("split") == "test"), KEYS, ["_id"])
+    return serving.score_rows(test, saved.withColumn("model_path", F.lit(run.model_dir)), kind).checkpoint(eager=True)
 
 
 def confusion_matrices(scored: DataFrame) -> DataFrame:
@@ -258,39 +226,23 @@ def confusion_matrices(scored: DataFrame) -> DataFrame:
 def train_forest(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame:
     """Per-city random forest (100 trees, depth 10, bootstrap, all features per split)."""
     split = _prepared(features, seed=seed)
-
-    def fit_one(train: DataFrame) -> list:
-        return [RandomForestRegressor(
-            featuresCol="features", labelCol=TARGET, predictionCol="predicted", numTrees=FOREST_TREES,
-            maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=seed,
-            maxBins=64).fit(train)]
-
-    registry = _registry_frame(run, FOREST[0], fit_metrics(_fit_cities(run, split, fit_one)), _split_sizes(split))
-    return _finish(run, FOREST[0], features, registry)
+    train, scaler = _standardized(split)
+    nodes = fit_forests(train, KEYS, Z_FEATURES, TARGET, ["_id"], FOREST_TREES, FOREST_DEPTH, seed)
+    scored = _save_and_test(run, FOREST[0], split, nodes, scaler)
+    return _finish(run, FOREST[0], features, _registry_frame(run, FOREST[0], fit_metrics(scored), _split_sizes(split)))
 
 
 def train_logistic(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame:
-    """Per-city class-weighted multinomial logistic regression (L-BFGS, C = 1, 500 iterations)."""
+    """Per-city class-weighted multinomial logistic regression (C = 1, at most 500 steps)."""
     split = _prepared(features, stratified=True, seed=seed)
-    counts = split.filter(F.col("split") == "train").groupBy("city", "aqi_class").agg(F.count(F.lit(1)).alias("_nc"))
+    train, scaler = _standardized(split)
+    counts = train.groupBy("city", "aqi_class").agg(F.count(F.lit(1)).alias("_nc"))
     totals = counts.groupBy("city").agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k")).where("_k >= 2")
     weights = counts.join(totals, "city").select(
         "city", "aqi_class", (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias("weight"))
-    split = split.join(totals.select("city"), "city", "left_semi").join(weights, ["city", "aqi_class"], "left")
-
-    def fit_one(train: DataFrame) -> list:
-        classes = train.groupBy("aqi_class").count().orderBy("aqi_class").collect()
-        labels = F.array(*[F.lit(r["aqi_class"]) for r in classes])
-        train = train.withColumn("label", (F.array_position(labels, F.col("aqi_class")) - 1).cast("double"))
-        model = LogisticRegression(
-            featuresCol="features", labelCol="label", weightCol="weight", maxIter=LOGISTIC_MAX_ITER,
-            regParam=1.0 / (LOGISTIC_C * sum(r["count"] for r in classes)), elasticNetParam=0.0,
-            standardization=False, family="multinomial", tol=1e-8).fit(train)
-        numbers = ", ".join(f"{int(r['aqi_class'])}L" for r in classes)
-        return [model, SQLTransformer(
-            statement=f"SELECT *, element_at(array({numbers}), CAST(prediction AS INT) + 1) AS predicted FROM __THIS__")]
-
-    scored = _fit_cities(run, split, fit_one).checkpoint(eager=True)
+    labelled = train.join(weights, ["city", "aqi_class"]).withColumnRenamed("aqi_class", "label")
+    model = fit_softmax(labelled, KEYS, Z_FEATURES, ["_id"], LOGISTIC_MAX_ITER)
+    scored = _save_and_test(run, LOGISTIC[0], split, model, scaler)
     registry = _registry_frame(run, LOGISTIC[0], fit_metrics(scored), _split_sizes(split), confusion_matrices(scored))
     return _finish(run, LOGISTIC[0], features, registry)
 
@@ -330,6 +282,30 @@ def train_logistic_registry_query(spark: SparkSession, data_dir: str) -> DataFra
     return train_logistic(stored_features(spark, data_dir), Run(spark, LOGISTIC[1]))
 
 
+def score_with_all_kinds(features: DataFrame) -> DataFrame:
+    """Train and register all four kinds, then score every complete row with each city's registered models.
+
+    Scoring knows the registry rows alone. ``split`` says how the trainer of the model used the row.
+    """
+    spark = features.sparkSession
+    runs = {RIDGE: train_ridge, FOREST: train_forest, KERNEL: train_kernel_svr, LOGISTIC: train_logistic}
+    registered = None
+    for (_, prefix), train in runs.items():
+        rows = train(features, Run(spark, prefix))
+        registered = rows if registered is None else registered.unionByName(rows)
+    complete = complete_training_rows(features).checkpoint()
+    scored = serving.score_registered(complete, registered.checkpoint())
+    kinds = [(F.lit(False), holdout_split(complete)), (F.lit(True), stratified_split(complete))]
+    used = reduce(DataFrame.unionByName, [rows.select("_id", "city", "split", flag.alias("stratified")) for flag, rows in kinds])
+    return scored.withColumn("stratified", F.col("model_name") == LOGISTIC[0]).join(used, ["_id", "city", "stratified"]).select(
+        "_id", "city", "model_name", TARGET, "split", "predicted", "registered_rmse")
+
+
+def registry_batch_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all four kinds over the stored features and score the rows with the saved models."""
+    return score_with_all_kinds(stored_features(spark, data_dir))
+
+
 def registry_latest_models_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current model of every city and kind as a table for serving jobs; return it."""
     path = f"{new_run_dir(spark, 'serving')}/current_models"

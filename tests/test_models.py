@@ -1,12 +1,14 @@
 """Trainers on seeded synthetic tables: closed form, optimality, accuracy, reload."""
 
+from functools import reduce
+
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.models import kernel
-from airshed.plans import registry, training
+from airshed.models import forest, kernel
+from airshed.plans import registry, serving, training
 from airshed.schemas import FULL_FEATURES
 from tests.fixtures import feature_table
 
@@ -63,8 +65,7 @@ def test_logistic_reaches_the_weighted_optimum(spark, tmp_path):
     r = _laws(registry.train_logistic(feats, run).collect(), 400)
     cm = np.array(r.metrics.confusion_matrix)
     assert cm.sum() == r.n_test_samples and cm.shape == (5, 5)
-    pipeline = PipelineModel.load(r.model_path)
-    model = pipeline.stages[2]
+    saved = spark.read.parquet(r.model_path).first()
     split = training.stratified_split(training.complete_training_rows(feats)).toPandas()
     prepared = split[split.split == "train"]
     x = prepared[FULL_FEATURES].to_numpy(float)
@@ -72,11 +73,13 @@ def test_logistic_reaches_the_weighted_optimum(spark, tmp_path):
     labels, codes, counts = np.unique(prepared["aqi_class"], return_inverse=True, return_counts=True)
     y = np.eye(len(labels))[codes]
     w = (len(codes) / (len(labels) * counts))[codes]
-    coef = model.coefficientMatrix.toArray()
-    logits = x @ coef.T + model.interceptVector.toArray()
+    theta = np.array(saved.theta).reshape(len(labels), -1)
+    coef = theta[:, :-1]
+    logits = x @ coef.T + theta[:, -1]
     p = np.exp(logits - logits.max(1, keepdims=True))
     p /= p.sum(1, keepdims=True)
     grad = ((p - y) * w[:, None]).T @ x + coef
+    assert saved.classes == labels.tolist()
     assert np.abs(grad).max() < 1e-3 * max(1.0, np.abs(coef).max())
 
 
@@ -85,6 +88,12 @@ def _rmse(rows) -> float:
     return float(np.sqrt(np.mean((pdf["predicted"] - pdf["aqi"]) ** 2)))
 
 
+def _reloaded(spark, feats, row, stratified=False):
+    """Test rows scored by the model that a registry row names."""
+    registered = spark.createDataFrame([row], registry.REGISTRY)
+    return serving.score_registered(_test_rows(feats, stratified), registered)
+
+
 def _test_rows(feats, stratified=False):
     complete = training.complete_training_rows(feats)
     split = training.stratified_split(complete) if stratified else training.holdout_split(complete)
@@ -93,9 +102,9 @@ def _test_rows(feats, stratified=False):
 
 def test_forest_and_kernel_beat_the_mean(spark, tmp_path):
     feats = feature_table(spark, "nonlinear", seed=5)
-    forest = _laws(registry.train_forest(feats, _run(spark, tmp_path, "random_forest")).collect(), 400)
-    assert forest.metrics.r2 > 0.3
-    assert _rmse(PipelineModel.load(forest.model_path).transform(_test_rows(feats))) == pytest.approx(forest.metrics.rmse)
+    trees = _laws(registry.train_forest(feats, _run(spark, tmp_path, "random_forest")).collect(), 400)
+    assert trees.metrics.r2 > 0.3
+    assert _rmse(_reloaded(spark, feats, trees)) == pytest.approx(trees.metrics.rmse)
     svr = _laws(registry.train_kernel_svr(feats, _run(spark, tmp_path, "svr")).collect(), 400)
     assert svr.metrics.r2 > 0.3
 
@@ -104,13 +113,51 @@ def test_two_classes_reload_from_a_city_name_with_special_characters(spark, tmp_
     city = "St. John's / Süd"
     feats = feature_table(spark, "classes", seed=6, city=city).withColumn("aqi", F.when(F.col("aqi") > 3, 5).otherwise(2).cast("long"))
     r = _laws(registry.train_logistic(feats, _run(spark, tmp_path, "logistic_multiclass")).collect(), 400)
-    scored = PipelineModel.load(r.model_path).transform(_test_rows(feats, stratified=True))
+    scored = _reloaded(spark, feats, r, stratified=True)
     assert _rmse(scored) == pytest.approx(r.metrics.rmse)
     pairs = scored.groupBy("aqi", "predicted").count().collect()
     matrix = [[sum(p["count"] for p in pairs if (p.aqi, p.predicted) == (a, b)) for b in (2, 5)] for a in (2, 5)]
     assert r.metrics.confusion_matrix == matrix
 
 
+def test_forests_of_split_cities_equal_whole_ones(spark):
+    rows = feature_table(spark, "nonlinear", n=300, seed=9, city="x").unionByName(feature_table(spark, "nonlinear", n=90, seed=10, city="y"))
+
+    def grown(per_slice):
+        nodes = forest.fit_forests(rows, ["city"], ["pm2_5", "pm10", "temperature"], "aqi", ["_id"], trees=4, depth=5, per_slice=per_slice)
+        return nodes.toPandas().sort_values(["city", "tree", "node"]).reset_index(drop=True)
+
+    whole, split = grown(1000), grown(100)
+    assert set(whole["city"]) == {"x", "y"} and whole["node"].max() > 30
+    assert whole.equals(split)
+
+
+def test_more_cities_need_no_more_jobs(spark, tmp_path):
+    def jobs(cities):
+        rows = [feature_table(spark, "nonlinear", n=60, seed=i, city=f"c{i}") for i in range(cities)]
+        feats = reduce(DataFrame.unionByName, rows).checkpoint()
+        spark.sparkContext.setJobGroup(f"{cities} cities", "")
+        registry.train_forest(feats, _run(spark, tmp_path, "random_forest")).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{cities} cities"))
+
+    assert jobs(2) == jobs(7) > 0
+
+
+def test_every_kind_reproduces_its_registered_errors(spark):
+    feats = feature_table(spark, "classes", n=150, seed=11, city="p").unionByName(
+        feature_table(spark, "classes", n=80, seed=12, city="q")).unionByName(feature_table(spark, "classes", n=20, seed=13, city="few"))
+    scored = registry.score_with_all_kinds(feats).toPandas()
+    assert len(scored) == 4 * 230 and set(scored["city"]) == {"p", "q"}
+    for (kind, city), rows in scored.groupby(["model_name", "city"]):
+        test = rows[rows["split"] == "test"]
+        assert len(test) == {"p": 30, "q": 16}[city]
+        assert _rmse_of(test) == pytest.approx(rows["registered_rmse"].iloc[0]), kind
+
+
+def _rmse_of(rows):
+    return float(np.sqrt(np.mean((rows["predicted"] - rows["aqi"]) ** 2)))
+
+
 def test_saved_ridge_and_kernel_models_hold_their_scaler(spark, tmp_path):
     feats = feature_table(spark, "linear", n=100, seed=7, city="L'Île/Ost").unionByName(
         feature_table(spark, "linear", n=60, seed=8, city="empty").withColumn("humidity", F.lit(None).cast("double")))
