@@ -5,15 +5,13 @@ one task, so a megacity holding a third of all rows would pin one executor.
 These operators partition by ``(key, time bucket)`` instead. Buckets are cut
 by row count, not by duration, so that each holds about ``rows_per_bucket``
 rows however unevenly they are spread in time; quiet cities get one bucket, a
-busy city gets many. Rows near bucket
-edges are carried across buckets so the results are exactly those of an
-unbucketed window:
+busy city gets many, and a crowded minute is cut between its rows. What a bucket
+needs from others is copied into it, so the results are exactly those of an
+unbucketed window, and each window runs once:
 
 * the nearest as-of join adds, to every bucket, the last right-side row of
   any earlier bucket and the first of any later bucket (two rows per bucket);
-* trailing row windows compute every row inside its bucket, then recompute
-  the first ``context`` rows of each bucket over a small side table that
-  holds only the first and last ``context`` rows of every bucket.
+* trailing row windows get the last few rows of earlier buckets as context.
 """
 
 from __future__ import annotations
@@ -27,12 +25,15 @@ from airshed.functions.calendar import epoch_seconds
 from airshed.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
+CONTEXT = "_context"  # marks rows copied from earlier buckets
 
 # Rows per (key, bucket) partition before a key is split in time.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
 # Rows are counted in slices of this many seconds before they are grouped into buckets.
 SLICE_SECONDS = 60
+# Crowded slices are cut by a sample with about this many rows for each bucket.
+SAMPLE_ROWS = 64
 
 # Largest derived table broadcast to every executor, in rows and in bytes of its text form.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -59,35 +60,81 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def assign_buckets(frames: list[DataFrame], keys: list[str], ts: str,
-                   rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> tuple[list[DataFrame], bool]:
+                   rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET,
+                   ids: list[str] | None = None) -> tuple[list[DataFrame], bool]:
     """Add a ``_bucket`` column to each frame, using one time grid per key for all frames.
 
     Returns the frames and whether any key was split into several buckets. A key
     of up to ``rows_per_bucket`` rows stays whole; if all do, no join is added.
     The rows of a larger key are counted per minute, and a new bucket starts
-    whenever their running total passes a multiple of ``rows_per_bucket``, so a
-    bucket exceeds it by less than one minute's rows. ``rows_per_bucket=None``
-    never splits.
+    whenever their running total passes a multiple of ``rows_per_bucket``. A minute
+    that holds more rows than that is cut between its rows, at times and ids taken
+    from a sample. ``ids`` names each frame's column that orders equal times; rows of
+    the first frame with one time may then lie in several buckets, those of the other
+    frames lie in the first of these. Without ``ids`` no minute is cut, and
+    ``rows_per_bucket=None`` never splits.
     """
     whole = [f.withColumn(BUCKET, F.lit(0).cast("long")) for f in frames]
     if rows_per_bucket is None:
         return whole, False
     time_slice = F.floor(epoch_seconds(F.col(ts)) / SLICE_SECONDS)
-    times = _union_all([f.select(*keys, time_slice.alias("_slice")) for f in frames])
+    names = ids or [None] * len(frames)
+    times = _union_all([f.select(*keys, time_slice.alias("_slice"), F.col(ts).alias("_at"),
+                                 (F.col(name) if name else F.lit(None).cast("long")).alias("_id"))
+                        for f, name in zip(frames, names)])
     large = times.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_bucket)
     if large.isEmpty():
         return whole, False
     ensure_checkpoint_dir(times.sparkSession)
     per_key = Window.partitionBy(*keys)
     earlier = F.sum("_n").over(per_key.orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
-    lookup = (times.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    sampled = F.pmod(F.xxhash64("_at", "_id"), F.lit(max(1, rows_per_bucket // SAMPLE_ROWS))) == 0
+    counts = (times.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
               .withColumns({"_all": F.sum("_n").over(per_key), "_earlier": earlier})
               .where(F.col("_all") > rows_per_bucket)
-              .select(*keys, "_slice", F.floor(F.col("_earlier") / rows_per_bucket).alias(BUCKET)).checkpoint())
-    lookup = F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
-    return [f.withColumn("_slice", time_slice).join(lookup, [*keys, "_slice"], "left")
-            .withColumn(BUCKET, F.coalesce(BUCKET, F.lit(0).cast("long"))).select(*f.columns, BUCKET)
-            for f in frames], True
+              .select(*keys, "_slice", (F.col("_n") > rows_per_bucket).alias("_crowded"),
+                      F.floor(F.col("_earlier") / rows_per_bucket).alias(BUCKET),
+                      F.floor((F.col("_earlier") + F.col("_n")) / rows_per_bucket).alias("_next")).checkpoint())
+    crowded = counts.where("_crowded") if ids else counts.where(F.lit(False))
+    # Every so many rows of the sample a new bucket starts, up to the number that the next minute starts with.
+    step = min(rows_per_bucket, SAMPLE_ROWS)
+    cuts = times.where(sampled).join(crowded.select(*keys, "_slice"), [*keys, "_slice"]).groupBy(*keys, "_slice").agg(
+        F.array_sort(F.collect_list(F.struct("_at", "_id"))).alias("_sample")).select(
+        *keys, "_slice", F.filter("_sample", lambda _, i: (i + 1) % step == 0).alias("_cuts"))
+    lookup = bounded_broadcast(counts.join(cuts, [*keys, "_slice"], "left").select(
+        *keys, "_slice", BUCKET, F.slice("_cuts", F.lit(1), (F.col("_next") - F.col(BUCKET)).cast("int")).alias("_cuts")))
+
+    def placed(frame: DataFrame, id_col: str | None) -> DataFrame:
+        def passed(cut: Column) -> Column:
+            before = cut["_at"] < F.col(ts)
+            return before | ((cut["_at"] == F.col(ts)) & (cut["_id"] <= F.col(id_col))) if id_col else before
+
+        inner = F.coalesce(F.size(F.filter("_cuts", passed)), F.lit(0))
+        inner = F.when(F.col("_cuts").isNotNull(), inner).otherwise(0)
+        return (frame.withColumn("_slice", time_slice).join(lookup, [*keys, "_slice"], "left")
+                .withColumn(BUCKET, F.coalesce(F.col(BUCKET) + inner, F.lit(0)).cast("long")).select(*frame.columns, BUCKET))
+
+    return [placed(f, names[0] if i == 0 else None) for i, f in enumerate(frames)], True
+
+
+def with_context(rows: DataFrame, keys: list[str], ts: str, tiebreak: list[str], context: int) -> DataFrame:
+    """Copy the last ``context`` rows before each bucket into it, with ``_context`` true.
+
+    The copies are few and written once, so later steps see one plain table.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    part = [*keys, BUCKET]
+    latest = Window.partitionBy(*part).orderBy(F.col(ts).desc(), *[F.col(c).desc() for c in tiebreak])
+    row = F.struct(F.col(ts).alias("_o0"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(tiebreak, 1)],
+                   F.struct(*[c for c in rows.columns if c not in part]).alias("_row"))
+    ends = (rows.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") <= context)
+            .groupBy(*part).agg(F.array_sort(F.collect_list(row)).alias("_end")))
+    # Every bucket listed holds a row, so this many buckets hold enough of them.
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(-context, -1)
+    before = F.flatten(F.collect_list("_end").over(earlier))
+    copies = (ends.withColumn("_end", before).select(*part, F.explode(F.slice(
+        F.reverse("_end"), F.lit(1), F.lit(context))).alias("_copy")).select(*part, "_copy._row.*").checkpoint())
+    return rows.withColumn(CONTEXT, F.lit(False)).unionByName(copies.withColumn(CONTEXT, F.lit(True)))
 
 
 def nearest_asof(left: DataFrame, right: DataFrame, keys: list[str], ts: str,
@@ -107,7 +154,9 @@ def nearest_asof(left: DataFrame, right: DataFrame, keys: list[str], ts: str,
     ``right_cols`` maps output column name to right column name. The result
     keeps the left columns and is hash-partitioned by ``(keys, _bucket)``.
     """
-    (left_b, right_b), split = assign_buckets([left, right], keys, ts, rows_per_bucket)
+    order = right_order[0]
+    (left_b, right_b), split = assign_buckets([left, right], keys, ts, rows_per_bucket,
+                                              [order, order] if order in left.columns else None)
     return nearest_asof_bucketed(left_b, right_b, keys, ts, right_order, right_cols, split,
                                  keep_bucket, [c for c in left.columns])
 
@@ -201,34 +250,19 @@ def add_trailing_trends(df: DataFrame, keys: list[str], ts: str, tiebreak: list[
     """Per key, in (ts, tiebreak) order: change from the previous row (0 on the first)
     and trailing means over the last N rows (fewer at a series start).
 
-    Rows count, not time. ``df`` must carry ``_bucket`` (see ``assign_buckets``);
-    with ``bucketed=False`` every key is one bucket and no edge repair runs.
+    Rows count, not time. ``df`` must carry ``_bucket`` (see ``assign_buckets``).
+    Unless every key is one bucket (``bucketed=False``), rows copied by ``with_context``
+    complete the windows and are dropped; they are added here if ``df`` has none.
     """
     spans = tuple(sorted(mean_cols))
-    context = max(max(spans) - 1, 1)
-    order = [F.col(ts).asc(), *[F.col(c).asc() for c in tiebreak]]
-    w1 = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-
-    def named(frame: DataFrame, w: Window) -> DataFrame:
-        cols = _trend_columns(F.col(value), w, spans)
-        frame = frame.withColumn(change_col, cols["_change"])
-        for span, name in mean_cols.items():
-            frame = frame.withColumn(name, cols[f"_mean{span}"])
-        return frame
-
-    if not bucketed:
-        return named(df, w1)
-
-    first = (df.withColumn("_rn", F.row_number().over(w1))
-             .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, BUCKET))))
-    first = named(first, w1).withColumns({
-        "_head": F.col("_rn") <= context,
-        "_tail": F.col("_rn") > F.col("_n") - context,
-    })
-    # The first `context` rows of a bucket lack predecessors from earlier buckets.
-    # Within a key, the head and tail rows of all buckets, in (bucket, rn) order,
-    # give every head row exactly its true predecessors.
-    w2 = Window.partitionBy(*keys).orderBy(F.col(BUCKET).asc(), F.col("_rn").asc())
-    repaired = named(first.filter(F.col("_head") | F.col("_tail")), w2).filter(F.col("_head"))
-    helper = ["_rn", "_n", "_head", "_tail"]
-    return first.filter(~F.col("_head")).unionByName(repaired).drop(*helper)
+    if bucketed and CONTEXT not in df.columns:
+        df = with_context(df, keys, ts, tiebreak, trend_context(mean_cols))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(F.col(ts).asc(), *[F.col(c).asc() for c in tiebreak])
+    cols = _trend_columns(F.col(value), w, spans)
+    trends = df.withColumns({change_col: cols["_change"], **{name: cols[f"_mean{span}"] for span, name in mean_cols.items()}})
+    return trends.where(~F.col(CONTEXT)).drop(CONTEXT) if bucketed else trends
+
+
+def trend_context(mean_cols: dict[int, str]) -> int:
+    """How many earlier rows the change and the trailing means look at."""
+    return max(max(mean_cols) - 1, 1)

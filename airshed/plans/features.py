@@ -14,7 +14,7 @@ from airshed.functions.calendar import calendar_columns
 from airshed.functions.measures import nan_to_null, pm_ratio, temperature_band, truncated, zero_filled
 from airshed.operators.series import (
     BUCKET, DEFAULT_ROWS_PER_BUCKET, add_trailing_trends, assign_buckets, nearest_asof,
-    nearest_asof_bucketed,
+    nearest_asof_bucketed, trend_context, with_context,
 )
 from airshed.schemas import FEATURE_COLUMNS
 from airshed.sources.tables import read_table
@@ -97,10 +97,13 @@ def build_features_keyed(pollution: DataFrame, weather: DataFrame, tiebreak: lis
     ``weather_order``; trends follow (timestamp, tiebreak) order per key. The
     as-of join and the trend windows share one ``(key, _bucket)`` partitioning.
     """
-    (left_b, right_b), split = assign_buckets([pollution, weather], keys, "timestamp", rows_per_bucket)
+    (left_b, right_b), split = assign_buckets([pollution, weather], keys, "timestamp", rows_per_bucket,
+                                              [tiebreak[0], weather_order[0]])
+    if split:
+        left_b = with_context(left_b, keys, "timestamp", tiebreak, trend_context(TREND_MEANS))
     pairs = nearest_asof_bucketed(left_b, right_b, keys, "timestamp", weather_order,
                                   weather_cols or {"temperature": "temperature", "humidity": "humidity"}, split,
-                                  keep_bucket=True, left_cols=pollution.columns)
+                                  keep_bucket=True, left_cols=[c for c in left_b.columns if c != BUCKET])
     return features_from_pairs(pairs, tiebreak, keys, bucketed=split).drop(BUCKET)
 
 
@@ -151,7 +154,7 @@ def _pollution_trends(spark: SparkSession, data_dir: str,
     df = pollution_series(spark, data_dir).select(
         "reading_id", "city", "timestamp",
         F.coalesce(F.col("aqi"), F.lit(0).cast("bigint")).alias("aqi"))
-    (bucketed,), split = assign_buckets([df], KEYS, "timestamp", rows_per_bucket)
+    (bucketed,), split = assign_buckets([df], KEYS, "timestamp", rows_per_bucket, ["reading_id"])
     return add_trends(bucketed, ["reading_id"], bucketed=split).drop(BUCKET)
 
 

@@ -4,7 +4,7 @@ against their single-bucket form."""
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators.series import nearest_asof
+from airshed.operators.series import assign_buckets, nearest_asof
 from airshed.plans import features, read_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -55,3 +55,28 @@ def test_edge_cases_of_nearest_join(spark):
                                     {"v": "v"}, rows_per_bucket=rows)
         got = [r.v for r in out.orderBy("reading_id").collect()]
         assert got == ["a", "b", "b", "c", "d", "d", None]
+
+
+def test_city_with_one_crowded_minute_is_split(spark):
+    """Made-up readings, most of them within one minute and many at one instant."""
+    base = F.lit("2024-10-01 00:00:00").cast("timestamp_ntz")
+
+    def readings(n, first_id):
+        second = F.when(F.col("id") % 3 == 0, 30).when(F.col("id") % 10 == 1, F.col("id") * 60).otherwise(F.col("id") % 60)
+        return spark.range(n).select((F.col("id") + first_id).alias("reading_id"), F.lit("x").alias("city"),
+                                     F.timestamp_add("SECOND", second, base).alias("timestamp"), F.col("id"))
+
+    pollution = readings(600, 0).select("reading_id", "city", "timestamp", (F.col("id") % 5 + 1).alias("aqi"),
+                                        F.col("id").cast("double").alias("pm2_5"), F.lit(9.0).alias("pm10")).checkpoint()
+    weather = readings(300, 150).select("reading_id", "city", "timestamp", (F.col("id") % 40).cast("double").alias("temperature"),
+                                        F.lit(5.0).alias("humidity")).checkpoint()
+    (rows, _), split = assign_buckets([pollution, weather], ["city"], "timestamp", 50, ["reading_id", "reading_id"])
+    sizes = [r["count"] for r in rows.groupBy("_bucket").count().collect()]
+    assert split and max(sizes) <= 100
+
+    whole = features.build_features(pollution, weather, rows_per_bucket=None)
+    for size in (50, 7):
+        cut = features.build_features(pollution, weather, rows_per_bucket=size)
+        assert whole.exceptAll(cut).count() == 0 and cut.count() == 600
+    windows = [frame._jdf.queryExecution().optimizedPlan().toString().count("Window [") for frame in (whole, cut)]
+    assert windows[0] > 0 and windows[1] <= windows[0] + 2  # two small ones pick the rows carried over for the nearest join
