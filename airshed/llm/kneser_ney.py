@@ -178,12 +178,18 @@ def write_words(words: DataFrame, folder: str, parts: int) -> DataFrame:
 
 
 def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
-    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more, from the numbers of counts 1 to 4."""
-    if not (ones and twos):
-        return np.array([0, 0.5, 0.5, 0.5])
+    """What modified Kneser-Ney takes off counts of 0, 1, 2 and more, from the numbers of counts 1 to 4.
+
+    Where a corpus stores its texts several times, high counts outnumber low ones and the
+    estimates leave nothing for unseen words. Each that is not strictly between nothing
+    and the whole count is replaced by the fixed discount, so no word has probability 0.
+    """
+    fixed = np.array([0, 0.5, 1.0, 1.5])
+    if not (ones and twos and threes):
+        return fixed
     y = ones / (ones + 2 * twos)
-    off = [0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes if threes else 1.5]
-    return np.clip(off, 0, [0, 1, 2, 3])
+    off = np.array([0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes])
+    return np.where((off > 0) & (off < [1, 1, 2, 3]), off, fixed)
 
 
 def train(documents: DataFrame, folder: str) -> None:
