@@ -117,6 +117,38 @@ def solve_statistics(stats: DataFrame, features: list[str], keys: list[str], alp
     return stats.mapInPandas(_solver(keys, len(features), alpha), _model_schema(key_fields))
 
 
+def running_statistics(stats: DataFrame, features: list[str], keys: list[str], period: str, periods: int) -> DataFrame:
+    """Sufficient statistics of all rows up to and including each period, from those of single periods.
+
+    ``period`` numbers them from 0 to ``periods`` - 1. Every period from a key's first
+    one on has a row. Later rows never enter earlier statistics.
+    """
+    p = len(features)
+
+    def run(own: pd.DataFrame) -> pd.DataFrame:
+        n, mean, products, rows = 0, np.zeros(p + 1), np.zeros((p + 1, p + 1)), []
+        parts = {int(rec[period]): rec for rec in own.to_dict("records")}
+        for at in range(min(parts), periods):
+            rec = parts.get(at)
+            if rec is not None:
+                new, n_new = np.array([*[rec[f"_m{i}"] for i in range(p)], rec["_ym"]], dtype=float), int(rec["_n"])
+                spread = np.array([[rec[f"_c{min(i, j)}_{max(i, j)}"] for j in range(p)] + [rec[f"_cy{i}"]] for i in range(p)]
+                                  + [[rec[f"_cy{i}"] for i in range(p)] + [rec["_yv"]]], dtype=float)
+                apart = new - mean
+                products = products + n_new * spread + np.outer(apart, apart) * (n * n_new / (n + n_new))
+                n += n_new
+                mean = mean + apart * (n_new / n)
+            cov = products / n
+            values = {"_n": n, "_ym": mean[p], "_yv": cov[p, p]}
+            for i in range(p):
+                values |= {f"_m{i}": mean[i], f"_s{i}": np.sqrt(max(cov[i, i], 0.0)), f"_cy{i}": cov[i, p]}
+                values |= {f"_c{i}_{j}": cov[i, j] for j in range(i, p)}
+            rows.append({**{k: rec0 for k, rec0 in zip(keys, own[keys].iloc[0])}, period: at, **values})
+        return pd.DataFrame(rows, columns=own.columns)
+
+    return stats.groupBy(*keys).applyInPandas(run, stats.schema)
+
+
 def linear_prediction(features: list[str]) -> Column:
     """intercept + sum_j coef[j] * (x_j - mean[j]) / scale[j], on joined model columns."""
     total = F.col("intercept")

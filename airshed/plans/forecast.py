@@ -8,12 +8,17 @@ per calendar date, rounded and labelled.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import day_of_week, is_weekend
 from airshed.functions.measures import aqi_category, clamp_at_zero, round_half_even
-from airshed.models.ridge import fit_ridge, linear_prediction, predict, with_model
+from airshed.models.ridge import (
+    fit_ridge, linear_prediction, predict, running_statistics, solve_statistics, sufficient_statistics, with_model,
+)
+from airshed.operators.series import bounded_broadcast
 from airshed.plans import features as feat
 from airshed.plans.training import MIN_FORECAST_ROWS, complete_forecast_rows, latest_observation, stored_features
 from airshed.schemas import FORECAST_FEATURES, TARGET
@@ -64,22 +69,22 @@ def horizon_grid(features: DataFrame, tiebreak: str = "_id", hours: int = HORIZO
     return grid_from_seeds(latest_observation(features, tiebreak, [tiebreak, "timestamp", *SEED_MEASURES]), hours)
 
 
-def grid_from_seeds(seeds: DataFrame, hours: int = HORIZON_HOURS) -> DataFrame:
-    """``hours`` hourly input rows after each seed row (city, timestamp, measures)."""
-    grid = seeds.select("city", "timestamp", *SEED_MEASURES,
+def grid_from_seeds(seeds: DataFrame, hours: int = HORIZON_HOURS, keys: list[str] = KEYS) -> DataFrame:
+    """``hours`` hourly input rows after each seed row (keys, timestamp, measures)."""
+    grid = seeds.select(*keys, "timestamp", *SEED_MEASURES,
                         F.explode(F.sequence(F.lit(1), F.lit(hours))).alias("step"))
     target = F.timestamp_add("HOUR", F.col("step"), F.col("timestamp"))
     dow = day_of_week(F.col("target_time"))
     return (grid.withColumn("target_time", target)
-            .select("city", F.col("step").cast("int").alias("step"), "target_time",
+            .select(*keys, F.col("step").cast("int").alias("step"), "target_time",
                     F.to_date("target_time").alias("date"), F.hour("target_time").alias("hour"),
                     dow.alias("day_of_week"), is_weekend(dow).alias("is_weekend"), *SEED_MEASURES))
 
 
-def hourly_forecast(grid: DataFrame, model: DataFrame) -> DataFrame:
-    """Clamped hourly predictions for the grid rows of cities with a model."""
-    scored = with_model(grid, model, KEYS)
-    return scored.select("city", "step", "target_time", "date",
+def hourly_forecast(grid: DataFrame, model: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Clamped hourly predictions for the grid rows of keys with a model."""
+    scored = with_model(grid, model, keys)
+    return scored.select(*keys, "step", "target_time", "date",
                          clamp_at_zero(linear_prediction(FORECAST_FEATURES)).alias("predicted_aqi"))
 
 
@@ -106,6 +111,49 @@ def forecast_days(features: DataFrame, tiebreak: str = "_id", model_path: str |
     return daily_forecast(hourly_forecast(horizon_grid(features, tiebreak), model))
 
 
+# Backtest ------------------------------------------------------------------------
+
+# Mondays at midnight, from the third week of the season on.
+CUTOFFS = [dt.datetime(2024, 10, 14) + dt.timedelta(weeks=week) for week in range(11)]
+
+
+def backtest(features: DataFrame, readings: DataFrame, cutoffs: list[dt.datetime] = CUTOFFS) -> DataFrame:
+    """Replay the forecast job at past times and compare it with the readings that followed.
+
+    One row per city and cutoff at which the city had enough complete rows: ``n_days``
+    with a forecast and readings, and over these the mean absolute error, its root mean
+    square and the bias. Features are aggregated once, by the stretch between cutoffs
+    they fall in; running sums then give the model of every cutoff.
+    """
+    cutoffs = sorted(set(cutoffs))
+    times = F.array(*[F.lit(c).cast("timestamp_ntz") for c in cutoffs])
+    keys, last = ["city", "period"], len(cutoffs) - 1
+    placed = features.withColumn("period", F.size(F.filter(times, lambda c: c < F.col("timestamp")))).where(F.col("period") <= last)
+    stats = sufficient_statistics(complete_forecast_rows(placed), FORECAST_FEATURES, TARGET, keys)
+    running = running_statistics(stats, FORECAST_FEATURES, KEYS, "period", len(cutoffs))
+    model = solve_statistics(running, FORECAST_FEATURES, keys, ALPHA, MIN_FORECAST_ROWS).checkpoint()
+
+    row = F.struct("timestamp", "_id", *SEED_MEASURES)
+    latest = placed.groupBy(*keys).agg(F.max_by(row, F.struct("timestamp", "_id")).alias("row"))
+    seeds = latest.select("city", "row", F.explode(F.sequence(F.col("period"), F.lit(last))).alias("period")).groupBy(*keys).agg(
+        F.max_by("row", F.struct("row.timestamp", "row._id")).alias("row")).select(*keys, "row.*").checkpoint()
+    hourly = hourly_forecast(grid_from_seeds(seeds, keys=keys), model, keys)
+    daily = hourly.groupBy(*keys, "date").agg(F.avg("predicted_aqi").alias("predicted"))
+
+    # A reading can follow several cutoffs that lie close together.
+    horizon = F.expr(f"INTERVAL {HORIZON_HOURS} HOURS")
+    following = F.filter(F.sequence(F.lit(0), F.lit(last)), lambda i: (F.get(times, i) < F.col("timestamp"))
+                         & (F.col("timestamp") <= F.get(times, i) + horizon))
+    seen = readings.select("reading_id", "city", "timestamp", TARGET).where(F.size(following) > 0).dropDuplicates(["reading_id"])
+    ends = seeds.select(*keys, (F.col("timestamp") + horizon).alias("end"))
+    observed = seen.withColumn("period", F.explode(following)).join(bounded_broadcast(ends), keys).where(
+        F.col("timestamp") <= F.col("end")).groupBy(*keys, F.to_date("timestamp").alias("date")).agg(F.avg(TARGET).alias("observed"))
+    error = F.col("predicted") - F.col("observed")
+    return daily.join(observed, [*keys, "date"], "left").groupBy(*keys).agg(
+        F.count(error).alias("n_days"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(error).alias("bias")).select("city", F.get(times, F.col("period")).alias("cutoff"), "n_days", "mae", "rmse", "bias")
+
+
 # Queries -------------------------------------------------------------------------
 
 def ridge_per_city_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +196,9 @@ def forecast_from_readings_query(spark: SparkSession, data_dir: str) -> DataFram
     rows = feat.build_features(feat.pollution_series(spark, data_dir), feat.weather_series(spark, data_dir))
     # Built once and read by both the model fit and the latest-row pass.
     return forecast_days(rows.checkpoint(eager=True), "reading_id")
+
+
+def forecast_backtest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the three-day forecaster replayed from every Monday of the season."""
+    ensure_checkpoint_dir(spark)
+    return backtest(stored_features(spark, data_dir), read_table(spark, data_dir, "air_readings"))

@@ -21,7 +21,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from functools import reduce
+from collections.abc import Callable
+from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from airshed.plans.forecast import fit_metrics
 from airshed.plans.training import (
     MIN_TRAIN_ROWS, SEED, complete_training_rows, holdout_split, stored_features, stratified_split,
 )
+from airshed.plans.versions import VersionedTable
 from airshed.schemas import FULL_FEATURES, REGISTRY, TARGET
 from airshed.session import ensure_checkpoint_dir, new_run_dir, store_root
 from airshed.sources.tables import read_table
@@ -61,15 +63,20 @@ LOGISTIC_MAX_ITER = 500
 
 
 class Run:
-    """Names and paths of one training run."""
+    """Names and paths of one training run.
 
-    def __init__(self, spark: SparkSession, prefix: str, registry_dir: str | None = None):
+    A run that is repeated under the same ``run_id``, after a failure or by mistake,
+    registers each of its models once.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str, registry_dir: str | None = None, run_id: str | None = None):
         now = dt.datetime.now()
         self.spark = spark
         self.trained_at = now.isoformat()
         self.root = (registry_dir or f"{store_root(spark)}/model_registry").rstrip("/")
         self.model_dir = f"{self.root}/models/{prefix}_{now.strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:6]}"
-        self.registry_path = f"{self.root}/registry"
+        self.run_id = run_id or self.model_dir.rsplit("/", 1)[1]
+        self.registry = VersionedTable(spark, f"{self.root}/registry")
         self.errors_path = f"{self.root}/errors"
 
     def city_path(self, key: str) -> str:
@@ -94,9 +101,9 @@ def _report_skipped(run: Run, model_name: str, features: DataFrame, trained: Dat
                .select(F.lit(model_name).alias("model_name"), "city", F.lit(run.trained_at).alias("trained_at"),
                        F.lit(f"no model: fewer than {MIN_TRAIN_ROWS} complete rows, too few rows or classes to "
                              "split, or a fit that did not converge").alias("error")))
-    skipped.write.mode("append").json(run.errors_path)
-    n = (run.spark.read.schema(skipped.schema).json(run.errors_path)
-         .where((F.col("trained_at") == run.trained_at) & (F.col("model_name") == model_name)).count())
+    own = f"{run.errors_path}/run={run.model_dir.rsplit('/', 1)[1]}"
+    skipped.write.mode("errorifexists").json(own)
+    n = run.spark.read.schema(skipped.schema).json(own).count()
     if n:
         log.error("%s: %d cities skipped, listed in %s", model_name, n, run.errors_path)
 
@@ -124,14 +131,28 @@ def _split_sizes(split: DataFrame) -> DataFrame:
 
 
 def _finish(run: Run, model_name: str, features: DataFrame, registry: DataFrame) -> DataFrame:
-    """Append this run's registry rows, report skipped cities, return the rows as written."""
-    registry.write.mode("append").json(run.registry_path)
-    written = (run.spark.read.schema(REGISTRY).json(run.registry_path)
-               .filter(F.col("model_path").startswith(f"{run.model_dir}/")))
+    """Register this run's models, report skipped cities, return the rows as written."""
+    run.registry.commit(run.run_id, lambda folder: registry.write.json(folder))
+    written = registered_by(run)
     _report_skipped(run, model_name, features, written)
     return written
 
 
+def registered_by(run: Run) -> DataFrame | None:
+    """The registry rows of a run, None if it has not registered any yet."""
+    folder = run.registry.folder_of(run.run_id)
+    return run.spark.read.schema(REGISTRY).json(folder) if folder else None
+
+
+def once(train: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a trainer return what its run has registered before instead of training again."""
+    @wraps(train)
+    def trained(features: DataFrame, run: Run, *args, **options) -> DataFrame:
+        before = registered_by(run)
+        return train(features, run, *args, **options) if before is None else before
+    return trained
+
+
 def _prepared(features: DataFrame, stratified: bool = False, seed: int = SEED) -> DataFrame:
     """The complete rows of cities with enough of them, split once for all later steps."""
     ensure_checkpoint_dir(features.sparkSession)
@@ -142,6 +163,7 @@ def _prepared(features: DataFrame, stratified: bool = False, seed: int = SEED) -
 
 # Ridge ---------------------------------------------------------------------------
 
+@once
 def train_ridge(features: DataFrame, run: Run, keys: list[str] = KEYS, seed: int = SEED) -> DataFrame:
     """Per-key standardized ridge (alpha 1) on the 13 features; returns registry rows."""
     split = _prepared(features, seed=seed)
@@ -161,6 +183,7 @@ def train_ridge_pooled(features: DataFrame, run: Run, label: str = "all", seed:
 
 # Kernel regression ---------------------------------------------------------------
 
+@once
 def train_kernel_svr(features: DataFrame, run: Run, seed: int = SEED,
                      components: int = kernel.DEFAULT_COMPONENTS,
                      max_passes: int = kernel.MAX_PASSES) -> DataFrame:
@@ -223,6 +246,7 @@ def confusion_matrices(scored: DataFrame) -> DataFrame:
         "classes", lambda a: F.transform("classes", lambda p: count(a, p))).alias("confusion_matrix"))
 
 
+@once
 def train_forest(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame:
     """Per-city random forest (100 trees, depth 10, bootstrap, all features per split)."""
     split = _prepared(features, seed=seed)
@@ -232,6 +256,7 @@ def train_forest(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame:
     return _finish(run, FOREST[0], features, _registry_frame(run, FOREST[0], fit_metrics(scored), _split_sizes(split)))
 
 
+@once
 def train_logistic(features: DataFrame, run: Run, seed: int = SEED) -> DataFrame:
     """Per-city class-weighted multinomial logistic regression (C = 1, at most 500 steps)."""
     split = _prepared(features, stratified=True, seed=seed)

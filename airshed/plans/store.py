@@ -1,8 +1,8 @@
 """The feature table: an append-only, date-partitioned Parquet table.
 
-Appends add files. Replacing the rows of some cities writes a new version of the
-table to a folder of its own, so readers keep a whole table until they switch and
-nothing stored is deleted.
+Appends add files. Replacing rows writes a new version of the table to a folder of its
+own. Jobs that change a table commit to its manifest (``versions``), which readers
+follow, so they see a whole table at any time and nothing stored is deleted.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.partitioning import spread_by_key
-from airshed.operators.series import bounded_broadcast
+from airshed.operators.series import (
+    DEFAULT_ROWS_PER_BUCKET, assign_buckets, bounded_broadcast, nearest_asof_bucketed, trend_context, with_context,
+)
 from airshed.plans import features as feat
 from airshed.plans import read_sql
+from airshed.plans.versions import VersionedTable
 from airshed.schemas import AQI_FEATURES, FEATURE_COLUMNS
 from airshed.session import ensure_checkpoint_dir, new_run_dir
 from airshed.sources.tables import clean_doubles, read_table, table_path
@@ -113,11 +116,55 @@ def merge_new_keys(new_rows: DataFrame, stored: DataFrame, write_path: str,
     return rows
 
 
+def read_current(table: VersionedTable) -> DataFrame:
+    """The rows that the table's manifest names (``_id`` + 17 columns)."""
+    return read_features(table.spark, table.folders())
+
+
+def merge_into(table: VersionedTable, new_rows: DataFrame, job: str) -> DataFrame:
+    """Append to a table the fresh rows whose (city, timestamp) it lacks, as one commit; return them.
+
+    Neither the same job nor another one with the same rows adds anything again.
+    """
+    ensure_checkpoint_dir(new_rows.sparkSession)
+    rows = rows_for_new_keys(new_rows, read_current(table)).checkpoint(eager=True)
+    if not rows.isEmpty():
+        table.commit(job, lambda folder: append_features(record_ids(rows), folder))
+    return rows
+
+
+def repair_features(stored: DataFrame, weather: DataFrame, rows_per_bucket: int | None = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """The stored rows without rerun duplicates, with measured humidity and all derived columns anew.
+
+    Of each (city, timestamp) the row written last stays. Its humidity, which live polls
+    fill with wind speed, becomes that of the nearest weather reading if that has one.
+    Missing measures become 0. Repairing repaired rows changes nothing.
+    """
+    kept = latest_per_key(clean_doubles(stored)).select("_id", "city", "timestamp", "aqi", "pm2_5", "pm10", "temperature", "humidity")
+    (left, right), split = assign_buckets([kept, weather], feat.KEYS, "timestamp", rows_per_bucket, ["timestamp", "timestamp"])
+    if split:
+        left = with_context(left, feat.KEYS, "timestamp", ["_id"], trend_context(feat.TREND_MEANS))
+    pairs = nearest_asof_bucketed(left, right, feat.KEYS, "timestamp", ["reading_id"], {"measured": "humidity"}, split,
+                                  keep_bucket=True)
+    measured = pairs.withColumn("humidity", F.coalesce("measured", "humidity")).drop("measured")
+    return feat.features_from_pairs(measured, ["_id"], bucketed=split).select(*STORE_COLUMNS)
+
+
+def feature_store_repair_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored feature table by its repaired rows, and return them as stored."""
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'repair')}/aqi_features")
+    table.adopt("earlier rows", table_path(data_dir, "aqi_features"))
+    rows = repair_features(read_table(spark, data_dir, "aqi_features"), feat.weather_series(spark, data_dir))
+    table.commit("repair", lambda folder: append_features(rows, folder), replace=True)
+    return read_current(table)
+
+
 def feature_merge_new_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build features from the readings and append those whose (city, timestamp) is new."""
     built = feat.build_features(feat.pollution_series(spark, data_dir), feat.weather_series(spark, data_dir))
-    stored = read_features(spark, table_path(data_dir, "aqi_features"))
-    return merge_new_keys(built, stored, f"{new_run_dir(spark, 'merge')}/aqi_features")
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'merge')}/aqi_features")
+    table.adopt("earlier rows", table_path(data_dir, "aqi_features"))
+    return merge_into(table, built, "readings")
 
 
 def feature_store_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
