@@ -1,18 +1,19 @@
-"""Language-model scores from an interpolated modified Kneser-Ney bigram model.
+"""Language-model scores from an interpolated modified Kneser-Ney n-gram model.
 
-The model is counted over all training documents. Each task counts the word
-pairs of its documents, pairs are dealt to parts by their hash, and each part
-writes its pairs as sorted hash arrays; what a part knows of single words is dealt
-again and written the same way. Workers map those files into memory to score
-texts, so a model may be larger than a worker's memory and is shared by all
-workers of a machine.
+The model is counted over all training documents. Each task counts the n-grams of its
+documents; they are dealt to parts by their hash, and each part writes its n-grams as
+sorted hash arrays. What a part knows of shorter n-grams, and of the words before the
+last one, is dealt again and written the same way, down to single words. Workers map
+those files into memory to score texts, so a model may be larger than a worker's memory
+and is shared by all workers of a machine.
 
 The folder of the model must be one that every worker can open by its path, such
 as a mounted share. Files are written under another name and then renamed, so a
 repeated task leaves the same files.
 
 Words are parted by ASCII white space, A-Z lower-cased; every text ends with an
-end token. A null text is an empty one.
+end token. A null text is an empty one. A task holds the word hashes of at least one
+whole text, about 100 bytes for each word of a very long one.
 """
 
 from __future__ import annotations
@@ -29,11 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 START, END = np.uint64(1), np.uint64(2)  # in place of word hashes
-SPREAD = 8  # parts over which the pairs of one first word are dealt
-COUNTED, SCORED = 6_000_000, 1_000_000  # tokens handled at once
+ORDER = 3  # words in an n-gram
+COUNTED, SCORED = 3_000_000, 1_000_000  # tokens handled at once
 LARGE = 255  # counts from here on are stored apart
 OPEN_FILES = 400  # mapped by one worker at once
-FIELDS = ("count", "follows", "one", "two", "more")
+# Of a word: its count, the distinct words it follows, and as a context the sum of its n-grams' counts
+# and how many of them have count 1, 2 or more.
+FIELDS = ("count", "follows", "total", "one", "two", "more")
+CONTEXT = FIELDS[2:]
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,22 +59,31 @@ def chunks(texts: pd.Series, most: int) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
 
 
-def previous(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    before = np.concatenate(([START], hashes[:-1]))
-    before[starts] = START
-    return before
+def windows(hashes: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
+    """The words of the n-gram that ends at each token, first to last, with a start mark before a text."""
+    place = np.arange(len(hashes)) - np.repeat(starts, np.diff(starts, append=len(hashes)))
+    return [np.where(place >= back, np.roll(hashes, back), START) for back in range(order - 1, -1, -1)]
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each pair of word hashes."""
+    """One hash for each pair of hashes."""
     mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(29)))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def pair_parts(first: np.ndarray, second: np.ndarray, parts: int) -> np.ndarray:
-    """The part of each pair: a first word's pairs lie in few parts, yet a common one's not in one."""
-    return ((first + (second % np.uint64(SPREAD)) * np.uint64(0xA0761D6478BD642F)) >> np.uint64(20)) % np.uint64(parts)
+def context_keys(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for the words before the last one."""
+    key = words[0]
+    for word in words[1:-1]:
+        key = pair_keys(key, word)
+    return key
+
+
+def gram_parts(context: np.ndarray, last: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each n-gram: those of one context lie in a sixteenth of the parts, so a common one fills none."""
+    spread = np.uint64(max(8, parts // 16))
+    return ((context + (last % spread) * np.uint64(0xA0761D6478BD642F)) >> np.uint64(20)) % np.uint64(parts)
 
 
 def word_parts(words: np.ndarray, parts: int) -> np.ndarray:
@@ -92,66 +105,96 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(partial, f"{folder}/{name}.npy")
 
 
-def count_pairs(documents: DataFrame, parts: int) -> DataFrame:
-    """``part``, ``first``, ``second`` and ``n`` for the word pairs of each task's documents."""
+def distinct_grams(words: list[np.ndarray], *counts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Distinct n-grams in the order of their hashes, their summed counts, and the hashes."""
+    keys = pair_keys(context_keys(words), words[-1])
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return [w[order[first]] for w in words], [np.add.reduceat(c[order], first, dtype=np.int64) for c in counts], keys[first]
+
+
+def columns(order: int) -> list[str]:
+    return [f"w{i}" for i in range(order)]
+
+
+def schema(order: int) -> str:
+    """N-grams with their count ``n`` and how often they stand in the texts, or contexts with their numbers."""
+    return ", ".join(["part int", *[f"{name} long" for name in (*columns(order), "n", "raw", "one", "two", "more")]])
+
+
+def as_rows(part: np.ndarray, words: list[np.ndarray], order: int, *numbers: np.ndarray) -> pd.DataFrame:
+    """Rows of ``schema``; missing words and numbers are 0."""
+    none = np.zeros(len(part), dtype=np.int64)
+    padded = [w.view(np.int64) for w in words] + [none] * (order - len(words))
+    values = [*numbers, *[none] * (5 - len(numbers))]
+    return pd.DataFrame({"part": part.astype(np.int32), **dict(zip(columns(order), padded)),
+                         **dict(zip(("n", "raw", "one", "two", "more"), values))})
+
+
+def count_grams(documents: DataFrame, order: int, parts: int) -> DataFrame:
+    """The n-grams of each task's documents with their counts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for run in chunks(batch["text"], COUNTED):
-                second, starts = tokens(batch["text"].iloc[run].tolist())
-                first = previous(second, starts)
-                order = np.lexsort((second, first))
-                first, second = first[order], second[order]
-                new = np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
-                at = np.flatnonzero(new)
-                first, second = first[at], second[at]
-                yield pd.DataFrame({"part": pair_parts(first, second, parts).astype(np.int32),
-                                    "first": first.view(np.int64), "second": second.view(np.int64),
-                                    "n": np.diff(at, append=len(order)).astype(np.int32)})
-
-    return documents.select("text").mapInPandas(count, "part int, first long, second long, n int")
-
-
-def write_pairs(pairs: DataFrame, folder: str, parts: int) -> DataFrame:
-    """Write each part's pairs, and return what it knows of single words.
-
-    Result: ``part``, ``word``, its ``count``, the distinct words it ``follows``,
-    and how many words follow it ``one`` time, ``two`` times or ``more``. Rows of
-    word 0 hold, in the same columns, numbers of pairs by their count from 1 to 4.
+                words = windows(*tokens(batch["text"].iloc[run].tolist()), order)
+                words, (n,), _ = distinct_grams(words, np.ones(len(words[0]), dtype=np.int64))
+                yield as_rows(gram_parts(context_keys(words), words[-1], parts), words, order, n, n)
+
+    return documents.select("text").mapInPandas(count, schema(order))
+
+
+def save_grams(folder: str, name: str, keys: np.ndarray, n: np.ndarray) -> None:
+    save(folder, f"grams{name}", keys)
+    # Nearly all counts fit a byte; the places and values of the others stand apart.
+    save(folder, f"counts{name}", np.minimum(n, LARGE).astype(np.uint8))
+    large = np.flatnonzero(n >= LARGE)
+    save(folder, f"large{name}", np.stack((large, n[large])))
+    save(folder, f"numbers{name}", np.array([(n == k).sum() for k in range(1, 5)]))
+
+
+def write_grams(grams: DataFrame, folder: str, size: int, parts: int) -> DataFrame:
+    """Write each part's n-grams of ``size`` words, and return what it knows of shorter ones.
+
+    The count of a shorter n-gram is the number of distinct words before it, or at the
+    start of a text, where nothing can stand before it, how often it stands there.
+    Contexts of n-grams one word longer come in parts of their own and are written too.
+    For pairs the result describes single words: ``part``, ``word`` and ``FIELDS``.
     """
+    names = columns(size)
+
+    def read(batches: Iterator[pd.DataFrame]) -> tuple[int, pd.DataFrame] | None:
+        kept = [batch for batch in batches if len(batch)]
+        return (int(kept[0]["part"].iloc[0]), pd.concat(kept, ignore_index=True)) if kept else None
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = [(b["first"].to_numpy().view(np.uint64), b["second"].to_numpy().view(np.uint64),
-                 b["n"].to_numpy(), b["part"].iloc[0]) for b in batches if len(b)]
-        if not kept:
+        found = read(batches)
+        if found is None:
             return
-        first, second, n = (np.concatenate([k[i] for k in kept]) for i in range(3))
-        part = kept[0][3]
-        del kept
-        order = np.lexsort((second, first))
-        first, second, n = first[order], second[order], n[order]
-        at = np.flatnonzero(np.concatenate(([True], (first[1:] != first[:-1]) | (second[1:] != second[:-1]))))
-        first, second, n = first[at], second[at], np.add.reduceat(n, at, dtype=np.int64)
-        keys = pair_keys(first, second)
-        order = np.argsort(keys)
-        save(folder, f"pairs-{part}", keys[order])
-        # Nearly all counts fit a byte; the places and values of the others stand apart.
-        save(folder, f"counts-{part}", np.minimum(n[order], LARGE).astype(np.uint8))
-        large = np.flatnonzero(n[order] >= LARGE)
-        save(folder, f"large-{part}", np.stack((large, n[order][large])))
-        del keys, order
+        part, rows = found
+        if part >= parts:
+            keys, *values = summed(rows["w0"].to_numpy().view(np.uint64), *[rows[c].to_numpy() for c in ("n", "one", "two", "more")])
+            save(folder, f"contexts{size + 1}-{part - parts}", keys)
+            save(folder, f"about{size + 1}-{part - parts}", np.stack(values, axis=1).astype(np.uint32))
+            return
+        words, (n, raw), keys = distinct_grams([rows[c].to_numpy().view(np.uint64) for c in names], rows["n"].to_numpy(), rows["raw"].to_numpy())
+        del rows
+        save_grams(folder, f"{size}-{part}", keys, n)
+        context = summed(context_keys(words), n, *[kind.astype(np.int64) for kind in (n == 1, n == 2, n > 2)])
         one = np.ones(len(n), dtype=np.int64)
-        leading = summed(first, *[kind.astype(np.int64) for kind in (n == 1, n == 2, n > 2)])
-        following = summed(second, n, one)
-        none = np.zeros(len(leading[0]), dtype=np.int64)
-        by_count = [int((n == k).sum()) for k in range(1, 5)]
-        rows = [(following[0], following[1], following[2], *[np.zeros(len(following[0]), np.int64)] * 3),
-                (leading[0], none, none, *leading[1:]),
-                (np.zeros(1, np.uint64), np.array([0]), *[np.array([k]) for k in by_count])]
-        for words, *values in rows:
-            yield pd.DataFrame({"part": word_parts(words, parts).astype(np.int32), "word": words.view(np.int64),
-                                **dict(zip(FIELDS, values))})
+        if size == 2:
+            following = summed(words[1], raw, one)
+            for own, places in ((following, (0, 1)), (context, (2, 3, 4, 5))):
+                values = dict.fromkeys(FIELDS, np.zeros(len(own[0]), dtype=np.int64)) | {FIELDS[i]: v for i, v in zip(places, own[1:])}
+                yield pd.DataFrame({"part": word_parts(own[0], parts).astype(np.int32), "word": own[0].view(np.int64), **values})
+            return
+        total, *kinds = context[1:]
+        yield as_rows(word_parts(context[0], parts) + parts, [context[0]], size - 1, total, np.zeros_like(total), *kinds)
+        shorter, (n, raw), _ = distinct_grams(words[1:], np.where(words[1] == START, n, one), raw)
+        yield as_rows(gram_parts(context_keys(shorter), shorter[-1], parts), shorter, size - 1, n, raw)
 
-    schema = "part int, word long, count long, follows long, one long, two long, more long"
-    return pairs.repartitionById(parts, "part").mapInPandas(write, schema)
+    about_words = ", ".join(["part int", "word long", *[f"{field} long" for field in FIELDS]])
+    return grams.repartitionById(2 * parts, "part").mapInPandas(write, about_words if size == 2 else schema(size - 1))
 
 
 def write_words(words: DataFrame, folder: str, parts: int) -> DataFrame:
@@ -163,12 +206,8 @@ def write_words(words: DataFrame, folder: str, parts: int) -> DataFrame:
         part = kept[0]["part"].iloc[0]
         word, *values = summed(np.concatenate([b["word"].to_numpy().view(np.uint64) for b in kept]),
                                *[np.concatenate([b[f].to_numpy() for b in kept]) for f in FIELDS])
-        totals = {}
-        if len(word) and word[0] == 0:
-            totals |= {f"pairs{k + 1}": int(values[k + 1][0]) for k in range(4)}
-            word, values = word[1:], [v[1:] for v in values]
         count, follows = values[0], values[1]
-        totals |= {"tokens": int(count.sum()), "words": int((count > 0).sum()), "kinds": int(follows.sum())}
+        totals = {"tokens": int(count.sum()), "words": int((count > 0).sum()), "kinds": int(follows.sum())}
         totals |= {f"follows{k}": int((follows == k).sum()) for k in range(1, 5)}
         save(folder, f"words-{part}", word)
         save(folder, f"about-{part}", np.stack(values, axis=1).astype(np.uint32))
@@ -192,15 +231,21 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     return np.where((off > 0) & (off < [1, 1, 2, 3]), off, fixed)
 
 
-def train(documents: DataFrame, folder: str) -> None:
-    """Count a model over the texts of ``documents`` and write it to an empty folder."""
+def train(documents: DataFrame, folder: str, order: int = ORDER) -> None:
+    """Count a model of n-grams of ``order`` words, 2 or more, and write it to an empty folder."""
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(8, characters // 16_000_000 + 1)
     os.makedirs(folder)
-    words = write_pairs(count_pairs(documents, parts), folder, parts)
-    totals = dict(write_words(words, folder, parts).groupBy("name").agg(F.sum("value")).collect())
+    rows = count_grams(documents, order, parts)
+    for size in range(order, 1, -1):
+        rows = write_grams(rows, folder, size, parts)
+    totals = dict(write_words(rows, folder, parts).groupBy("name").agg(F.sum("value")).collect())
+    numbers = {size: np.zeros(4, dtype=np.int64) for size in range(2, order + 1)}
+    for name in os.listdir(folder):
+        if name.startswith("numbers") and name.endswith(".npy"):
+            numbers[int(name.removeprefix("numbers").split("-")[0])] += np.load(f"{folder}/{name}")
     with open(f"{folder}/totals.json", "w", encoding="utf-8") as file:
-        json.dump({"parts": parts, **totals}, file)
+        json.dump({"order": order, "parts": parts, "numbers": {k: n.tolist() for k, n in numbers.items()}, **totals}, file)
 
 
 @dataclass
@@ -213,7 +258,7 @@ class Model:
         with open(f"{self.folder}/totals.json", encoding="utf-8") as file:
             self.totals = json.load(file)
         self.parts = self.totals["parts"]
-        self.off_pairs = discounts(*[self.totals.get(f"pairs{k}", 0) for k in range(1, 5)])
+        self.off_grams = {int(size): discounts(*numbers) for size, numbers in self.totals["numbers"].items()}
         self.off_words = discounts(*[self.totals.get(f"follows{k}", 0) for k in range(1, 5)])
         self.files: dict[str, np.ndarray | None] = {}
 
@@ -237,34 +282,36 @@ class Model:
                 at = np.minimum(np.searchsorted(table, keys[own]), len(table) - 1)
                 hit = table[at] == keys[own]
                 values = self._open(f"{names[1]}-{part}")[at[hit]].astype(np.int64).reshape(-1, width)
-                if names[1] == "counts" and (large := values[:, 0] == LARGE).any():
-                    places, counts = self._open(f"large-{part}")
+                if names[1].startswith("counts") and (large := values[:, 0] == LARGE).any():
+                    places, counts = self._open(f"{names[1].replace('counts', 'large')}-{part}")
                     values[large, 0] = counts[np.searchsorted(places, at[hit][large])]
                 found[own[hit]] = values
         return found
 
     def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
         """Of each text: tokens, known tokens, and log10 probability by single counts and by the model."""
-        second, starts = tokens(texts)
-        first = previous(second, starts)
-        distinct, place = np.unique(np.concatenate((second, [START])), return_inverse=True)
+        last, starts = tokens(texts)
+        words = windows(last, starts, self.totals["order"])
+        distinct, where = np.unique(last, return_inverse=True)
         about = self._look_up(distinct, word_parts(distinct, self.parts), ("words", "about"), len(FIELDS))
-        count, follows, one, two, more = about.T
-        total, words, kinds = (self.totals.get(k, 0) for k in ("tokens", "words", "kinds"))
+        count, follows = about[:, 0], about[:, 1]
+        total, vocabulary, kinds = (self.totals.get(k, 0) for k in ("tokens", "words", "kinds"))
         # A word's share of all distinct pairs, with what is taken off spread over all words and one unknown.
         spare = sum(self.off_words[k] * n for k, n in self._numbers()) / kinds if kinds else 1.0
-        single = (np.maximum(follows - self.off_words[np.minimum(follows, 3)], 0) / max(kinds, 1)
-                  + spare / (words + 1))
-        after = np.where(distinct == START, count[distinct == END], count)  # a text starts as often as one ends
-        where = place[:-1]
-        before = np.where(first == START, place[-1], np.concatenate((place[-1:], where[:-1])))
-        pair = self._look_up(pair_keys(first, second), pair_parts(first, second, self.parts), ("pairs", "counts"), 1)[:, 0]
-        left = self.off_pairs[1] * one + self.off_pairs[2] * two + self.off_pairs[3] * more
-        times = after[before]
-        chance = np.where(times > 0, (np.maximum(pair - self.off_pairs[np.minimum(pair, 3)], 0)
-                                      + left[before] * single[where]) / np.maximum(times, 1), single[where])
-        base = np.log10((count + 1) / (total + words + 1))
-        return {"n_tokens": np.diff(starts, append=len(second)),
+        single = np.maximum(follows - self.off_words[np.minimum(follows, 3)], 0) / max(kinds, 1) + spare / (vocabulary + 1)
+        chance = single[where]
+        for size in range(2, self.totals["order"] + 1):
+            own, off = words[-size:], self.off_grams[size]
+            context = context_keys(own)
+            keys, place = np.unique(context, return_inverse=True)
+            names = ("words", "about") if size == 2 else (f"contexts{size}", f"about{size}")
+            known = self._look_up(keys, word_parts(keys, self.parts), names, len(FIELDS if size == 2 else CONTEXT))[place, -4:]
+            n = self._look_up(pair_keys(context, last), gram_parts(context, last, self.parts), (f"grams{size}", f"counts{size}"), 1)[:, 0]
+            # What is taken off the n-grams of a context goes to the shorter n-gram's chance.
+            rest = known[:, 1:] @ off[1:]
+            chance = np.where(known[:, 0] > 0, (np.maximum(n - off[np.minimum(n, 3)], 0) + rest * chance) / np.maximum(known[:, 0], 1), chance)
+        base = np.log10((count + 1) / (total + vocabulary + 1))
+        return {"n_tokens": np.diff(starts, append=len(last)),
                 "n_known": np.add.reduceat((count > 0)[where].astype(np.int64), starts),
                 "train_tokens": np.full(len(texts), total),
                 "base_score": np.add.reduceat(base[where], starts), "score": np.add.reduceat(np.log10(chance), starts)}
@@ -272,7 +319,7 @@ class Model:
     def _numbers(self) -> list[tuple[int, int]]:
         """Numbers of words that follow 1, 2, and more distinct words."""
         one, two = (self.totals.get(f"follows{k}", 0) for k in (1, 2))
-        return [(1, one), (2, two), (3, self.totals["words"] - one - two)]
+        return [(1, one), (2, two), (3, self.totals.get("words", 0) - one - two)]
 
 
 def score_texts(documents: DataFrame, folder: str) -> DataFrame:

@@ -11,35 +11,39 @@ from airshed.llm import kneser_ney
 SCHEMA = "doc_id long, text string, score string"
 
 
-def plain_scores(training, texts):
-    """Interpolated modified Kneser-Ney over word pairs, straight from its definition."""
-    def words(text):
-        return ["<s>", *(text or "").lower().split(), "</s>"]
-
-    pairs = Counter(pair for text in training for pair in zip(words(text), words(text)[1:]))
-    follows = Counter(second for _, second in pairs)
-
-    def taken_off(counts):
-        numbers = Counter(counts.values())
-        return kneser_ney.discounts(*[numbers[k] for k in range(1, 5)])
-
-    off_pairs, off_words = taken_off(pairs), taken_off(follows)
-    spare = sum(off_words[min(n, 3)] for n in follows.values()) / len(pairs)
-
-    def chance(first, second):
-        single = max(follows[second] - off_words[min(follows[second], 3)], 0) / len(pairs) + spare / (len(follows) + 1)
-        after = {s: n for (f, s), n in pairs.items() if f == first}
-        if not after:
-            return single
-        left = sum(off_pairs[min(n, 3)] for n in after.values())
-        n = after.get(second, 0)
-        return (max(n - off_pairs[min(n, 3)], 0) + left * single) / sum(after.values())
-
-    return [sum(math.log10(chance(*pair)) for pair in zip(words(text), words(text)[1:])) for text in texts]
-
-
-@pytest.mark.parametrize("copies", [1, 4])
-def test_scores_equal_the_plain_model_and_stay_finite(spark, tmp_path, copies):
+def plain_scores(training, texts, order):
+    """Interpolated modified Kneser-Ney straight from its definition."""
+    def grams(text, size):
+        words = ["<s>"] * (order - 1) + (text or "").lower().split() + ["</s>"]
+        return [tuple(words[i - size + 1:i + 1]) for i in range(order - 1, len(words))]
+
+    # The longest n-grams have their counts; shorter ones have the number of words before them.
+    counts = {order: Counter(gram for text in training for gram in grams(text, order))}
+    for size in range(order - 1, 0, -1):
+        counts[size] = Counter()
+        for gram, n in counts[size + 1].items():
+            counts[size][gram[1:]] += n if size > 1 and gram[1] == "<s>" else 1
+    off = {}
+    for size, own in counts.items():
+        numbers = Counter(own.values())
+        off[size] = kneser_ney.discounts(*[numbers[k] for k in range(1, 5)])
+    words = counts[1]
+    spare = sum(off[1][min(n, 3)] for n in words.values()) / words.total() / (len(words) + 1)
+
+    def chance(gram):
+        own, taken = counts[len(gram)], off[len(gram)]
+        n = own[gram]
+        if len(gram) == 1:
+            return max(n - taken[min(n, 3)], 0) / words.total() + spare
+        after = [m for other, m in own.items() if other[:-1] == gram[:-1]]
+        shorter = chance(gram[1:])
+        return (max(n - taken[min(n, 3)], 0) + sum(taken[min(m, 3)] for m in after) * shorter) / sum(after) if after else shorter
+
+    return [sum(math.log10(chance(gram)) for gram in grams(text, order)) for text in texts]
+
+
+@pytest.mark.parametrize("copies,order", [(1, 2), (4, 2), (1, 3), (4, 3), (1, 4)])
+def test_scores_equal_the_plain_model_and_stay_finite(spark, tmp_path, copies, order):
     rng = np.random.default_rng(2)
     vocabulary = [f"w{i}" for i in range(40)]
     texts = [" ".join(rng.choice(vocabulary, 12, p=np.arange(1, 41) / 820)) for _ in range(60)]
@@ -48,10 +52,10 @@ def test_scores_equal_the_plain_model_and_stay_finite(spark, tmp_path, copies):
     scored = texts[:5] + ["never seen before", f"{texts[0]} unseen", "w1 w1 w1", "", None]
     frames = [spark.createDataFrame([(i, text, "x") for i, text in enumerate(own)], SCHEMA) for own in (training, scored)]
     folder = str(tmp_path / "model")
-    kneser_ney.train(frames[0].drop("score"), folder)
+    kneser_ney.train(frames[0].drop("score"), folder, order)
     found = kneser_ney.score_texts(frames[1].drop("score"), folder).orderBy("doc_id").toPandas()["score"]
     assert np.isfinite(found).all()
-    assert np.allclose(found, plain_scores(training, scored))
+    assert np.allclose(found, plain_scores(training, scored, order))
 
 
 def test_unseen_words_stay_possible_in_stored_copies(spark, tmp_path):
