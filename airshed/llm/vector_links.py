@@ -4,8 +4,9 @@ Vectors are scaled to length 1 and rotated, which keeps distances and spreads
 them evenly over the dimensions. A cosine of at least c means a squared distance
 of at most 2 - 2c. Cut into blocks of dimensions, a pair that close must stay
 within its proportional share of that budget in one block at least. Each block is
-joined under its share, and every candidate of any block is checked by its cosine
-in double precision.
+range-joined under its share: vectors are sorted by the coordinate of the block that
+varies most, and only those within reach of each other there are compared. Every
+candidate of any block is checked by its cosine in double precision.
 
 The joins run on pairs of tiles of vectors in numpy. Equal vectors are compared
 once. Of a pair of tiles only sums leave the task: for each vector its number of
@@ -28,7 +29,7 @@ from airshed.llm.components import connected_components, join_labels
 from airshed.session import ensure_checkpoint_dir
 
 BLOCKS = 4
-STRIP = 512
+STRIP = 128
 
 
 def rotation(dimensions: int, seed: int = 5) -> np.ndarray:
@@ -44,10 +45,23 @@ def candidates(a: np.ndarray, b: np.ndarray, budget: float, blocks: int = BLOCKS
     for start, end in zip(edges, edges[1:]):
         x, y = a[:, start:end], b[:, start:end]
         share = budget * (end - start) / a.shape[1] + 1e-5  # single precision decides nothing by itself
+        axis = int(y.var(axis=0).argmax())
+        rows, columns = x[:, axis].argsort(), y[:, axis].argsort()
+        x, y = x[rows], y[columns]
+        firsts = np.arange(0, len(x), STRIP)
+        lasts = np.minimum(firsts + STRIP, len(x)) - 1
+        reach = np.sqrt(share)
+        lows = np.searchsorted(y[:, axis], x[firsts, axis] - reach)
+        highs = np.searchsorted(y[:, axis], x[lasts, axis] + reach, side="right")
         # |x - y|^2 <= share, with the terms of x and y moved into the product
         x = np.hstack((x, np.ones((len(x), 1), x.dtype), -0.5 * (x * x).sum(1, keepdims=True)))
         y = np.hstack((y, -0.5 * (y * y).sum(1, keepdims=True), np.ones((len(y), 1), y.dtype)))
-        found |= x @ y.T >= -0.5 * share
+        for first, last, low, high in zip(firsts, lasts, lows, highs):
+            if low < high:
+                close = x[first:last + 1] @ y[low:high].T
+                some = np.flatnonzero(close.max(axis=1) >= -0.5 * share)  # few rows have any candidate
+                i, j = np.nonzero(close[some] >= -0.5 * share)
+                found[rows[first + some[i]], columns[low + j]] = True
     return found
 
 
@@ -62,10 +76,11 @@ def tile_links(a: np.ndarray, b: np.ndarray, copies_a: np.ndarray, copies_b: np.
     offset = 0 if same else len(a)
     labels = np.arange(offset + len(b))
     links = np.zeros(len(labels), dtype=np.int64)
+    found = candidates(turned_a, turned_b, 2 - 2 * least)
+    if same:
+        np.fill_diagonal(found, False)
     for top in range(0, len(a), STRIP):
-        near = candidates(turned_a[top:top + STRIP], turned_b, 2 - 2 * least)
-        if same:
-            near[np.arange(len(near)), np.arange(top, top + len(near))] = False
+        near = found[top:top + STRIP]
         rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         if not len(rows):
             continue
