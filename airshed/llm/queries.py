@@ -22,7 +22,6 @@ from airshed.llm import (
     sequence_packing,
     simhash,
     source_mix,
-    spot_signatures,
     toxicity,
     vector_links,
 )
@@ -66,12 +65,6 @@ def simhash_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def fingerprint_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form, with their likeness."""
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return spot_signatures.compare_with_edits(_table(spark, data_dir, "documents"), slices)
-
-
 def license_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that every document is, and those its lines name."""
     return license_digests.find_licenses(_table(spark, data_dir, "documents"), license_digests.known_digests(spark))

@@ -183,14 +183,11 @@ def test_pipeline_ends_with_token_ids(spark):
         assert (row["ids"], row["text"]) == (ids, library.decode(ids))
 
 
-def test_fingerprints_follow_edits(spark):
-    rng = np.random.default_rng(6)
-    texts = ["the " + prose(rng, 30).replace(" ", " of ") for _ in range(9)] + ["", None]
-    got = spot_signatures.compare_with_edits(documents(spark, texts), 4).toPandas().sort_values("doc_id")
-    assert got["doc_id"].tolist() == list(range(len(texts)))
-    assert (got["near_edited"][:9] > got["near_next"][:9]).all()
-    again = spot_signatures.compare_with_edits(documents(spark, texts[:1]), 4).first()
-    assert again["near_edited"] > 0 and again["fingerprint"] == got["fingerprint"].iloc[0]
+def test_equal_texts_have_equal_fingerprints(spark):
+    texts = ["the quick words of a text", "", None, "the quick words of a text", "\n", "x" * 100_000]
+    rows = spot_signatures.fingerprint_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    marks = [row["fingerprint"] for row in rows]
+    assert marks[0] == marks[3] != marks[5] and marks[1] == marks[2] == ""
 
 
 @pytest.mark.parametrize("anchor", ["", " the "])
@@ -297,6 +294,6 @@ def test_empty_tables(spark):
     none = documents(spark, ["x"]).where("doc_id < 0")
     assert source_mix.mix_sources(none).count() == 0
     assert simhash.near_duplicate_groups(none).count() == 0
-    assert spot_signatures.compare_with_edits(none, 4).count() == 0
+    assert spot_signatures.fingerprint_documents(none).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_links.link_vectors(vectors).count() == 0
