@@ -55,20 +55,21 @@ def cut_texts(documents: DataFrame, rank_file: str, capacity: int, end_id: int)
     A document that fits stays whole. A longer one is cut so that all pieces but the
     first are full. The result has ``doc_id``, ``piece`` (from 0), ``start`` (ids of
     the document before it), ``length`` and ``ids``; other columns are dropped. A
-    task holds the ids of one document at a time beside its batch of texts.
+    task holds the ids of 500 documents at a time beside its batch of texts.
     """
     ranks = read_ranks(rank_file)
 
+    def cut(ids: np.ndarray) -> list[bytes]:
+        ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+        first = (len(ids) - 1) % capacity + 1
+        return [ids[max(at, 0):at + capacity].tobytes() for at in range(first - capacity, len(ids), capacity)]
+
     @F.pandas_udf("array<binary>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(ranks)
         for texts in batches:
-            cut = []
-            for text in texts:
-                ids = np.append(encoder.encode(text), np.uint32(end_id)).astype("<u4")
-                first = (len(ids) - 1) % capacity + 1
-                cut.append([ids[max(at, 0):at + capacity].tobytes() for at in range(first - capacity, len(ids), capacity)])
-            yield pd.Series(cut, dtype=object)
+            for start in range(0, len(texts), 500):  # the ids of few documents are held at a time
+                yield pd.Series([cut(encoder.encode(text)) for text in texts.iloc[start:start + 500]], dtype=object)
 
     first = F.length(F.col("_pieces")[0]) / ID_BYTES
     return documents.select("doc_id", pieces("text").alias("_pieces")).select(
