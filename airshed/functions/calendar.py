@@ -16,12 +16,23 @@ def epoch_seconds(ts: Column) -> Column:
     return F.timestamp_diff("SECOND", _epoch(), ts)
 
 
+def epoch_microseconds(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a naive timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """Epoch seconds (integral or fractional) as UTC wall-clock ``timestamp_ntz``."""
     micros = F.round(seconds.cast("decimal(30,6)") * F.lit(1_000_000)).cast("bigint")
     return F.timestamp_add("MICROSECOND", micros, _epoch())
 
 
+def hour_start(ts: Column) -> Column:
+    """The start of a naive timestamp's clock hour, independent of the session zone."""
+    into = F.pmod(epoch_microseconds(ts), F.lit(3_600_000_000))
+    return F.timestamp_add("MICROSECOND", -into, ts)
+
+
 def day_of_week(ts: Column) -> Column:
     """Monday 0 through Sunday 6."""
     return F.weekday(ts)

@@ -53,6 +53,20 @@ def aqi_category(value: Column) -> Column:
     return F.when(value.isNotNull(), expr.otherwise(F.lit("Hazardous")))
 
 
+# Daily mean particle concentrations (micrograms per cubic metre) and the index values they stand for.
+INDEX_POINTS = [0, 50, 100, 150, 200, 300, 500]
+PM2_5_POINTS = [0, 9, 35.4, 55.4, 125.4, 225.4, 325.4]
+PM10_POINTS = [0, 54, 154, 254, 354, 424, 604]
+
+
+def index_on_lines(value: Column, points: list[float], index: list[float] = INDEX_POINTS) -> Column:
+    """Index of a concentration on straight lines between ``points``; the last index beyond them."""
+    expr = F.when(value.isNull(), F.lit(None).cast("double"))
+    for low, high, start, end in zip(points, points[1:], index, index[1:]):
+        expr = expr.when(value < F.lit(float(high)), start + (value - F.lit(float(low))) * ((end - start) / (high - low)))
+    return expr.otherwise(F.lit(float(index[-1])))
+
+
 def round_half_even(value: Column, digits: int = 2) -> Column:
     """Round a double to ``digits`` decimals, halves to even on the scaled value."""
     scale = float(10 ** digits)

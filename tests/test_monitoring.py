@@ -2,15 +2,19 @@
 
 import pytest
 
-from airshed.plans import gaps, monitoring, read_sql, registry
+from airshed.plans import drift, gaps, hourly, monitoring, read_sql, registry
 from airshed.schemas import TABLES
-from airshed.streaming import lags
+from airshed.streaming import alerts, lags
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [(monitoring.daily_city_aqi_query, "daily_city_aqi"),
          (monitoring.arrival_lag_profile_query, "arrival_lags"),
          (gaps.backfill_gap_plan_query, "missing_hours"),
          (registry.registry_latest_models_query, "latest_models"),
+         (monitoring.daily_particle_index_query, "daily_particle_index"),
+         (hourly.hourly_city_series_query, "hourly_city_series"),
+         (drift.model_input_drift_query, "model_input_drift"),
+         (alerts.stream_pollution_alerts_query, "bad_air_episodes"),
          (lags.stream_landing_lag_query, "landing_lags")]
 
 

@@ -14,7 +14,7 @@ from airshed.schemas import AIR_READINGS, FEATURE_COLUMNS, WEATHER_READINGS
 from airshed.sources import payloads as pl
 from airshed.sources.tables import read_table
 from airshed.streaming import features as sf
-from airshed.streaming import landing
+from airshed.streaming import alerts, landing
 from airshed.streaming.reach import Landing
 
 
@@ -158,3 +158,25 @@ def test_late_reading_rewrites_only_the_days_around_it(spark, tmp_path):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [" in plan and "date#" in plan.split("PartitionFilters: [")[1].split("]")[0]
         assert {row[0].day for row in rows.select("date").distinct().collect()} <= {8, 9, 10}
+
+
+def test_alerts_follow_late_readings_through_restarts(spark, tmp_path):
+    """Late readings extend, join, split and remove spells; a replayed batch changes nothing."""
+    start = dt.datetime(2024, 10, 1)
+    # Hours after the start and their index, in order of arrival.
+    arrivals = [[(0, 5), (3, 5), (20, 4), (40, 5)], [(10, 5), (5, 4), (41, None)], [(2, 1), (20, 1), (47, 4)], [(40, 1), (54, 5)]]
+    landed, out, checkpoint = (str(tmp_path / name) for name in ("landed", "out", "checkpoint"))
+    seen = []
+    for n, rows in enumerate(arrivals):
+        new = [(100 * n + i, "Testville", start + dt.timedelta(hours=h, minutes=n), aqi, 1.0, 1.0, start)
+               for i, (h, aqi) in enumerate(rows)]
+        seen += new
+        spark.createDataFrame([*new, new[0]], AIR_READINGS).coalesce(1).write.mode("append").parquet(landed)
+        alerts.alert_stream(spark, landed, out, checkpoint)
+        if n == 2:
+            _drop_last_commit(checkpoint)
+        _same(alerts.current_episodes(spark, out),
+              alerts.bad_air_episodes(alerts.hourly_index(spark.createDataFrame(seen, AIR_READINGS))))
+    spells = [(row["episode_start"].day, row["episode_start"].hour, row["n_hours"], row["mean_aqi"])
+              for row in alerts.current_episodes(spark, out).orderBy("episode_start").collect()]
+    assert spells == [(1, 0, 1, 5.0), (1, 3, 3, 14 / 3), (2, 23, 1, 4.0), (3, 6, 1, 5.0)]
