@@ -161,7 +161,7 @@ def stream_ingest_append_only_query(spark: SparkSession, data_dir: str) -> DataF
     run = new_run_dir(spark, "stream-append")
     d = data_dir.rstrip("/")
     append_only_stream(spark, file_glob(f"{d}/air_readings.parquet"), file_glob(f"{d}/weather_readings.parquet"),
-                       f"{run}/out", f"{run}/checkpoint")
+                       f"{run}/out", f"{run}/checkpoint", files_per_batch=None)
     return stored_stream_features(spark, f"{run}/out/features", ["reading_id", *FEATURE_COLUMNS])
 
 

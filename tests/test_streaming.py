@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.plans import features as feat
 from airshed.plans import ingest
-from airshed.schemas import AIR_READINGS, FEATURE_COLUMNS, WEATHER_READINGS
+from airshed.schemas import AIR_READINGS, FEATURE_COLUMNS, PAYLOADS, WEATHER_READINGS
 from airshed.sources import payloads as pl
 from airshed.sources.tables import read_table
 from airshed.streaming import features as sf
@@ -180,3 +180,21 @@ def test_alerts_follow_late_readings_through_restarts(spark, tmp_path):
     spells = [(row["episode_start"].day, row["episode_start"].hour, row["n_hours"], row["mean_aqi"])
               for row in alerts.current_episodes(spark, out).orderBy("episode_start").collect()]
     assert spells == [(1, 0, 1, 5.0), (1, 3, 3, 14 / 3), (2, 23, 1, 4.0), (3, 6, 1, 5.0)]
+
+
+@pytest.mark.parametrize("query", ["stream_ingest_append_only_query"])
+def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_path, query):
+    at = dt.datetime(2024, 10, 1)
+    body = '{"list": [{"main": {"aqi": 2}, "components": {"pm2_5": 1.5, "pm10": 4.0}, "dt": 1727740800}]}'  # made up for the test
+    for i in range(3):
+        later = at + dt.timedelta(hours=i)
+        for table, row, schema in (("air_readings", (i, "a", later, 2, 5.0, 9.0, later), AIR_READINGS),
+                                   ("weather_readings", (i, "a", later, 11.0, 60.0, 3.0, later), WEATHER_READINGS),
+                                   ("payloads", (i, "a", pl.POLLUTION_CURRENT, later, body), PAYLOADS)):
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+    spark.conf.set("airshed.store.dir", str(tmp_path / "store"))
+    try:
+        assert getattr(sf, query)(spark, str(tmp_path)).count() == 3
+    finally:
+        spark.conf.unset("airshed.store.dir")
+    assert [path.name for path in (tmp_path / "store").glob("*/*/checkpoint/commits/[0-9]*")] == ["0"]
