@@ -169,6 +169,6 @@ def stream_live_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live ingest stream over the payload table and return the final rows."""
     ensure_checkpoint_dir(spark)
     run = new_run_dir(spark, "stream-live")
-    live_stream(spark, file_glob(f"{data_dir.rstrip('/')}/payloads.parquet"), f"{run}/out", f"{run}/checkpoint")
+    live_stream(spark, file_glob(f"{data_dir.rstrip('/')}/payloads.parquet"), f"{run}/out", f"{run}/checkpoint", files_per_batch=None)
     return stored_stream_features(spark, f"{run}/out/features",
                                   ["payload_id", "weather_payload_id", *FEATURE_COLUMNS])
