@@ -182,7 +182,7 @@ def test_alerts_follow_late_readings_through_restarts(spark, tmp_path):
     assert spells == [(1, 0, 1, 5.0), (1, 3, 3, 14 / 3), (2, 23, 1, 4.0), (3, 6, 1, 5.0)]
 
 
-@pytest.mark.parametrize("query", ["stream_ingest_append_only_query", "stream_live_ingest_query"])
+@pytest.mark.parametrize("query", ["stream_ingest_append_only_query", "stream_live_ingest_query", "stream_ingest_features_query"])
 def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_path, query):
     at = dt.datetime(2024, 10, 1)
     body = '{"list": [{"main": {"aqi": 2}, "components": {"pm2_5": 1.5, "pm10": 4.0}, "dt": 1727740800}]}'  # made up for the test
