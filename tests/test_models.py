@@ -212,3 +212,20 @@ def test_kernel_fit_reaches_the_minimum_for_many_keys_of_one_partition(spark, tm
         assert _objective(x, y, np.array(models[key].theta)) <= best + 2e-3 * max(1.0, best)
     stopped = kernel.fit_epsilon_svr(train, ["key"], ["a", "b"], weights, phases, str(tmp_path / "short"), max_passes=2)
     assert not any(r.converged for r in stopped.collect())
+
+
+def _jobs(spark, name, action):
+    spark.sparkContext.setJobGroup(name, "")
+    action()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def _small_keys(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"k{k}", i, float(a), 0.5, float(np.round(a)), int(a > 0), 1.0) for k in range(4) for i, a in enumerate(rng.normal(size=40))]
+    return spark.createDataFrame(rows, "key string, id long, a double, gamma double, y double, label long, weight double").checkpoint()
+
+
+def test_small_kernel_fits_need_no_job_for_each_pass(spark, tmp_path):
+    train, basis = _small_keys(spark), kernel.fourier_basis(1, 16, 1)
+    assert _jobs(spark, "kernel", lambda: kernel.fit_epsilon_svr(train, ["key"], ["a"], *basis, str(tmp_path / "fit"))) < 20
