@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.models import forest, kernel
+from airshed.models import forest, kernel, softmax
 from airshed.plans import registry, serving, training
 from airshed.schemas import FULL_FEATURES
 from tests.fixtures import feature_table
@@ -229,3 +229,30 @@ def _small_keys(spark):
 def test_small_kernel_fits_need_no_job_for_each_pass(spark, tmp_path):
     train, basis = _small_keys(spark), kernel.fourier_basis(1, 16, 1)
     assert _jobs(spark, "kernel", lambda: kernel.fit_epsilon_svr(train, ["key"], ["a"], *basis, str(tmp_path / "fit"))) < 20
+
+
+def test_small_classifiers_need_no_job_for_each_pass(spark):
+    train = _small_keys(spark)
+    assert _jobs(spark, "softmax", lambda: softmax.fit_softmax(train, ["key"], ["a"], ["id"])) < 20
+
+
+def test_large_keys_are_fitted_like_small_ones(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    basis = kernel.fourier_basis(2, 16, 1)
+    rows = [(f"k{k}", i, float(a), float(b), 0.5, float(np.round(np.sin(a) + b)), int(a + b / 2 > 0) + 2, 1.0)
+            for k in range(3) for i, (a, b) in enumerate(rng.normal(size=(60 + 40 * k, 2)))]
+    train = spark.createDataFrame(rows, "key string, id long, a double, b double, gamma double, y double, label long, weight double")
+
+    def kernels(name, rows_alone):
+        fitted = kernel.fit_epsilon_svr(train, ["key"], ["a", "b"], *basis, str(tmp_path / name), rows_alone=rows_alone).collect()
+        assert len(fitted) == 3 and all(r.converged for r in fitted)
+        return np.array([r.theta for r in sorted(fitted)])
+
+    np.testing.assert_allclose(kernels("alone", 1000), kernels("spread", 70), atol=1e-6)
+
+    def classifiers(per_slice):
+        fitted = softmax.fit_softmax(train, ["key"], ["a", "b"], ["id"], per_slice=per_slice).collect()
+        assert len(fitted) == 3
+        return np.array([r.theta for r in sorted(fitted)])
+
+    np.testing.assert_allclose(classifiers(1000), classifiers(70), atol=1e-4)
