@@ -1,6 +1,7 @@
 """Trainers on seeded synthetic tables: closed form, optimality, accuracy, reload."""
 
 from functools import reduce
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -256,3 +257,12 @@ def test_large_keys_are_fitted_like_small_ones(spark, tmp_path):
         return np.array([r.theta for r in sorted(fitted)])
 
     np.testing.assert_allclose(classifiers(1000), classifiers(70), atol=1e-4)
+
+
+def test_every_saved_forest_is_one_row_and_models_are_written_by_many_tasks(spark, tmp_path):
+    feats = reduce(DataFrame.unionByName, [feature_table(spark, "nonlinear", n=60, seed=i, city=f"c{i}") for i in range(8)])
+    run = _run(spark, tmp_path, "random_forest")
+    registry.train_forest(feats, run)
+    assert spark.read.parquet(run.model_dir).count() == 8
+    files = Path(run.model_dir).glob("model_key=*/part-*.parquet")
+    assert len({file.name.split("-")[1] for file in files}) > 1
