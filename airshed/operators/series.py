@@ -27,8 +27,9 @@ from airshed.session import ensure_checkpoint_dir
 BUCKET = "_bucket"
 CONTEXT = "_context"  # marks rows copied from earlier buckets
 
-# Rows per (key, bucket) partition before a key is split in time.
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+# Rows per (key, bucket) partition before a key is split in time. A task sorts one bucket
+# with all columns in memory, at 1 to 2 KB for each row.
+DEFAULT_ROWS_PER_BUCKET = 500_000
 
 # Rows are counted in slices of this many seconds before they are grouped into buckets.
 SLICE_SECONDS = 60

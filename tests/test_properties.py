@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airshed.functions.measures import temperature_band
-from airshed.operators.series import add_trailing_trends, assign_buckets, nearest_asof
+from airshed.operators.series import BUCKET, add_trailing_trends, assign_buckets, nearest_asof
 
 BASE = dt.datetime(2024, 10, 1)
 minutes = st.integers(min_value=0, max_value=600)
@@ -67,3 +67,9 @@ def test_bands_match_pandas_cut(spark, temps):
     cut = pd.cut(pd.Series(temps), bins=[-50, 0, 15, 25, 35, 60],
                  labels=["cold", "cool", "mild", "warm", "hot"]).astype(str)
     assert got == cut.tolist()
+
+
+def test_a_bucket_stays_small_enough_to_sort_in_memory(spark):
+    rows = spark.range(1_200_000).selectExpr("'a' AS city", "id AS reading_id", "timestampadd(SECOND, id, TIMESTAMP_NTZ'2024-10-01') AS timestamp")
+    (bucketed,), split = assign_buckets([rows], ["city"], "timestamp", ids=["reading_id"])
+    assert split and max(r["count"] for r in bucketed.groupBy(BUCKET).count().collect()) <= 600_000
