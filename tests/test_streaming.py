@@ -186,12 +186,14 @@ def test_alerts_follow_late_readings_through_restarts(spark, tmp_path):
 def test_a_backlog_of_small_files_takes_one_micro_batch(spark, tmp_path, query):
     at = dt.datetime(2024, 10, 1)
     body = '{"list": [{"main": {"aqi": 2}, "components": {"pm2_5": 1.5, "pm10": 4.0}, "dt": 1727740800}]}'  # made up for the test
+    weather = '{"current_weather": {"time": "2024-10-01T00:15", "temperature": 7.9, "windspeed": 3.0}}'
     for i in range(3):
         later = at + dt.timedelta(hours=i)
-        for table, row, schema in (("air_readings", (i, "a", later, 2, 5.0, 9.0, later), AIR_READINGS),
-                                   ("weather_readings", (i, "a", later, 11.0, 60.0, 3.0, later), WEATHER_READINGS),
-                                   ("payloads", (i, "a", pl.POLLUTION_CURRENT, later, body), PAYLOADS)):
-            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+        for table, rows, schema in (("air_readings", [(i, "a", later, 2, 5.0, 9.0, later)], AIR_READINGS),
+                                    ("weather_readings", [(i, "a", later, 11.0, 60.0, 3.0, later)], WEATHER_READINGS),
+                                    ("payloads", [(i, "a", pl.POLLUTION_CURRENT, later, body),
+                                                  (i + 10, "a", pl.WEATHER_CURRENT, later, weather)], PAYLOADS)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
     spark.conf.set("airshed.store.dir", str(tmp_path / "store"))
     try:
         assert getattr(sf, query)(spark, str(tmp_path)).count() == 3
