@@ -1,11 +1,15 @@
 """Language-model scores from an interpolated modified Kneser-Ney n-gram model.
 
-The model is counted over all training documents. Each task counts the n-grams of its
-documents; they are dealt to parts by their hash, and each part writes its n-grams as
-sorted hash arrays. What a part knows of shorter n-grams, and of the words before the
-last one, is dealt again and written the same way, down to single words. Workers map
-those files into memory to score texts, so a model may be larger than a worker's memory
-and is shared by all workers of a machine.
+The model is counted over all training documents. First their words are counted and
+numbered, frequent words first. Then each task counts the n-grams of its documents and
+deals them to parts by their last two words. So a part has all that shorter n-grams and
+contexts with these words need, and n-grams are shuffled once, as compressed columns of
+word numbers. A frequent word before the last spreads its n-grams over several parts.
+
+A part is written as sorted arrays of word numbers, one level for each length: from the
+word before the last back to the earliest, then the words that follow. Workers map those
+files into memory to score texts, so a model may be larger than a worker's memory and is
+shared by all workers of a machine.
 
 The folder of the model must be one that every worker can open by its path, such
 as a mounted share. Files are written under another name and then renamed, so a
@@ -21,23 +25,23 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-START, END = np.uint64(1), np.uint64(2)  # in place of word hashes
+END = np.uint64(2)  # in place of a word hash
+UNKNOWN, START, FIRST = 0, 1, 2  # word numbers; those of stored words begin at FIRST
 ORDER = 3  # words in an n-gram
 COUNTED, SCORED = 3_000_000, 1_000_000  # tokens handled at once
 LARGE = 255  # counts from here on are stored apart
+LONG = 16  # contexts with as many n-grams have their sums stored
 OPEN_FILES = 400  # mapped by one worker at once
-# Of a word: its count, the distinct words it follows, and as a context the sum of its n-grams' counts
-# and how many of them have count 1, 2 or more.
-FIELDS = ("count", "follows", "total", "one", "two", "more")
-CONTEXT = FIELDS[2:]
+DEALT = "part int, size long, data binary"
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,43 +63,66 @@ def chunks(texts: pd.Series, most: int) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(edges, edges[1:]) if a < b)
 
 
-def windows(hashes: np.ndarray, starts: np.ndarray, order: int) -> list[np.ndarray]:
+def windows(words: np.ndarray, starts: np.ndarray, order: int, before: int = START) -> list[np.ndarray]:
     """The words of the n-gram that ends at each token, first to last, with a start mark before a text."""
-    place = np.arange(len(hashes)) - np.repeat(starts, np.diff(starts, append=len(hashes)))
-    return [np.where(place >= back, np.roll(hashes, back), START) for back in range(order - 1, -1, -1)]
-
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One hash for each pair of hashes."""
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (second + (first >> np.uint64(29)))
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-def context_keys(words: list[np.ndarray]) -> np.ndarray:
-    """One hash for the words before the last one."""
-    key = words[0]
-    for word in words[1:-1]:
-        key = pair_keys(key, word)
-    return key
-
-
-def gram_parts(context: np.ndarray, last: np.ndarray, parts: int) -> np.ndarray:
-    """The part of each n-gram: those of one context lie in a sixteenth of the parts, so a common one fills none."""
-    spread = np.uint64(max(8, parts // 16))
-    return ((context + (last % spread) * np.uint64(0xA0761D6478BD642F)) >> np.uint64(20)) % np.uint64(parts)
+    place = np.arange(len(words)) - np.repeat(starts, np.diff(starts, append=len(words)))
+    return [np.where(place >= back, np.roll(words, back), before) for back in range(order - 1, -1, -1)]
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """The rows that differ from the one before them."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def grouped(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rows of word numbers, first column first, and where each distinct row begins in it."""
+    key = columns[0].astype(np.uint64)
+    for i, column in enumerate(columns[1:]):
+        if i:
+            key = np.unique(key, return_inverse=True)[1].astype(np.uint64)
+        key = key << np.uint64(32) | column.astype(np.uint64)
+    order = np.argsort(key)
+    return order, changes(key[order])
+
+
+def deal(parts: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+    """One row for each part with its values, column by column; the first column is best sorted."""
+    order = np.argsort(parts, kind="stable")
+    edges = [*changes(parts[order]).tolist(), len(parts)]
+    table = np.stack([c.astype(np.uint64) for c in columns])[:, order]
+    rows = []
+    for a, b in zip(edges, edges[1:]):
+        own = table[:, a:b].copy()
+        own[0, 1:] -= table[0, a:b - 1]
+        # Bytes of like weight side by side, most of them zero, compress well.
+        planes = own.view(np.uint8).reshape(len(columns), b - a, 8).transpose(0, 2, 1).tobytes()
+        rows.append((int(parts[order[a]]), len(planes), pa.compress(planes, "zstd", asbytes=True)))
+    return pd.DataFrame(rows, columns=["part", "size", "data"])
+
+
+def dealt(batches: Iterator[pd.DataFrame], width: int) -> tuple[int, np.ndarray] | None:
+    """The part that a task got, and its columns."""
+    part, tables = None, []
+    for batch in batches:
+        for part, size, data in batch.itertuples(index=False):
+            planes = np.frombuffer(pa.decompress(data, size, "zstd"), dtype=np.uint8).reshape(width, 8, -1)
+            table = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
+            table[0] = np.cumsum(table[0], dtype=np.uint64)
+            tables.append(table)
+    return None if part is None else (int(part), np.concatenate(tables, axis=1))
 
 
 def word_parts(words: np.ndarray, parts: int) -> np.ndarray:
     return (words >> np.uint64(20)) % np.uint64(parts)
 
 
-def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, with the sums of their values."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
-    return (keys[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values))
+def home_parts(words: np.ndarray, parts: int) -> np.ndarray:
+    """The first part with n-grams in which the word stands before the last one."""
+    return ((words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.int64) % parts
 
 
 def save(folder: str, name: str, values: np.ndarray) -> None:
@@ -105,115 +132,109 @@ def save(folder: str, name: str, values: np.ndarray) -> None:
     os.replace(partial, f"{folder}/{name}.npy")
 
 
-def distinct_grams(words: list[np.ndarray], *counts: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Distinct n-grams in the order of their hashes, their summed counts, and the hashes."""
-    keys = pair_keys(context_keys(words), words[-1])
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return [w[order[first]] for w in words], [np.add.reduceat(c[order], first, dtype=np.int64) for c in counts], keys[first]
-
-
-def columns(order: int) -> list[str]:
-    return [f"w{i}" for i in range(order)]
-
-
-def schema(order: int) -> str:
-    """N-grams with their count ``n`` and how often they stand in the texts, or contexts with their numbers."""
-    return ", ".join(["part int", *[f"{name} long" for name in (*columns(order), "n", "raw", "one", "two", "more")]])
-
-
-def as_rows(part: np.ndarray, words: list[np.ndarray], order: int, *numbers: np.ndarray) -> pd.DataFrame:
-    """Rows of ``schema``; missing words and numbers are 0."""
-    none = np.zeros(len(part), dtype=np.int64)
-    padded = [w.view(np.int64) for w in words] + [none] * (order - len(words))
-    values = [*numbers, *[none] * (5 - len(numbers))]
-    return pd.DataFrame({"part": part.astype(np.int32), **dict(zip(columns(order), padded)),
-                         **dict(zip(("n", "raw", "one", "two", "more"), values))})
-
-
-def count_grams(documents: DataFrame, order: int, parts: int) -> DataFrame:
-    """The n-grams of each task's documents with their counts."""
+def count_words(documents: DataFrame, folder: str, parts: int) -> DataFrame:
+    """Write each part's words with their counts and numbers, and return its totals: ``name`` and ``value``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for run in chunks(batch["text"], COUNTED):
-                words = windows(*tokens(batch["text"].iloc[run].tolist()), order)
-                words, (n,), _ = distinct_grams(words, np.ones(len(words[0]), dtype=np.int64))
-                yield as_rows(gram_parts(context_keys(words), words[-1], parts), words, order, n, n)
-
-    return documents.select("text").mapInPandas(count, schema(order))
+                words, n = np.unique(tokens(batch["text"].iloc[run].tolist())[0], return_counts=True)
+                yield deal(word_parts(words, parts), words, n)
 
-
-def save_grams(folder: str, name: str, keys: np.ndarray, n: np.ndarray) -> None:
-    save(folder, f"grams{name}", keys)
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if found := dealt(batches, 2):
+            part, (words, n) = found
+            order = np.argsort(words)
+            first = changes(words[order])
+            n = np.add.reduceat(n[order], first).astype(np.int64)
+            rank = np.empty(len(n), dtype=np.int64)
+            rank[np.argsort(-n, kind="stable")] = np.arange(len(n))
+            save(folder, f"words-{part}", words[order[first]])
+            save(folder, f"about-{part}", np.stack((rank * parts + part + FIRST, n), axis=1).astype(np.uint32))
+            yield pd.DataFrame({"name": ["tokens", "words"], "value": [int(n.sum()), len(n)]})
+
+    return documents.select("text").mapInPandas(count, DEALT).repartitionById(parts, "part").mapInPandas(
+        write, "name string, value long")
+
+
+def count_grams(documents: DataFrame, folder: str, order: int, parts: int, total: int) -> DataFrame:
+    """The n-grams of each task's documents with their counts: the words before the last, nearest first, then the last."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = Words(folder, parts, total)
+        for batch in batches:
+            for run in chunks(batch["text"], COUNTED):
+                numbers, _, spread, starts = words.read(batch["text"].iloc[run].tolist())
+                *context, last = windows(numbers, starts, order)
+                gram = [*context[::-1], last]
+                rows, first = grouped(gram)
+                n = np.diff(first, append=len(rows))
+                rows = rows[first]
+                gram = [word[rows] for word in gram]
+                yield deal((home_parts(gram[0], parts) + gram[-1] % spread[rows]) % parts, *gram, n)
+
+    return documents.select("text").mapInPandas(count, DEALT)
+
+
+def write_level(folder: str, part: int, context: list[np.ndarray], last: np.ndarray, n: np.ndarray) -> None:
+    """Write sorted n-grams of one length."""
+    name, first = f"{len(context) + 1}-{part}", changes(*context)
+    save(folder, f"earliest{name}", context[-1][first].astype(np.uint32))
+    if len(context) > 1:  # where the contexts begin that lengthen each shorter one
+        save(folder, f"longer{name}", np.append(changes(*[word[first] for word in context[:-1]]), len(first)).astype(np.uint32))
+    save(folder, f"grams{name}", np.append(first, len(last)).astype(np.uint32))
+    save(folder, f"last{name}", last.astype(np.uint32))
     # Nearly all counts fit a byte; the places and values of the others stand apart.
     save(folder, f"counts{name}", np.minimum(n, LARGE).astype(np.uint8))
     large = np.flatnonzero(n >= LARGE)
     save(folder, f"large{name}", np.stack((large, n[large])))
     save(folder, f"numbers{name}", np.array([(n == k).sum() for k in range(1, 5)]))
+    long = np.flatnonzero(np.diff(first, append=len(last)) >= LONG)
+    save(folder, f"long{name}", np.column_stack((long, sums(n, first)[long])))
 
 
-def write_grams(grams: DataFrame, folder: str, size: int, parts: int) -> DataFrame:
-    """Write each part's n-grams of ``size`` words, and return what it knows of shorter ones.
+def sums(n: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Of each run of counts: their sum, and how many are 1, 2 or more."""
+    if not len(first):
+        return np.zeros((0, 4), dtype=np.int64)
+    return np.stack([np.add.reduceat(v, first, dtype=np.int64) for v in (n, n == 1, n == 2, n > 2)], axis=1)
+
+
+def write_grams(grams: DataFrame, folder: str, order: int, parts: int) -> DataFrame:
+    """Write each part's n-grams of all lengths, and return how many distinct words its last words follow.
 
     The count of a shorter n-gram is the number of distinct words before it, or at the
     start of a text, where nothing can stand before it, how often it stands there.
-    Contexts of n-grams one word longer come in parts of their own and are written too.
-    For pairs the result describes single words: ``part``, ``word`` and ``FIELDS``.
     """
-    names = columns(size)
-
-    def read(batches: Iterator[pd.DataFrame]) -> tuple[int, pd.DataFrame] | None:
-        kept = [batch for batch in batches if len(batch)]
-        return (int(kept[0]["part"].iloc[0]), pd.concat(kept, ignore_index=True)) if kept else None
-
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = read(batches)
+        found = dealt(batches, order + 1)
         if found is None:
             return
-        part, rows = found
-        if part >= parts:
-            keys, *values = summed(rows["w0"].to_numpy().view(np.uint64), *[rows[c].to_numpy() for c in ("n", "one", "two", "more")])
-            save(folder, f"contexts{size + 1}-{part - parts}", keys)
-            save(folder, f"about{size + 1}-{part - parts}", np.stack(values, axis=1).astype(np.uint32))
-            return
-        words, (n, raw), keys = distinct_grams([rows[c].to_numpy().view(np.uint64) for c in names], rows["n"].to_numpy(), rows["raw"].to_numpy())
-        del rows
-        save_grams(folder, f"{size}-{part}", keys, n)
-        context = summed(context_keys(words), n, *[kind.astype(np.int64) for kind in (n == 1, n == 2, n > 2)])
-        one = np.ones(len(n), dtype=np.int64)
-        if size == 2:
-            following = summed(words[1], raw, one)
-            for own, places in ((following, (0, 1)), (context, (2, 3, 4, 5))):
-                values = dict.fromkeys(FIELDS, np.zeros(len(own[0]), dtype=np.int64)) | {FIELDS[i]: v for i, v in zip(places, own[1:])}
-                yield pd.DataFrame({"part": word_parts(own[0], parts).astype(np.int32), "word": own[0].view(np.int64), **values})
-            return
-        total, *kinds = context[1:]
-        yield as_rows(word_parts(context[0], parts) + parts, [context[0]], size - 1, total, np.zeros_like(total), *kinds)
-        shorter, (n, raw), _ = distinct_grams(words[1:], np.where(words[1] == START, n, one), raw)
-        yield as_rows(gram_parts(context_keys(shorter), shorter[-1], parts), shorter, size - 1, n, raw)
-
-    about_words = ", ".join(["part int", "word long", *[f"{field} long" for field in FIELDS]])
-    return grams.repartitionById(2 * parts, "part").mapInPandas(write, about_words if size == 2 else schema(size - 1))
-
-
-def write_words(words: DataFrame, folder: str, parts: int) -> DataFrame:
-    """Write each part's words and return its totals: ``name`` and ``value``."""
+        part, (*gram, n) = found
+        n = n.astype(np.int64)
+        for size in range(order, 0, -1):
+            rows, first = grouped(gram)
+            n = np.add.reduceat(n[rows], first)
+            gram = [word[rows[first]] for word in gram]
+            if size > 1:
+                *context, last = gram
+                write_level(folder, part, context, last, n)
+                n = np.where(context[-2] == START, n, 1) if size > 2 else np.ones_like(n)
+                gram = [*context[:-1], last]
+        yield deal((gram[0] - np.uint64(FIRST)) % np.uint64(parts), gram[0], n)
+
+    return grams.repartitionById(parts, "part").mapInPandas(write, DEALT)
+
+
+def write_follows(follows: DataFrame, folder: str, parts: int) -> DataFrame:
+    """Write how many distinct words each word follows, and return totals: ``name`` and ``value``."""
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = [b for b in batches if len(b)]
-        if not kept:
-            return
-        part = kept[0]["part"].iloc[0]
-        word, *values = summed(np.concatenate([b["word"].to_numpy().view(np.uint64) for b in kept]),
-                               *[np.concatenate([b[f].to_numpy() for b in kept]) for f in FIELDS])
-        count, follows = values[0], values[1]
-        totals = {"tokens": int(count.sum()), "words": int((count > 0).sum()), "kinds": int(follows.sum())}
-        totals |= {f"follows{k}": int((follows == k).sum()) for k in range(1, 5)}
-        save(folder, f"words-{part}", word)
-        save(folder, f"about-{part}", np.stack(values, axis=1).astype(np.uint32))
-        yield pd.DataFrame({"name": list(totals), "value": list(totals.values())})
+        if found := dealt(batches, 2):
+            part, (words, n) = found
+            n = np.bincount(((words - np.uint64(FIRST)) // np.uint64(parts)).astype(np.int64), n).astype(np.int64)
+            save(folder, f"follows-{part}", n.astype(np.uint32))
+            totals = {"kinds": int(n.sum())} | {f"follows{k}": int((n == k).sum()) for k in range(1, 5)}
+            yield pd.DataFrame({"name": list(totals), "value": list(totals.values())})
 
-    return words.repartitionById(parts, "part").mapInPandas(write, "name string, value long")
+    return follows.repartitionById(parts, "part").mapInPandas(write, "name string, value long")
 
 
 def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
@@ -236,10 +257,15 @@ def train(documents: DataFrame, folder: str, order: int = ORDER) -> None:
     characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(8, characters // 16_000_000 + 1)
     os.makedirs(folder)
-    rows = count_grams(documents, order, parts)
-    for size in range(order, 1, -1):
-        rows = write_grams(rows, folder, size, parts)
-    totals = dict(write_words(rows, folder, parts).groupBy("name").agg(F.sum("value")).collect())
+
+    def totals_of(rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy("name").agg(F.sum("value")).collect())
+
+    totals = totals_of(count_words(documents, folder, parts))
+    if totals.get("words", 0) + parts >= 2 ** 31:
+        raise ValueError("more distinct words than their numbers can tell apart")
+    grams = count_grams(documents, folder, order, parts, totals.get("tokens", 0))
+    totals |= totals_of(write_follows(write_grams(grams, folder, order, parts), folder, parts))
     numbers = {size: np.zeros(4, dtype=np.int64) for size in range(2, order + 1)}
     for name in os.listdir(folder):
         if name.startswith("numbers") and name.endswith(".npy"):
@@ -248,6 +274,64 @@ def train(documents: DataFrame, folder: str, order: int = ORDER) -> None:
         json.dump({"order": order, "parts": parts, "numbers": {k: n.tolist() for k, n in numbers.items()}, **totals}, file)
 
 
+def search(table: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in its own sorted range of the table, or -1."""
+    found = np.full(len(low), -1)
+    left = np.flatnonzero(low < high)
+    low, high, wanted = low[left].astype(np.int64), high[left].astype(np.int64), wanted[left].astype(table.dtype)
+    while len(left):
+        middle = (low + high) >> 1
+        value = table[middle]
+        hit = value == wanted
+        found[left[hit]] = middle[hit]
+        less = value < wanted
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        go = np.flatnonzero((low < high) & ~hit)
+        if len(go) < len(left):
+            left, low, high, wanted = left[go], low[go], high[go], wanted[go]
+    return found
+
+
+@dataclass
+class Words:
+    """The counted words in a folder of ``parts`` parts and ``total`` tokens, opened by mapping its files."""
+
+    folder: str
+    parts: int
+    total: int
+    files: dict[str, np.ndarray | None] = field(default_factory=dict)
+
+    def open(self, name: str) -> np.ndarray | None:
+        if name not in self.files:
+            if len(self.files) >= OPEN_FILES:
+                self.files.clear()
+            path = f"{self.folder}/{name}.npy"
+            self.files[name] = np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
+        return self.files[name]
+
+    def by_part(self, parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each part with the places where it stands."""
+        order = np.argsort(parts, kind="stable")
+        edges = [*changes(parts[order]).tolist(), len(parts)]
+        return ((int(parts[order[a]]), order[a:b]) for a, b in zip(edges, edges[1:]))
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token: its number, its count and over how many parts the word before it is spread; where texts start."""
+        hashes, starts = tokens(texts)
+        distinct, where = np.unique(hashes, return_inverse=True)
+        about = np.zeros((len(distinct), 2), dtype=np.int64)
+        for part, own in self.by_part(word_parts(distinct, self.parts)):
+            table = self.open(f"words-{part}")
+            if table is not None:
+                at = np.minimum(np.searchsorted(table, distinct[own]), len(table) - 1)
+                hit = table[at] == distinct[own]
+                about[own[hit]] = self.open(f"about-{part}")[at[hit]]
+        numbers, counts = about[where].T
+        # The n-grams of one word fill at most a quarter of a part. A start mark is as frequent as the end token.
+        spread = np.minimum(1 + counts * self.parts * 4 // max(self.total, 1), self.parts)
+        return numbers, counts, windows(spread, starts, 2, spread[-1])[0], starts
+
+
 @dataclass
 class Model:
     """A model in a folder, opened by mapping its files."""
@@ -257,64 +341,100 @@ class Model:
     def __post_init__(self) -> None:
         with open(f"{self.folder}/totals.json", encoding="utf-8") as file:
             self.totals = json.load(file)
-        self.parts = self.totals["parts"]
+        self.parts, self.order = self.totals["parts"], self.totals["order"]
         self.off_grams = {int(size): discounts(*numbers) for size, numbers in self.totals["numbers"].items()}
         self.off_words = discounts(*[self.totals.get(f"follows{k}", 0) for k in range(1, 5)])
-        self.files: dict[str, np.ndarray | None] = {}
-
-    def _open(self, name: str) -> np.ndarray | None:
-        if name not in self.files:
-            if len(self.files) >= OPEN_FILES:
-                self.files.clear()
-            path = f"{self.folder}/{name}.npy"
-            self.files[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self.files[name]
-
-    def _look_up(self, keys: np.ndarray, parts: np.ndarray, names: tuple[str, str], width: int) -> np.ndarray:
-        """Values of the keys, zero for those that the model lacks."""
-        found = np.zeros((len(keys), width), dtype=np.int64)
-        order = np.lexsort((keys, parts))
-        edges = np.searchsorted(parts[order], np.arange(self.parts + 1, dtype=parts.dtype))
-        for part in np.flatnonzero(np.diff(edges)).tolist():
-            own = order[edges[part]:edges[part + 1]]
-            table = self._open(f"{names[0]}-{part}")
-            if table is not None and len(table):
-                at = np.minimum(np.searchsorted(table, keys[own]), len(table) - 1)
-                hit = table[at] == keys[own]
-                values = self._open(f"{names[1]}-{part}")[at[hit]].astype(np.int64).reshape(-1, width)
-                if names[1].startswith("counts") and (large := values[:, 0] == LARGE).any():
-                    places, counts = self._open(f"{names[1].replace('counts', 'large')}-{part}")
-                    values[large, 0] = counts[np.searchsorted(places, at[hit][large])]
-                found[own[hit]] = values
+        self.words = Words(self.folder, self.parts, self.totals.get("tokens", 0))
+
+    def _counts(self, name: str, places: np.ndarray) -> np.ndarray:
+        n = self.words.open(f"counts{name}")[places].astype(np.int64)
+        large = np.flatnonzero(n == LARGE)
+        if len(large):
+            at, counts = self.words.open(f"large{name}")
+            n[large] = counts[np.searchsorted(at, places[large])]
+        return n
+
+    def _sums(self, name: str, contexts: np.ndarray) -> np.ndarray:
+        """The sums of the counts after each context."""
+        grams, found = self.words.open(f"grams{name}"), np.zeros((len(contexts), 4), dtype=np.int64)
+        first = grams[contexts].astype(np.int64)
+        sizes = grams[contexts + 1] - first
+        long, short = np.flatnonzero(sizes >= LONG), np.flatnonzero(sizes < LONG)
+        stored = self.words.open(f"long{name}")
+        found[long] = stored[np.searchsorted(stored[:, 0], contexts[long]), 1:]
+        begins = np.cumsum(sizes[short]) - sizes[short]
+        places = np.arange(sizes[short].sum()) + np.repeat(first[short] - begins, sizes[short])
+        found[short] = sums(self._counts(name, places), begins)
         return found
 
+    def _look_up(self, gram: list[np.ndarray], spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of sorted distinct n-grams, for each length from 2: the count, the sums of each context, and whose is which."""
+        *context, last = gram
+        begins = changes(*context)
+        of = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(last)))
+        n = np.zeros((self.order - 1, len(last)), dtype=np.int64)
+        known = np.zeros((self.order - 1, len(begins), 4), dtype=np.int64)
+        # A context may have n-grams in several parts, each n-gram is in one.
+        home, wide = home_parts(context[0], self.parts), spread[begins]
+        grams_of = dict(self.words.by_part((home + last % spread) % self.parts))
+        each = np.repeat(np.arange(len(begins)), wide)
+        step = np.arange(len(each)) - np.repeat(np.cumsum(wide) - wide, wide)
+        context = [word[begins] for word in context]
+        node = np.empty(len(begins), dtype=np.int64)
+        for part, own in self.words.by_part((home[begins][each] + step) % self.parts):
+            nearest = self.words.open(f"earliest2-{part}")
+            if nearest is None:
+                continue
+            own, ends = each[own], grams_of.get(part, np.empty(0, dtype=np.int64))
+            wanted = context[0][own].astype(nearest.dtype)
+            at = np.minimum(np.searchsorted(nearest, wanted), len(nearest) - 1)
+            at[nearest[at] != wanted] = -1
+            for size in range(2, self.order + 1):
+                name = f"{size}-{part}"
+                if size > 2:
+                    longer = self.words.open(f"longer{name}")
+                    at = search(self.words.open(f"earliest{name}"), longer[at], longer[at + 1], context[size - 2][own])
+                node[own] = at
+                own, at = own[at >= 0], at[at >= 0]
+                # Contexts that differ in earlier words only have the same sums.
+                first = changes(at)
+                known[size - 2, own] += np.repeat(self._sums(name, at[first]), np.diff(first, append=len(at)), axis=0)
+                after = node[of[ends]]
+                ends, after = ends[after >= 0], after[after >= 0]
+                grams = self.words.open(f"grams{name}")
+                found = search(self.words.open(f"last{name}"), grams[after], grams[after + 1], last[ends])
+                n[size - 2, ends[found >= 0]] = self._counts(name, found[found >= 0])
+        return n, known, of
+
     def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
         """Of each text: tokens, known tokens, and log10 probability by single counts and by the model."""
-        last, starts = tokens(texts)
-        words = windows(last, starts, self.totals["order"])
-        distinct, where = np.unique(last, return_inverse=True)
-        about = self._look_up(distinct, word_parts(distinct, self.parts), ("words", "about"), len(FIELDS))
-        count, follows = about[:, 0], about[:, 1]
-        total, vocabulary, kinds = (self.totals.get(k, 0) for k in ("tokens", "words", "kinds"))
+        last, count, spread, starts = self.words.read(texts)
+        follows = np.zeros(len(last), dtype=np.int64)
+        stored = np.flatnonzero(last >= FIRST)
+        for part, own in self.words.by_part((last[stored] - FIRST) % self.parts):
+            follows[stored[own]] = self.words.open(f"follows-{part}")[(last[stored[own]] - FIRST) // self.parts]
+        trained, vocabulary, kinds = (self.totals.get(k, 0) for k in ("tokens", "words", "kinds"))
         # A word's share of all distinct pairs, with what is taken off spread over all words and one unknown.
         spare = sum(self.off_words[k] * n for k, n in self._numbers()) / kinds if kinds else 1.0
-        single = np.maximum(follows - self.off_words[np.minimum(follows, 3)], 0) / max(kinds, 1) + spare / (vocabulary + 1)
-        chance = single[where]
-        for size in range(2, self.totals["order"] + 1):
-            own, off = words[-size:], self.off_grams[size]
-            context = context_keys(own)
-            keys, place = np.unique(context, return_inverse=True)
-            names = ("words", "about") if size == 2 else (f"contexts{size}", f"about{size}")
-            known = self._look_up(keys, word_parts(keys, self.parts), names, len(FIELDS if size == 2 else CONTEXT))[place, -4:]
-            n = self._look_up(pair_keys(context, last), gram_parts(context, last, self.parts), (f"grams{size}", f"counts{size}"), 1)[:, 0]
+        chance = np.maximum(follows - self.off_words[np.minimum(follows, 3)], 0) / max(kinds, 1) + spare / (vocabulary + 1)
+        *context, _ = windows(last, starts, self.order)
+        gram = [*context[::-1], last]
+        rows, first = grouped(gram)
+        place = np.empty(len(rows), dtype=np.int64)
+        place[rows] = np.repeat(np.arange(len(first)), np.diff(first, append=len(rows)))
+        rows = rows[first]
+        grams, contexts, of = self._look_up([word[rows] for word in gram], spread[rows])
+        chance = chance[rows]
+        for size, n, known in zip(range(2, self.order + 1), grams, contexts):
+            off = self.off_grams[size]
             # What is taken off the n-grams of a context goes to the shorter n-gram's chance.
-            rest = known[:, 1:] @ off[1:]
-            chance = np.where(known[:, 0] > 0, (np.maximum(n - off[np.minimum(n, 3)], 0) + rest * chance) / np.maximum(known[:, 0], 1), chance)
-        base = np.log10((count + 1) / (total + vocabulary + 1))
+            total, rest = known[of, 0], (known[:, 1:] @ off[1:])[of]
+            chance = np.where(total > 0, (np.maximum(n - off[np.minimum(n, 3)], 0) + rest * chance) / np.maximum(total, 1), chance)
+        base = np.log10((count + 1) / (trained + vocabulary + 1))
         return {"n_tokens": np.diff(starts, append=len(last)),
-                "n_known": np.add.reduceat((count > 0)[where].astype(np.int64), starts),
-                "train_tokens": np.full(len(texts), total),
-                "base_score": np.add.reduceat(base[where], starts), "score": np.add.reduceat(np.log10(chance), starts)}
+                "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+                "train_tokens": np.full(len(texts), trained),
+                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance)[place], starts)}
 
     def _numbers(self) -> list[tuple[int, int]]:
         """Numbers of words that follow 1, 2, and more distinct words."""

@@ -58,6 +58,25 @@ def test_scores_equal_the_plain_model_and_stay_finite(spark, tmp_path, copies, o
     assert np.allclose(found, plain_scores(training, scored, order))
 
 
+def test_frequent_words_and_long_contexts_are_counted_in_full(spark, tmp_path):
+    # "of" stands before many words and is spread over parts; "one of us" comes more than 255 times.
+    training = ["one of us"] * 300 + [f"w{i} of v{i % 90} or of x{i}" for i in range(400)]
+    scored = ["one of us", "w7 of v7", "one of x9 or of us", "of of", "v3 or w1 of new"]
+    frames = [spark.createDataFrame([(i, text) for i, text in enumerate(own)], "doc_id long, text string") for own in (training, scored)]
+    kneser_ney.train(frames[0], str(tmp_path / "model"))
+    found = kneser_ney.score_texts(frames[1], str(tmp_path / "model")).orderBy("doc_id").toPandas()["score"]
+    assert np.allclose(found, plain_scores(training, scored, 3))
+
+
+def test_model_takes_few_bytes_for_each_triple_of_words(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 2000) % 20_000) for _ in range(150)]
+    words = [["<s>", "<s>", *text.split(), "</s>"] for text in texts]
+    triples = len({gram for own in words for gram in zip(own, own[1:], own[2:])})
+    kneser_ney.train(spark.createDataFrame([(text,) for text in texts], "text string"), str(tmp_path / "model"))
+    assert sum(file.stat().st_size for file in (tmp_path / "model").iterdir()) < 20 * triples
+
+
 def test_unseen_words_stay_possible_in_stored_copies(spark, tmp_path):
     training = ["a b a c", "a b b", "c a b"] * 4 + ["a c"]
     folder = str(tmp_path / "model")
