@@ -16,8 +16,8 @@ as a mounted share. Files are written under another name and then renamed, so a
 repeated task leaves the same files.
 
 Words are parted by ASCII white space, A-Z lower-cased; every text ends with an
-end token. A null text is an empty one. A task holds the word hashes of at least one
-whole text, about 100 bytes for each word of a very long one.
+end token. A null text is an empty one. A task holds the words and n-grams of at least
+one whole text, about 200 bytes for each word of a very long one.
 """
 
 from __future__ import annotations
@@ -34,25 +34,48 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-END = np.uint64(2)  # in place of a word hash
+END = b"\xff"  # the end token, a byte that UTF-8 text never holds
 UNKNOWN, START, FIRST = 0, 1, 2  # word numbers; those of stored words begin at FIRST
 ORDER = 3  # words in an n-gram
 COUNTED, SCORED = 3_000_000, 1_000_000  # tokens handled at once
 LARGE = 255  # counts from here on are stored apart
 LONG = 16  # contexts with as many n-grams have their sums stored
 OPEN_FILES = 400  # mapped by one worker at once
+SHORT, HASHED = 64, 100_000  # bytes of words that are hashed together, and how many at once
+MANY = 32  # values sought in one range that are worth a call of their own
 DEALT = "part int, size long, data binary"
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the tokens of all texts in a row, and where each text starts."""
-    digest, end = xxhash.xxh64_intdigest, np.array([END])
-    hashes: list[np.ndarray] = []
-    for text in texts:
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        hashes += [np.fromiter(map(digest, words), dtype=np.uint64, count=len(words)), end]
-    sizes = np.fromiter(map(len, hashes), dtype=np.int64, count=len(hashes))
-    return np.concatenate(hashes), (np.cumsum(sizes) - sizes)[::2]
+    data = (b" " + END + b" ").join([*((text or "").encode("utf-8", "replace") for text in texts), b" " * 8]).lower()
+    codes = np.frombuffer(data, dtype=np.uint8)
+    blank = (codes == 32) | (codes - np.uint8(9) < 5)
+    first = np.flatnonzero(~blank & np.append(True, blank[:-1]))
+    sizes = np.flatnonzero(blank & np.append(False, ~blank[:-1])) - first
+    ends = np.flatnonzero(codes[first] == END[0])
+    hashes = [word_hashes(data, first[i:i + HASHED], sizes[i:i + HASHED]) for i in range(0, len(first), HASHED)]
+    return np.concatenate(hashes), np.append(0, ends[:-1] + 1)
+
+
+def word_hashes(data: bytes, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words at these places, with 8 bytes or more after the last one."""
+    hashes = sizes.astype(np.uint64)
+    eights = np.ndarray(len(data) - 7, dtype="<u8", buffer=data, strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+    own = np.flatnonzero(sizes <= SHORT)
+    for at in range(0, SHORT, 8):
+        own = own[sizes[own] > at]
+        if not len(own):
+            break
+        h = hashes[own] * np.uint64(0x9E3779B97F4A7C15) ^ eights[first[own] + at] & masks[np.minimum(sizes[own] - at, 8)]
+        for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+            h ^= h >> np.uint64(33)
+            h *= np.uint64(factor)
+        hashes[own] = h ^ h >> np.uint64(33)
+    for i in np.flatnonzero(sizes > SHORT).tolist():
+        hashes[i] = xxhash.xxh64_intdigest(data[first[i]:first[i] + sizes[i]])
+    return hashes
 
 
 def chunks(texts: pd.Series, most: int) -> Iterator[slice]:
@@ -80,27 +103,36 @@ def changes(*columns: np.ndarray) -> np.ndarray:
 
 def grouped(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The order of rows of word numbers, first column first, and where each distinct row begins in it."""
-    key = columns[0].astype(np.uint64)
-    for i, column in enumerate(columns[1:]):
-        if i:
+    key, bits = np.zeros(len(columns[0]), dtype=np.uint64), 0
+    for column in columns:
+        more = int(column.max()).bit_length()
+        if bits + more > 64:
             key = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-        key = key << np.uint64(32) | column.astype(np.uint64)
+            bits = int(key.max()).bit_length()
+        key = key << np.uint64(more) | column.astype(np.uint64)
+        bits += more
     order = np.argsort(key)
     return order, changes(key[order])
 
 
-def deal(parts: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
-    """One row for each part with its values, column by column; the first column is best sorted."""
+def by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part with the places where it stands, in order."""
+    if len(parts) and parts.max() < 2 ** 16:
+        parts = parts.astype(np.uint16)  # sorted in one pass
     order = np.argsort(parts, kind="stable")
     edges = [*changes(parts[order]).tolist(), len(parts)]
-    table = np.stack([c.astype(np.uint64) for c in columns])[:, order]
-    rows = []
-    for a, b in zip(edges, edges[1:]):
-        own = table[:, a:b].copy()
-        own[0, 1:] -= table[0, a:b - 1]
+    return ((int(parts[order[a]]), order[a:b]) for a, b in zip(edges, edges[1:]))
+
+
+def deal(parts: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+    """One row for each part with its values, column by column; the first column is best sorted."""
+    table, rows = np.stack([c.astype(np.uint64) for c in columns]), []
+    for part, places in by_part(parts):
+        own = table.take(places, axis=1)
+        own[0, 1:] -= own[0, :-1].copy()
         # Bytes of like weight side by side, most of them zero, compress well.
-        planes = own.view(np.uint8).reshape(len(columns), b - a, 8).transpose(0, 2, 1).tobytes()
-        rows.append((int(parts[order[a]]), len(planes), pa.compress(planes, "zstd", asbytes=True)))
+        planes = own.view(np.uint8).reshape(len(columns), len(places), 8).transpose(0, 2, 1).tobytes()
+        rows.append((part, len(planes), pa.compress(planes, "zstd", asbytes=True)))
     return pd.DataFrame(rows, columns=["part", "size", "data"])
 
 
@@ -162,14 +194,11 @@ def count_grams(documents: DataFrame, folder: str, order: int, parts: int, total
         words = Words(folder, parts, total)
         for batch in batches:
             for run in chunks(batch["text"], COUNTED):
-                numbers, _, spread, starts = words.read(batch["text"].iloc[run].tolist())
-                *context, last = windows(numbers, starts, order)
-                gram = [*context[::-1], last]
-                rows, first = grouped(gram)
-                n = np.diff(first, append=len(rows))
-                rows = rows[first]
-                gram = [word[rows] for word in gram]
-                yield deal((home_parts(gram[0], parts) + gram[-1] % spread[rows]) % parts, *gram, n)
+                found = words.read(batch["text"].iloc[run].tolist(), order)
+                gram = [found.numbers[word] for word in found.gram]
+                home = home_parts(found.numbers, parts)[found.gram[0]]
+                n = np.diff(found.first, append=len(found.rows))
+                yield deal((home + gram[-1] % found.spread[found.gram[0]]) % parts, *gram, n)
 
     return documents.select("text").mapInPandas(count, DEALT)
 
@@ -276,22 +305,45 @@ def train(documents: DataFrame, folder: str, order: int = ORDER) -> None:
 
 def search(table: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value in its own sorted range of the table, or -1."""
-    found = np.full(len(low), -1)
-    left = np.flatnonzero(low < high)
-    low, high, wanted = low[left].astype(np.int64), high[left].astype(np.int64), wanted[left].astype(table.dtype)
-    while len(left):
-        middle = (low + high) >> 1
-        value = table[middle]
-        hit = value == wanted
-        found[left[hit]] = middle[hit]
-        less = value < wanted
-        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
-        go = np.flatnonzero((low < high) & ~hit)
-        if len(go) < len(left):
-            left, low, high, wanted = left[go], low[go], high[go], wanted[go]
+    found, wanted = np.full(len(low), -1), wanted.astype(table.dtype)
+    runs = changes(low)
+    sizes = np.diff(runs, append=len(low))
+    many = sizes >= MANY
+    for a, b in zip(runs[many].tolist(), (runs + sizes)[many].tolist()):
+        own = table[low[a]:high[a]]
+        if len(own):
+            at = np.minimum(np.searchsorted(own, wanted[a:b]), len(own) - 1)
+            found[a:b] = np.where(own[at] == wanted[a:b], at + int(low[a]), -1)
+    left = np.flatnonzero(np.repeat(~many, sizes) & (low < high))
+    low, size, wanted = low[left].astype(np.int64), (high[left] - low[left]).astype(np.int64), wanted[left]
+    place, active = low, np.arange(len(left))
+    while len(active):
+        half = size >> 1
+        low = low + half * (table[low + half] <= wanted[active])
+        size = size - half
+        go = size > 1
+        if not go.all():
+            place[active] = low
+            active, low, size = active[go], low[go], size[go]
+    hit = table[place] == wanted
+    found[left[hit]] = place[hit]
     return found
 
 
+@dataclass
+class Grams:
+    """The words and n-grams of some texts; n-grams and tokens hold places in ``numbers``."""
+
+    numbers: np.ndarray  # of the distinct words, sorted
+    counts: np.ndarray  # of each in training
+    spread: np.ndarray  # over how many parts n-grams are spread in which it stands before the last word
+    tokens: np.ndarray
+    starts: np.ndarray  # of each text
+    gram: list[np.ndarray]  # distinct n-grams, sorted: the words before the last, nearest first, then the last
+    rows: np.ndarray  # tokens in the order of the n-grams that end there
+    first: np.ndarray  # where each n-gram begins in that order
+
+
 @dataclass
 class Words:
     """The counted words in a folder of ``parts`` parts and ``total`` tokens, opened by mapping its files."""
@@ -309,27 +361,30 @@ class Words:
             self.files[name] = np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
         return self.files[name]
 
-    def by_part(self, parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each part with the places where it stands."""
-        order = np.argsort(parts, kind="stable")
-        edges = [*changes(parts[order]).tolist(), len(parts)]
-        return ((int(parts[order[a]]), order[a:b]) for a, b in zip(edges, edges[1:]))
-
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Of each token: its number, its count and over how many parts the word before it is spread; where texts start."""
+    def read(self, texts: list[str | None], order: int) -> Grams:
+        """The words of the texts, as far as they are counted, and their n-grams."""
         hashes, starts = tokens(texts)
-        distinct, where = np.unique(hashes, return_inverse=True)
+        where, distinct = pd.factorize(hashes)
         about = np.zeros((len(distinct), 2), dtype=np.int64)
-        for part, own in self.by_part(word_parts(distinct, self.parts)):
+        for part, own in by_part(word_parts(distinct, self.parts)):
             table = self.open(f"words-{part}")
             if table is not None:
                 at = np.minimum(np.searchsorted(table, distinct[own]), len(table) - 1)
                 hit = table[at] == distinct[own]
                 about[own[hit]] = self.open(f"about-{part}")[at[hit]]
-        numbers, counts = about[where].T
-        # The n-grams of one word fill at most a quarter of a part. A start mark is as frequent as the end token.
+        # A start mark is as frequent as the end token, which is the last one here.
+        about = np.append(about, [[START, about[where[-1], 1]]], axis=0)
+        numbers, first, place = np.unique(about[:, 0], return_index=True, return_inverse=True)
+        counts = about[first, 1]
+        # The n-grams of one word fill at most a quarter of a part.
         spread = np.minimum(1 + counts * self.parts * 4 // max(self.total, 1), self.parts)
-        return numbers, counts, windows(spread, starts, 2, spread[-1])[0], starts
+        place = place.astype(np.int32)
+        words = place[where]
+        del hashes, where
+        *context, last = windows(words, starts, order, place[-1])
+        gram = [*context[::-1], last]
+        rows, first = grouped(gram)
+        return Grams(numbers, counts, spread, words, starts, [word[rows[first]] for word in gram], rows, first)
 
 
 @dataclass
@@ -354,34 +409,38 @@ class Model:
             n[large] = counts[np.searchsorted(at, places[large])]
         return n
 
-    def _sums(self, name: str, contexts: np.ndarray) -> np.ndarray:
-        """The sums of the counts after each context."""
-        grams, found = self.words.open(f"grams{name}"), np.zeros((len(contexts), 4), dtype=np.int64)
+    def _sums(self, size: int, part: int, contexts: np.ndarray) -> np.ndarray:
+        """Of each context: the sum of the counts after it, and of what is taken off them."""
+        name, off = f"{size}-{part}", self.off_grams[size]
+        grams, found = self.words.open(f"grams{name}"), np.zeros((2, len(contexts)))
         first = grams[contexts].astype(np.int64)
         sizes = grams[contexts + 1] - first
         long, short = np.flatnonzero(sizes >= LONG), np.flatnonzero(sizes < LONG)
         stored = self.words.open(f"long{name}")
-        found[long] = stored[np.searchsorted(stored[:, 0], contexts[long]), 1:]
-        begins = np.cumsum(sizes[short]) - sizes[short]
-        places = np.arange(sizes[short].sum()) + np.repeat(first[short] - begins, sizes[short])
-        found[short] = sums(self._counts(name, places), begins)
+        _, total, *numbers = stored[np.searchsorted(stored[:, 0], contexts[long])].T
+        found[:, long] = total, sum(n * taken for n, taken in zip(numbers, off[1:]))
+        if len(short):
+            begins = np.cumsum(sizes[short]) - sizes[short]
+            n = self._counts(name, np.arange(sizes[short].sum()) + np.repeat(first[short] - begins, sizes[short]))
+            found[:, short] = np.add.reduceat(n, begins), np.add.reduceat(off[np.minimum(n, 3)], begins)
         return found
 
-    def _look_up(self, gram: list[np.ndarray], spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of sorted distinct n-grams, for each length from 2: the count, the sums of each context, and whose is which."""
-        *context, last = gram
+    def _look_up(self, found: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each n-gram, for each length from 2: the count, the sums of each context, and whose is which."""
+        *context, last = found.gram
         begins = changes(*context)
         of = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(last)))
+        last, home, spread = found.numbers[last], home_parts(found.numbers, self.parts)[context[0]], found.spread[context[0]]
         n = np.zeros((self.order - 1, len(last)), dtype=np.int64)
-        known = np.zeros((self.order - 1, len(begins), 4), dtype=np.int64)
+        known = np.zeros((self.order - 1, 2, len(begins)))
         # A context may have n-grams in several parts, each n-gram is in one.
-        home, wide = home_parts(context[0], self.parts), spread[begins]
-        grams_of = dict(self.words.by_part((home + last % spread) % self.parts))
+        wide = spread[begins]
+        grams_of = dict(by_part((home + last % spread) % self.parts))
         each = np.repeat(np.arange(len(begins)), wide)
         step = np.arange(len(each)) - np.repeat(np.cumsum(wide) - wide, wide)
-        context = [word[begins] for word in context]
+        context = [found.numbers[word[begins]] for word in context]
         node = np.empty(len(begins), dtype=np.int64)
-        for part, own in self.words.by_part((home[begins][each] + step) % self.parts):
+        for part, own in by_part((home[begins][each] + step) % self.parts):
             nearest = self.words.open(f"earliest2-{part}")
             if nearest is None:
                 continue
@@ -398,43 +457,40 @@ class Model:
                 own, at = own[at >= 0], at[at >= 0]
                 # Contexts that differ in earlier words only have the same sums.
                 first = changes(at)
-                known[size - 2, own] += np.repeat(self._sums(name, at[first]), np.diff(first, append=len(at)), axis=0)
+                for total, more in zip(known[size - 2], self._sums(size, part, at[first])):
+                    total[own] += np.repeat(more, np.diff(first, append=len(at)))
                 after = node[of[ends]]
                 ends, after = ends[after >= 0], after[after >= 0]
                 grams = self.words.open(f"grams{name}")
-                found = search(self.words.open(f"last{name}"), grams[after], grams[after + 1], last[ends])
-                n[size - 2, ends[found >= 0]] = self._counts(name, found[found >= 0])
+                at_last = search(self.words.open(f"last{name}"), grams[after], grams[after + 1], last[ends])
+                n[size - 2, ends[at_last >= 0]] = self._counts(name, at_last[at_last >= 0])
         return n, known, of
 
     def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
         """Of each text: tokens, known tokens, and log10 probability by single counts and by the model."""
-        last, count, spread, starts = self.words.read(texts)
-        follows = np.zeros(len(last), dtype=np.int64)
-        stored = np.flatnonzero(last >= FIRST)
-        for part, own in self.words.by_part((last[stored] - FIRST) % self.parts):
-            follows[stored[own]] = self.words.open(f"follows-{part}")[(last[stored[own]] - FIRST) // self.parts]
+        found = self.words.read(texts, self.order)
+        follows = np.zeros(len(found.numbers), dtype=np.int64)
+        stored = np.flatnonzero(found.numbers >= FIRST)
+        for part, own in by_part((found.numbers[stored] - FIRST) % self.parts):
+            follows[stored[own]] = self.words.open(f"follows-{part}")[(found.numbers[stored[own]] - FIRST) // self.parts]
         trained, vocabulary, kinds = (self.totals.get(k, 0) for k in ("tokens", "words", "kinds"))
         # A word's share of all distinct pairs, with what is taken off spread over all words and one unknown.
         spare = sum(self.off_words[k] * n for k, n in self._numbers()) / kinds if kinds else 1.0
         chance = np.maximum(follows - self.off_words[np.minimum(follows, 3)], 0) / max(kinds, 1) + spare / (vocabulary + 1)
-        *context, _ = windows(last, starts, self.order)
-        gram = [*context[::-1], last]
-        rows, first = grouped(gram)
-        place = np.empty(len(rows), dtype=np.int64)
-        place[rows] = np.repeat(np.arange(len(first)), np.diff(first, append=len(rows)))
-        rows = rows[first]
-        grams, contexts, of = self._look_up([word[rows] for word in gram], spread[rows])
-        chance = chance[rows]
-        for size, n, known in zip(range(2, self.order + 1), grams, contexts):
+        chance = chance[found.gram[-1]]
+        grams, contexts, of = self._look_up(found)
+        for size, n, (total, taken) in zip(range(2, self.order + 1), grams, contexts):
             off = self.off_grams[size]
             # What is taken off the n-grams of a context goes to the shorter n-gram's chance.
-            total, rest = known[of, 0], (known[:, 1:] @ off[1:])[of]
-            chance = np.where(total > 0, (np.maximum(n - off[np.minimum(n, 3)], 0) + rest * chance) / np.maximum(total, 1), chance)
-        base = np.log10((count + 1) / (trained + vocabulary + 1))
-        return {"n_tokens": np.diff(starts, append=len(last)),
-                "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+            rest = np.where(total > 0, taken / np.maximum(total, 1), 1)
+            chance = np.maximum(n - off[np.minimum(n, 3)], 0) / np.maximum(total, 1)[of] + rest[of] * chance
+        score = np.empty(len(found.rows))
+        score[found.rows] = np.repeat(np.log10(chance), np.diff(found.first, append=len(found.rows)))
+        base = np.log10((found.counts + 1) / (trained + vocabulary + 1))
+        return {"n_tokens": np.diff(found.starts, append=len(found.tokens)),
+                "n_known": np.add.reduceat((found.counts > 0).astype(np.int64)[found.tokens], found.starts),
                 "train_tokens": np.full(len(texts), trained),
-                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(chance)[place], starts)}
+                "base_score": np.add.reduceat(base[found.tokens], found.starts), "score": np.add.reduceat(score, found.starts)}
 
     def _numbers(self) -> list[tuple[int, int]]:
         """Numbers of words that follow 1, 2, and more distinct words."""

@@ -77,6 +77,33 @@ def test_model_takes_few_bytes_for_each_triple_of_words(spark, tmp_path):
     assert sum(file.stat().st_size for file in (tmp_path / "model").iterdir()) < 20 * triples
 
 
+def test_words_are_hashed_together_and_told_apart(monkeypatch):
+    single, digest = [], kneser_ney.xxhash.xxh64_intdigest
+    monkeypatch.setattr(kneser_ney.xxhash, "xxh64_intdigest", lambda word: single.append(word) or digest(word))
+    words = ["a", "a\0", "\0", "b", "\x1c", "\x85", "é", "É", "ÿ", *["x" * n for n in range(1, 100)], *[f"{i:09}" for i in range(2000)]]
+    texts = [" ".join(words), None, "", " \t\n\v\f\r ", "\n" + "\r\n".join(words).upper().replace("É", "é", 1) + " ", "B a\tb"]
+    expected = [word for text in texts for word in [*(text or "").encode().lower().split(), None]]
+    hashes, starts = kneser_ney.tokens(texts)
+    assert len(hashes) == len(expected)
+    assert len(set(zip(hashes.tolist(), expected))) == len(set(hashes.tolist())) == len(set(expected))
+    assert starts.tolist() == [0, *[i + 1 for i, word in enumerate(expected[:-1]) if word is None]]
+    assert single and min(map(len, single)) > 50  # only long words take a call each
+
+
+def test_search_finds_values_in_their_own_ranges():
+    rng = np.random.default_rng(4)
+    sizes = np.array([1, 2, 3, 700, 1, 40, 5, 64])
+    table = np.concatenate([np.sort(rng.choice(1000, size, replace=False)) for size in sizes]).astype(np.uint32)
+    edges = np.append(0, np.cumsum(sizes)).astype(np.uint32)
+    of = np.repeat(np.arange(len(sizes)), [3, 50, 1, 400, 90, 20, 31, 32])
+    wanted = rng.integers(0, 1000, len(of))
+    wanted[::2] = table[edges[of[::2]] + rng.integers(0, sizes[of[::2]])]
+    places = [{int(v): a + i for i, v in enumerate(table[a:b])} for a, b in zip(edges.tolist(), edges[1:].tolist())]
+    found = kneser_ney.search(table, edges[of], edges[of + 1], wanted)
+    assert found.tolist() == [places[i].get(int(v), -1) for i, v in zip(of, wanted)]
+    assert not len(kneser_ney.search(table, edges[:0], edges[:0], wanted[:0]))
+
+
 def test_unseen_words_stay_possible_in_stored_copies(spark, tmp_path):
     training = ["a b a c", "a b b", "c a b"] * 4 + ["a c"]
     folder = str(tmp_path / "model")
